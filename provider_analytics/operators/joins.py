@@ -1,0 +1,31 @@
+"""Join helpers.
+
+Dimension tables (the taxonomy code list) are broadcast only after their size
+is measured; above the bound the callers take a shuffle-based plan instead.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is broadcast to every executor.  Taxonomy
+# rows are a short code and a short label, so this stays well under the
+# executor memory a broadcast may take.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Runs a job that stops reading once the bound is passed, so checking a large
+    frame costs at most ``max_rows + 1`` rows.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
+    """``(broadcast(df), True)`` when the size check passes, else ``(df, False)``."""
+    if fits_broadcast(df, max_rows):
+        return F.broadcast(df), True
+    return df, False

@@ -98,29 +98,35 @@ def date_spine(start: dt.date, end: dt.date) -> Column:
     return F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))
 
 
-def window_summary(
+def window_buckets(
     events: DataFrame,
     start: dt.date,
     end: dt.date,
     opening_kinds: tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """One row per state with an event on or before ``end``.
+    """Summed deltas per (state, offset): offset is the window day (0-based),
+    null for everything dated before ``start``; events after ``end`` are dropped.
 
-    Columns: state; opening, the summed deltas dated before ``start`` (0 when
-    none); daily_delta, the summed deltas of each window day in date order,
-    0 on days without events.  ``opening_kinds`` restricts which kinds count
-    before the window (``("enumerated",)`` counts only enumerations there).
+    ``opening_kinds`` restricts which kinds count before the window
+    (``("enumerated",)`` counts only enumerations there).  The result has at
+    most ``states x (days + 1)`` rows whatever the number of events, which
+    also bounds the state of the streaming version of this aggregation.
     """
-    n = window_days(start, end)
+    window_days(start, end)
     ev = events.filter(F.col("event_date") <= F.lit(end))
     if opening_kinds is not None:
         ev = ev.filter((F.col("event_date") >= F.lit(start)) | F.col("kind").isin(list(opening_kinds)))
     offset = F.when(F.col("event_date") >= F.lit(start), F.datediff(F.col("event_date"), F.lit(start)))
-    buckets = (
+    return (
         ev.select("state", offset.alias("offset"), "delta")
         .groupBy("state", "offset")
         .agg(F.sum("delta").cast("long").alias("delta"))
     )
+
+
+def summary_from_buckets(buckets: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """One row per state of ``buckets``: opening and the gap-filled daily_delta array."""
+    n = window_days(start, end)
     per_state = buckets.groupBy("state").agg(
         F.coalesce(F.sum(F.when(F.col("offset").isNull(), F.col("delta"))), F.lit(0)).cast("long").alias("opening"),
         F.map_from_entries(
@@ -134,6 +140,21 @@ def window_summary(
     return per_state.select("state", "opening", daily.alias("daily_delta"))
 
 
+def window_summary(
+    events: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    opening_kinds: tuple[str, ...] | None = None,
+) -> DataFrame:
+    """One row per state with an event on or before ``end``.
+
+    Columns: state; opening, the summed deltas dated before ``start`` (0 when
+    none); daily_delta, the summed deltas of each window day in date order,
+    0 on days without events.
+    """
+    return summary_from_buckets(window_buckets(events, start, end, opening_kinds), start, end)
+
+
 def running_headcount(summary: DataFrame) -> DataFrame:
     """Adds daily_headcount: opening plus the running sum of daily_delta."""
     deltas = F.col("daily_delta")

@@ -72,11 +72,15 @@ def write_single_text(df: DataFrame, path: str) -> None:
     _place(spark, folder, path)
 
 
-def write_single_csv(df: DataFrame, path: str) -> None:
-    """Writes ``df`` as one headered RFC 4180 CSV file at ``path``."""
+def write_single_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
+    """Writes ``df`` as one headered RFC 4180 CSV file at ``path``, rows
+    sorted by ``order_by`` when given."""
     spark = df.sparkSession
     folder = f"{path}.parts-{uuid.uuid4().hex}"
-    df.coalesce(1).write.mode("errorifexists").options(**WRITE_OPTIONS).csv(folder)
+    one = df.coalesce(1)
+    if order_by:
+        one = one.sortWithinPartitions(*order_by)
+    one.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(folder)
     part = _single_part(spark, folder)
     if part is None or _fs(spark, part)[0].getFileStatus(_fs(spark, part)[1]).getLen() == 0:
         # An empty frame writes no header; the report still gets one.

@@ -47,11 +47,11 @@ def classification_rows(top: DataFrame) -> DataFrame:
 
 
 def write_classifications(top: DataFrame, path: str) -> None:
-    write_single_csv(classification_rows(top), path)
+    write_single_csv(classification_rows(top), path, order_by=["state"])
 
 
 def write_size_distribution(dist: DataFrame, path: str) -> None:
-    write_single_csv(dist.select("state", "sole", "small", "medium", "large"), path)
+    write_single_csv(dist.select("state", "sole", "small", "medium", "large"), path, order_by=["state"])
 
 
 def day_labels(start: dt.date, n: int) -> list[str]:
@@ -66,7 +66,7 @@ def wide_daily_series(series: DataFrame, start: dt.date, n: int, array_col: str
 
 
 def write_daily_series(series: DataFrame, path: str, start: dt.date, n: int) -> None:
-    write_single_csv(wide_daily_series(series, start, n), path)
+    write_single_csv(wide_daily_series(series, start, n), path, order_by=["state"])
 
 
 def read_literal(spark: SparkSession, out_dir: str, report: str) -> DataFrame:

@@ -5,11 +5,14 @@ or every filled slot), each code maps to one classification through the code
 list (the greatest when a code is listed twice), and a row counts once per
 distinct classification.  A yielded code the list does not hold fails the job.
 
-Plan: with a code list under the broadcast bound, every slot is resolved by a
-broadcast hash join in the scan stage, and the row's distinct classifications
-are formed in place; the only shuffle is the final (state, classification)
-count, which aggregates map-side first.  A larger code list takes a shuffle
-join on the code and regroups the codes of each row by a row id.
+Plan: rows are first reduced to (state, code list) combinations with a row
+count, a hash aggregation that combines map-side, so a hot state or a hot
+code costs one row per task.  Only those combinations are exploded and joined
+to the code list, deduplicated per combination (already partitioned on it, so
+without a new shuffle) and summed per (state, classification).  The code-list
+join carries no broadcast hint: Spark broadcasts it when its measured size is
+under ``spark.sql.autoBroadcastJoinThreshold`` (re-checked at run time by
+adaptive execution) and otherwise plans a sort-merge join.
 """
 
 from __future__ import annotations
@@ -17,8 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from provider_analytics.functions.taxonomy import codes_until_gap, read_limit, slot_is_empty
-from provider_analytics.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
+from provider_analytics.functions.taxonomy import codes_until_gap, filled_codes, slot_is_empty
 from provider_analytics.schema import TAXONOMY_SLOTS
 
 
@@ -26,6 +28,19 @@ def _unknown_code(code: Column) -> Column:
     return F.raise_error(F.concat(F.lit("taxonomy code not in the code list: '"), code, F.lit("'")))
 
 
+def _known_lookup(lookup: DataFrame) -> DataFrame:
+    return lookup.select("code", "classification", F.lit(True).alias("_known"))
+
+
+def _checked_classification() -> Column:
+    return F.when(F.col("_known").isNull(), _unknown_code(F.col("code"))).otherwise(F.col("classification"))
+
+
+def read_codes(stop_at_gap: bool = True) -> Column:
+    """The codes a row yields: up to the first empty slot, or every filled slot."""
+    return codes_until_gap() if stop_at_gap else filled_codes()
+
+
 def taxonomy_codes(physicians: DataFrame) -> DataFrame:
     """npi, state and the codes read up to the first empty slot, in slot order."""
     return physicians.select("npi", "state", codes_until_gap().alias("codes"))
@@ -38,98 +53,60 @@ def explode_codes(physicians: DataFrame) -> DataFrame:
     )
 
 
-def _keyed_lookup(lookup: DataFrame) -> DataFrame:
-    return lookup.select("code", "classification", F.lit(True).alias("known"))
+def classification_lookup(physicians: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each code read, with its classification: npi, state, slot, code, classification."""
+    joined = explode_codes(physicians).join(_known_lookup(lookup), "code", "left")
+    return joined.select("npi", "state", "slot", "code", _checked_classification().alias("classification"))
 
 
-def classification_lookup(physicians: DataFrame, lookup: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Each code read, with its classification: npi, state, slot, code, classification."""
-    codes = explode_codes(physicians)
-    side, _ = broadcast_if_small(_keyed_lookup(lookup), max_broadcast_rows)
-    joined = codes.join(side, "code", "left")
-    return joined.select(
-        "npi",
-        "state",
-        "slot",
-        "code",
-        F.when(F.col("known").isNull(), _unknown_code(F.col("code"))).otherwise(F.col("classification")).alias("classification"),
+def code_combinations(rows: DataFrame, stop_at_gap: bool = True) -> DataFrame:
+    """(state, codes, rows): how many rows of each state yield each code list."""
+    return (
+        rows.select("state", read_codes(stop_at_gap).alias("codes"))
+        .groupBy("state", "codes")
+        .agg(F.count(F.lit(1)).alias("rows"))
     )
 
 
-def row_classifications(
-    rows: DataFrame,
-    lookup: DataFrame,
-    stop_at_gap: bool = True,
-    keep: tuple[str, ...] = ("npi", "state"),
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """``keep`` plus ``classifications``: the row's distinct classifications.
+def counts_from_combinations(combos: DataFrame, lookup: DataFrame) -> DataFrame:
+    """(state, classification, n) from :func:`code_combinations`."""
+    pairs = combos.select("state", "codes", "rows", F.explode(F.array_distinct("codes")).alias("code"))
+    classified = pairs.join(_known_lookup(lookup), "code", "left").select(
+        "state", "codes", "rows", _checked_classification().alias("classification")
+    )
+    per_combination = classified.groupBy("state", "codes", "classification").agg(F.max("rows").alias("rows"))
+    return per_combination.groupBy("state", "classification").agg(F.sum("rows").cast("long").alias("n"))
 
-    The array is in first-seen slot order; a known code with no classification
-    contributes one null.  Rows yielding no code get an empty array on the
-    broadcast plan and are absent on the shuffle plan.
-    """
-    side, small = broadcast_if_small(_keyed_lookup(lookup), max_broadcast_rows)
-    if not small:
-        return _row_classifications_shuffled(rows, side, stop_at_gap, keep)
-    df = rows.withColumn("_read", read_limit(stop_at_gap))
-    entries = []
-    for i, slot in enumerate(TAXONOMY_SLOTS, start=1):
-        per_slot = side.select(
-            F.col("code").alias(f"_code{i}"),
-            F.col("classification").alias(f"_class{i}"),
-            F.col("known").alias(f"_known{i}"),
-        )
-        df = df.join(per_slot, F.col(slot) == F.col(f"_code{i}"), "left")
-        read = (F.lit(i) <= F.col("_read")) & ~slot_is_empty(F.col(slot))
-        entries.append(
-            F.when(~read, F.lit(None))
-            .when(F.col(f"_known{i}").isNull(), _unknown_code(F.col(slot)))
-            .otherwise(F.struct(F.col(f"_class{i}").alias("c")))
-        )
-    distinct = F.array_distinct(F.filter(F.array(*entries), lambda e: e.isNotNull()))
-    return df.select(*keep, F.transform(distinct, lambda e: e["c"]).alias("classifications"))
 
+def classification_counts(physicians: DataFrame, lookup: DataFrame, stop_at_gap: bool = True) -> DataFrame:
+    """Physician rows per (state, classification), each row once per classification."""
+    return counts_from_combinations(code_combinations(physicians, stop_at_gap), lookup)
 
-def _row_classifications_shuffled(rows: DataFrame, side: DataFrame, stop_at_gap: bool, keep: tuple[str, ...]) -> DataFrame:
-    """Large code list: explode codes, shuffle-join on code, regroup by row id.
 
-    The regroup key is a per-row id, so groups hold at most fifteen entries and
-    spread evenly whatever the skew of states or codes.
+def code_list_classifications(code_lists: DataFrame, lookup: DataFrame) -> DataFrame:
+    """(codes, classifications) for each distinct non-empty code list in ``code_lists``.
+
+    ``classifications`` is sorted ascending with a null classification last.
+    Groups hold at most one entry per slot.
     """
-    codes = codes_until_gap() if stop_at_gap else F.filter(F.array(*[F.col(s) for s in TAXONOMY_SLOTS]), lambda x: ~slot_is_empty(x))
-    exploded = rows.select(
-        *keep, F.monotonically_increasing_id().alias("_row"), F.posexplode(codes).alias("_pos", "code")
-    )
-    joined = exploded.join(side, "code", "left").select(
-        *keep,
-        "_row",
-        "_pos",
-        F.when(F.col("known").isNull(), _unknown_code(F.col("code"))).otherwise(F.struct(F.col("classification").alias("c"))).alias("_e"),
+    lists = code_lists.select("codes").filter(F.size("codes") > 0).distinct()
+    pairs = lists.select("codes", F.explode(F.array_distinct("codes")).alias("code"))
+    classified = pairs.join(_known_lookup(lookup), "code", "left").select(
+        "codes", F.struct(_checked_classification().alias("c")).alias("_entry")
     )
-    grouped = joined.groupBy("_row", *keep).agg(
-        F.array_sort(F.collect_list(F.struct("_pos", "_e"))).alias("_entries")
-    )
-    distinct = F.array_distinct(F.transform(F.col("_entries"), lambda x: x["_e"]))
-    return grouped.select(*keep, F.transform(distinct, lambda e: e["c"]).alias("classifications"))
+    grouped = classified.groupBy("codes").agg(F.array_distinct(F.collect_list("_entry")).alias("_entries"))
+    return grouped.select("codes", F.array_sort(F.transform("_entries", lambda e: e["c"])).alias("classifications"))
 
 
 def distinct_classifications(physicians: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Rows yielding a code, with their distinct classifications sorted ascending."""
-    df = row_classifications(physicians, lookup)
-    return df.filter(F.size("classifications") > 0).select(
-        "npi", "state", F.array_sort("classifications").alias("classifications")
-    )
+    """Rows yielding a code, with their distinct classifications sorted ascending.
 
-
-def classification_counts(physicians: DataFrame, lookup: DataFrame, stop_at_gap: bool = True) -> DataFrame:
-    """Physician rows per (state, classification), each row once per classification."""
-    df = row_classifications(physicians, lookup, stop_at_gap, keep=("state",))
-    return (
-        df.select("state", F.explode("classifications").alias("classification"))
-        .groupBy("state", "classification")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    Classifications are worked out once per distinct code list and joined back
+    to the rows on the list.
+    """
+    rows = physicians.select("npi", "state", codes_until_gap().alias("codes")).filter(F.size("codes") > 0)
+    classes = code_list_classifications(rows, lookup)
+    return rows.join(classes, "codes").select("npi", "state", "classifications")
 
 
 def top_per_group(counts: DataFrame, k: int = 1, group: str = "state", item: str = "classification", value: str = "n") -> DataFrame:
@@ -149,31 +126,19 @@ def top_classification_per_state(counts: DataFrame) -> DataFrame:
 def classification_share_per_state(physicians: DataFrame, lookup: DataFrame) -> DataFrame:
     """n, the state's physician rows, and their ratio, for each (state, classification).
 
-    One pass: every row also emits a marker entry, so the per-state physician
-    total comes out of the same aggregation; a window over the aggregated
-    counts attaches it.
+    Both figures come from one set of (state, code list) combinations; the
+    join pairs two aggregated frames, one row per state on the right.
     """
-    df = row_classifications(physicians, lookup, keep=("state",))
-    entries = F.concat(
-        F.transform("classifications", lambda c: F.struct(F.lit(False).alias("total"), c.alias("classification"))),
-        F.array(F.struct(F.lit(True).alias("total"), F.lit(None).cast("string").alias("classification"))),
-    )
-    counts = (
-        df.select("state", F.inline(entries))
-        .groupBy("state", "total", "classification")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    per_state = Window.partitionBy("state")
-    return (
-        counts.withColumn("physicians", F.max(F.when(F.col("total"), F.col("n"))).over(per_state))
-        .filter(~F.col("total"))
-        .select(
-            "state",
-            "classification",
-            "n",
-            "physicians",
-            (F.col("n") / F.col("physicians")).cast("double").alias("share"),
-        )
+    combos = code_combinations(physicians)
+    counts = counts_from_combinations(combos, lookup)
+    totals = combos.groupBy(F.col("state").alias("_state")).agg(F.sum("rows").cast("long").alias("physicians"))
+    joined = counts.join(totals, counts["state"].eqNullSafe(totals["_state"]))
+    return joined.select(
+        "state",
+        "classification",
+        "n",
+        "physicians",
+        (F.col("n") / F.col("physicians")).cast("double").alias("share"),
     )
 
 

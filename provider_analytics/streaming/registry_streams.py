@@ -14,7 +14,7 @@ earlier output instead of adding to it.
 
 No watermark is needed: a row counts whatever its dates, and the aggregation
 state is bounded by the report's own keys (states x window days, or states x
-classifications), not by the number of rows or how late they arrive.
+distinct code lists), not by the number of rows or how late they arrive.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from provider_analytics.operators import classifications as cls
 from provider_analytics.operators import cohorts, lifecycle
-from provider_analytics.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
 from provider_analytics.plans.headcount_queries import cohort_events
 from provider_analytics.schema import REPORT_STATES, TAXONOMY_SLOTS, WINDOW_END, WINDOW_START
 from provider_analytics.sources.registry import load_providers, registry_quarantine
@@ -132,16 +131,15 @@ def start_classification_counts(
 ) -> StreamingQuery:
     """Keeps (state, classification, n) at ``result_path`` current as rows arrive.
 
-    The code list is a static side joined by broadcast; a stream needs it
-    under the broadcast bound.
+    The stream keeps one running count per (state, code list); each
+    micro-batch maps those combinations to classifications against the fixed
+    code list and rewrites the small result table.
     """
-    if not fits_broadcast(lookup, BROADCAST_ROW_LIMIT):
-        raise ValueError("the code list is too large to join to a stream by broadcast")
-    rows = cohorts.physicians(stream, columns=["npi", "state", *TAXONOMY_SLOTS])
-    counts = cls.classification_counts(rows, lookup)
+    rows = cohorts.physicians(stream, columns=["state", *TAXONOMY_SLOTS])
+    combos = cls.code_combinations(rows)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        cls.counts_from_combinations(batch, lookup).write.mode("overwrite").parquet(result_path)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(write_batch)
+    writer = combos.writeStream.outputMode("complete").foreachBatch(write_batch)
     return _start(writer, checkpoint, available_now)

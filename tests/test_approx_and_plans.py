@@ -91,11 +91,12 @@ def test_no_python_in_plans(spark, data_root, name, query):
         assert node not in plan, (name, node)
 
 
-def test_taxonomy_slots_join_by_broadcast(spark, data_root):
+def test_code_list_join_is_broadcast_when_small(spark, data_root):
     df = classification.top_classification_per_state(spark, f"{data_root}/sf0.001")
     df.collect()
     plan = _plan(df)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert plan.count("Scan parquet") == 2  # the registry and the code list, once each
 
 
 def test_state_filter_reaches_the_scan(spark, data_root):

@@ -96,7 +96,8 @@ def test_code_list_join_is_broadcast_when_small(spark, data_root):
     df.collect()
     plan = _plan(df)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-    assert plan.count("Scan parquet") == 2  # the registry and the code list, once each
+    final_tree = plan.split("== Initial Plan ==")[0]
+    assert final_tree.count("Scan parquet") == 2  # the registry and the code list, once each
 
 
 def test_state_filter_reaches_the_scan(spark, data_root):

@@ -112,7 +112,12 @@ def report_line_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs the batch report over a tables folder into a new output folder."""
+    """Runs the batch report over a tables folder into a new output folder.
+
+    The deactivation report is resolved by column name as an input check; no
+    report uses its rows.
+    """
+    tables.deactivations(spark, tables_dir).select("npi", "deactivation_date")
     out_dir = scratch_path(spark, "reports")
     return write_reports(spark, tables.providers(spark, tables_dir), tables.taxonomy(spark, tables_dir), out_dir)
 
@@ -122,11 +127,9 @@ def write_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
     frames = report_frames(tables.providers(spark, tables_dir), tables.taxonomy(spark, tables_dir))
     out_dir = scratch_path(spark, "literal-reports")
     rep.write_literals(rep.literal_lines(frames[rep.MOST_PSYCHOLOGISTS], frames[rep.PRACTICES_WITH_3]), out_dir)
-    existing = [name for name in (rep.MOST_PSYCHOLOGISTS, rep.PRACTICES_WITH_3)]
-    result = rep.read_literal(spark, out_dir, existing[0])
-    for name in existing[1:]:
-        result = result.unionByName(rep.read_literal(spark, out_dir, name))
-    return result
+    return rep.read_literal(spark, out_dir, rep.MOST_PSYCHOLOGISTS).unionByName(
+        rep.read_literal(spark, out_dir, rep.PRACTICES_WITH_3)
+    )
 
 
 def write_classifications(spark: SparkSession, tables_dir: str) -> DataFrame:

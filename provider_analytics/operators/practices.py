@@ -96,10 +96,11 @@ def approx_practices_per_state(physicians: DataFrame, rsd: float = 0.01) -> Data
     """Estimated distinct practices per state value, with no address shuffle.
 
     A HyperLogLog++ sketch per state is merged across tasks, so the only
-    shuffle carries one sketch per state and task.  The address is hashed with
-    a null flag per field so that moving a null between fields changes the key.
+    shuffle carries one sketch per state and task.  The address enters the
+    sketch as one 64-bit hash of its fields and a null flag per field, so
+    moving a null between fields changes the key.
     """
-    key = F.struct(*[F.struct(F.col(c).isNull(), F.col(c)) for c in ADDRESS_COLUMNS])
+    key = F.xxhash64(*[F.col(c) for c in ADDRESS_COLUMNS], *[F.col(c).isNull() for c in ADDRESS_COLUMNS])
     return physicians.groupBy("state").agg(F.approx_count_distinct(key, rsd).alias("practices"))
 
 

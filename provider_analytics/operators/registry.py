@@ -39,23 +39,27 @@ def monthly_enumerations(providers: DataFrame) -> DataFrame:
     )
 
 
-def row_fingerprint(df: DataFrame) -> F.Column:
-    """SHA-256 of a row's JSON form: equal exactly when every column is equal.
+def row_fingerprint(columns: list[str]) -> F.Column:
+    """A 128-bit fingerprint of a row: two 64-bit xxHash values.
 
-    Field names are part of the text and a null field is left out, so a null
-    and an empty string, or values shifted between columns, never meet.
+    Each hash covers every value and a null flag per column, so a null and an
+    empty string differ, as do values moved between columns; the second hash
+    reads the columns in the opposite order.  Two different versions of one
+    provider number share a fingerprint with probability about 2^-128.
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    values = [F.col(c) for c in columns]
+    flags = [F.col(c).isNull() for c in columns]
+    return F.struct(F.xxhash64(*values, *flags).alias("h1"), F.xxhash64(*flags, *reversed(values)).alias("h2"))
 
 
 def repeated_npis(providers: DataFrame) -> DataFrame:
     """Provider numbers on two or more rows: their rows and distinct versions.
 
-    Rows travel as a 32-byte fingerprint instead of their 70 columns, so the
+    Rows travel as a 16-byte fingerprint instead of their 70 columns, so the
     shuffle stays narrow however wide the registry is.
     """
     return (
-        providers.select("npi", row_fingerprint(providers).alias("fp"))
+        providers.select("npi", row_fingerprint(providers.columns).alias("fp"))
         .groupBy("npi")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("fp").alias("versions"))
         .filter(F.col("rows") >= 2)

@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,14 +33,16 @@ def report_frames(
     start: dt.date = WINDOW_START,
     end: dt.date = WINDOW_END,
     states=REPORT_STATES,
+    sizes: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """The five answers as lazy frames, keyed by report file name.
 
-    ``sizes`` (the practice aggregation) feeds two reports; callers that run
-    both may persist it.
+    ``sizes`` (the practice aggregation) feeds two reports; pass a stored copy
+    to compute it once.
     """
     psych_counts = cohorts.count_by_state(cohorts.psychologists(providers, columns=["state"]))
-    sizes = practices.practice_sizes(cohorts.physicians(providers, columns=ADDRESS_COLUMNS))
+    if sizes is None:
+        sizes = practices.practice_sizes(cohorts.physicians(providers, columns=ADDRESS_COLUMNS))
     slots = cohorts.physicians(providers, columns=["npi", "state", *TAXONOMY_SLOTS])
     counts = cls.classification_counts(slots, load_taxonomy(taxonomy))
     summary = lifecycle.running_headcount(lifecycle.window_summary(cohort_events(providers, states), start, end))
@@ -70,11 +71,15 @@ def write_reports(
     read back from the files themselves.
     """
     n_days = lifecycle.window_days(start, end)
-    frames = report_frames(providers, taxonomy, start, end, states)
     staging = f"{out_dir}/_staging-{uuid.uuid4().hex}"
-    sizes = frames["sizes"].persist(StorageLevel.MEMORY_AND_DISK)
+    # The practice aggregation feeds two reports.  It is written once to the
+    # shared checkpoint folder, so losing an executor later costs a re-read of
+    # this table, not a new scan of the registry.
+    sizes_path = scratch_path(spark, "practice-sizes")
     try:
         files.mkdirs(spark, staging)
+        report_frames(providers, taxonomy, start, end, states)["sizes"].write.parquet(sizes_path)
+        frames = report_frames(providers, taxonomy, start, end, states, sizes=spark.read.parquet(sizes_path))
         rep.write_literals(
             rep.literal_lines(frames[rep.MOST_PSYCHOLOGISTS], frames[rep.PRACTICES_WITH_3]), staging
         )
@@ -85,7 +90,7 @@ def write_reports(
         files.delete(spark, staging)
         raise
     finally:
-        sizes.unpersist()
+        files.delete(spark, sizes_path)
     for name in rep.REPORT_FILES:
         files.delete(spark, f"{out_dir}/{name}")
         files.rename(spark, f"{staging}/{name}", f"{out_dir}/{name}")

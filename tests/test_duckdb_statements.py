@@ -11,7 +11,7 @@ from provider_analytics.plans import (
     cohort_queries,
     headcount_queries,
     practice_queries,
-    reference_sql,
+    duckdb_statements,
     registry_queries,
     report,
     stream_queries,
@@ -59,13 +59,13 @@ def sf_duckdb(data_root):
     return duckdb_over(f"{data_root}/sf0.01")
 
 
-@pytest.mark.parametrize("name", reference_sql.names())
-def test_matches_reference_on_odd_tables(spark, data_root, odd_duckdb, name):
+@pytest.mark.parametrize("name", duckdb_statements.names())
+def test_matches_statement_on_odd_tables(spark, data_root, odd_duckdb, name):
     df = query_function(name)(spark, f"{data_root}/odd")
-    assert differences(df, odd_duckdb, reference_sql.load(name)) == []
+    assert differences(df, odd_duckdb, duckdb_statements.load(name)) == []
 
 
 @pytest.mark.parametrize("name", SF_SAMPLE)
-def test_matches_reference_at_sf001(spark, data_root, sf_duckdb, name):
+def test_matches_statement_at_sf001(spark, data_root, sf_duckdb, name):
     df = query_function(name)(spark, f"{data_root}/sf0.01")
-    assert differences(df, sf_duckdb, reference_sql.load(name)) == []
+    assert differences(df, sf_duckdb, duckdb_statements.load(name)) == []

@@ -1,4 +1,7 @@
-"""Known answers on a hand-built eleven-row registry, and one test per tricky rule."""
+"""Known answers on a hand-built eleven-row registry, and one test per tricky rule.
+
+Provider numbers, addresses and taxonomy codes here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -53,11 +53,3 @@ def codes_until_gap(slots: Sequence[str] = TAXONOMY_SLOTS) -> Column:
 def filled_codes(slots: Sequence[str] = TAXONOMY_SLOTS) -> Column:
     """Every non-empty code in slot order, gaps skipped."""
     return F.filter(slot_array(slots), lambda x: ~slot_is_empty(x))
-
-
-def read_limit(stop_at_gap: bool, slots: Sequence[str] = TAXONOMY_SLOTS) -> Column:
-    """Number of leading slots a reader takes: up to the first gap, or all."""
-    if not stop_at_gap:
-        return F.lit(len(slots))
-    gap = first_empty_slot(slots)
-    return F.when(gap == 0, F.lit(len(slots))).otherwise(gap - 1)

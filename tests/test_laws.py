@@ -141,3 +141,23 @@ def test_results_do_not_depend_on_partitioning_or_time_zone(spark, folder):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old_tz)
         spark.conf.set("spark.sql.shuffle.partitions", old_parts)
+
+
+def test_latest_records_plans_agree(spark, folder):
+    """The broadcast split and the plain ranking choose the same rows."""
+    from provider_analytics.operators.registry import latest_records
+
+    providers = tables.providers(spark, folder)
+    split = latest_records(providers)
+    ranked = latest_records(providers, broadcast_limit=0)
+    assert row_multiset(split.collect()) == row_multiset(ranked.collect())
+
+
+def test_repeated_npis_plans_agree(spark, folder):
+    """Fingerprinting only the repeated numbers' rows matches fingerprinting all rows."""
+    from provider_analytics.operators.registry import repeated_npis
+
+    providers = tables.providers(spark, folder)
+    assert row_multiset(repeated_npis(providers).collect()) == row_multiset(
+        repeated_npis(providers, broadcast_limit=0).collect()
+    )

@@ -3,7 +3,8 @@
 Spark writes a folder of part files; the reports are single named files.  A
 report is written as a one-partition folder next to its target and its part
 file is then renamed onto the target name.  Only report-sized frames (one row
-per state, or two lines) go through one partition.
+per state, or two lines) go through one partition, and they get there through
+a shuffle, so the work before it keeps its parallelism.
 """
 
 from __future__ import annotations
@@ -68,7 +69,7 @@ def write_single_text(df: DataFrame, path: str) -> None:
     """Writes a one-string-column frame as a text file at ``path``."""
     spark = df.sparkSession
     folder = f"{path}.parts-{uuid.uuid4().hex}"
-    df.coalesce(1).write.mode("errorifexists").text(folder)
+    df.repartition(1).write.mode("errorifexists").text(folder)
     _place(spark, folder, path)
 
 
@@ -77,7 +78,7 @@ def write_single_csv(df: DataFrame, path: str, order_by: list[str] | None = None
     sorted by ``order_by`` when given."""
     spark = df.sparkSession
     folder = f"{path}.parts-{uuid.uuid4().hex}"
-    one = df.coalesce(1)
+    one = df.repartition(1)
     if order_by:
         one = one.sortWithinPartitions(*order_by)
     one.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(folder)

@@ -180,3 +180,42 @@ def test_state_values_compare_exactly(spark, tmp_path):
     assert rows(cohort.state_filter(spark, folder)) == [("1", "CA")]
     profile = {r.state: r.two_letter for r in cohort.state_value_profile(spark, folder).collect()}
     assert profile == {"CA": True, "Ca": False, "FL ": False}
+
+
+def test_practice_identity_is_exact(spark, tmp_path):
+    registry = [
+        ("1", None, None, None, {1: "20A"}, None, None, None),
+        ("2", None, None, None, {1: "20C"}, None, None, None),
+        ("3", "CA", "1 A ST", None, {1: "20A"}, None, None, None),
+        ("4", "CA", "1 A ST ", None, {1: "20A"}, None, None, None),
+        ("5", "CA", "1 A ST", "STE 1", {1: "20A"}, None, None, None),
+    ]
+    folder = write_tables(spark, str(tmp_path), registry)
+    sizes = sorted((r.address_line1 or "", r.practice_size) for r in practice.practice_sizes(spark, folder).collect())
+    assert sizes == [("", 2), ("1 A ST", 1), ("1 A ST", 1), ("1 A ST ", 1)]
+    assert rows(practice.practice_count(spark, folder)) == [(4,)]
+
+
+def test_null_state_rules(spark, tmp_path):
+    registry = [
+        ("1", None, "1 A ST", None, {1: "103TA"}, None, None, None),
+        ("2", None, "1 A ST", None, {1: "103TA", 2: "20A"}, "01/01/2010", None, None),
+        ("3", "CA", "2 B ST", None, {1: "103TA"}, None, None, None),
+    ]
+    folder = write_tables(spark, str(tmp_path), registry)
+    # A null state is a group of its own and can win.
+    assert rows(cohort.most_psychologists(spark, folder)) == [(None, 2)]
+    # It never reaches the state-filtered reports.
+    assert rows(practice.practice_size_distribution(spark, folder)) == []
+    assert rows(headcount.daily_physician_headcount(spark, folder)) == []
+    assert rows(practice.size_histogram(spark, folder)) == []
+
+
+def test_ties_go_to_the_smaller_state(spark, tmp_path):
+    registry = [
+        ("1", "NY", "1 A ST", None, {1: "103TA"}, None, None, None),
+        ("2", "CA", "1 A ST", None, {1: "103TA"}, None, None, None),
+        ("3", None, "1 A ST", None, {1: "103TA"}, None, None, None),
+    ]
+    folder = write_tables(spark, str(tmp_path), registry)
+    assert rows(cohort.most_psychologists(spark, folder)) == [("CA", 1)]

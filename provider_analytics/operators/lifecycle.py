@@ -10,16 +10,16 @@ bucketed into (state, day offset) with everything before the window in one
 "opening" bucket, and a map-side partial aggregation reduces each task's
 events to at most ``states x (n + 1)`` rows before the only large shuffle.  A
 second aggregation gathers each state's at most ``n + 1`` buckets (bounded by
-the window, not by the data) into one row, and the gap-filled daily series and
-running totals are array expressions on that row.  No calendar join and no
-window function over events is needed.
+the window, not by the data) into one row with the gap-filled daily series as
+an array; running totals are a window sum over those per-state days.  No
+calendar join and no window function over events is needed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from provider_analytics.functions.dates import parse_mdy, strict_mdy
@@ -155,15 +155,31 @@ def window_summary(
     return summary_from_buckets(window_buckets(events, start, end, opening_kinds), start, end)
 
 
-def running_headcount(summary: DataFrame) -> DataFrame:
-    """Adds daily_headcount: opening plus the running sum of daily_delta."""
-    deltas = F.col("daily_delta")
-    running = F.transform(
-        deltas,
-        lambda _, i: F.col("opening")
-        + F.aggregate(F.slice(deltas, 1, i + 1), F.lit(0).cast("long"), lambda acc, x: acc + x),
+def _headcount_long(summary: DataFrame, start: dt.date) -> DataFrame:
+    """(state, _i, day, headcount): opening plus the running sum of daily_delta.
+
+    A window running sum over each state's days; the summary is already
+    partitioned by state, so the window adds no shuffle, and the cost grows
+    linearly with the window length.
+    """
+    running = Window.partitionBy("state").orderBy("_i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return summary.select("state", "opening", F.posexplode("daily_delta").alias("_i", "delta")).select(
+        "state",
+        "_i",
+        F.date_add(F.lit(start), F.col("_i")).alias("day"),
+        (F.col("opening") + F.sum("delta").over(running)).cast("long").alias("headcount"),
+    )
+
+
+def headcount_series(summary: DataFrame, start: dt.date) -> DataFrame:
+    """(state, daily_headcount): each state's headcounts in date order.
+
+    Each state gathers one entry per window day.
+    """
+    entries = _headcount_long(summary, start).groupBy("state").agg(
+        F.sort_array(F.collect_list(F.struct("_i", "headcount"))).alias("_entries")
     )
-    return summary.withColumn("daily_headcount", running)
+    return entries.select("state", F.transform("_entries", lambda e: e["headcount"]).alias("daily_headcount"))
 
 
 def _long_form(summary: DataFrame, array_col: str, value: str, start: dt.date, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -188,4 +204,4 @@ def gap_filled_deltas(summary: DataFrame, start: dt.date) -> DataFrame:
 
 def daily_headcount(summary: DataFrame, start: dt.date) -> DataFrame:
     """(state, day, headcount) for every window day."""
-    return _long_form(running_headcount(summary), "daily_headcount", "headcount", start)
+    return _headcount_long(summary, start).select("state", "day", "headcount")

@@ -103,4 +103,4 @@ def daily_headcount_all_states(spark: SparkSession, tables_dir: str, start: dt.d
 
 def daily_headcount_series(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
     """One row per state: daily_headcount, the window's headcounts in date order."""
-    return lifecycle.running_headcount(_summary(spark, tables_dir, start, end)).select("state", "daily_headcount")
+    return lifecycle.headcount_series(_summary(spark, tables_dir, start, end), start)

@@ -45,14 +45,14 @@ def report_frames(
         sizes = practices.practice_sizes(cohorts.physicians(providers, columns=ADDRESS_COLUMNS))
     slots = cohorts.physicians(providers, columns=["npi", "state", *TAXONOMY_SLOTS])
     counts = cls.classification_counts(slots, load_taxonomy(taxonomy))
-    summary = lifecycle.running_headcount(lifecycle.window_summary(cohort_events(providers, states), start, end))
+    series = lifecycle.headcount_series(lifecycle.window_summary(cohort_events(providers, states), start, end), start)
     return {
         "sizes": sizes,
         rep.MOST_PSYCHOLOGISTS: cohorts.global_top(psych_counts),
         rep.PRACTICES_WITH_3: practices.count_of_size(sizes, 3),
         rep.TOP_CLASSIFICATIONS: cls.top_classification_per_state(counts),
         rep.SIZE_DISTRIBUTION: practices.practice_size_distribution(sizes, states),
-        rep.DAILY_SERIES: summary.select("state", "daily_headcount"),
+        rep.DAILY_SERIES: series,
     }
 
 

@@ -161,3 +161,25 @@ def test_repeated_npis_plans_agree(spark, folder):
     assert row_multiset(repeated_npis(providers).collect()) == row_multiset(
         repeated_npis(providers, broadcast_limit=0).collect()
     )
+
+
+def test_long_window_headcount(spark, data_root):
+    """A three-year window: one row per state and day, equal to a direct recount."""
+    folder = f"{data_root}/sf0.01"
+    start, end = dt.date(2014, 1, 1), dt.date(2016, 12, 31)
+    result = headcount.daily_physician_headcount(spark, folder, start, end)
+    by_key = {(r.state, r.day): r.headcount for r in result.collect()}
+    states = {s for s, _ in by_key}
+    assert len(by_key) == len(states) * 1096
+    providers = tables.providers(spark, folder).filter(
+        has_code_prefix_flag("20") & F.col("state").isin("FL", "TX", "CA", "NY")
+    )
+    for day in (start, dt.date(2015, 6, 30), end):
+        d = F.lit(day)
+        contrib = (
+            F.when(parse_mdy("enumeration_date") <= d, 1).otherwise(0)
+            - F.when(parse_mdy("deactivation_date") <= d, 1).otherwise(0)
+            + F.when(parse_mdy("reactivation_date") <= d, 1).otherwise(0)
+        )
+        for r in providers.groupBy("state").agg(F.sum(contrib).alias("h")).collect():
+            assert by_key[(r.state, day)] == r.h

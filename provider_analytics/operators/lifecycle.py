@@ -125,19 +125,30 @@ def window_buckets(
 
 
 def summary_from_buckets(buckets: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """One row per state of ``buckets``: opening and the gap-filled daily_delta array."""
+    """One row per state of ``buckets``: opening and the gap-filled daily_delta array.
+
+    A state's window buckets (at most one per day) are sorted by day; each one
+    is preceded by a run of zeros for the days since the previous one, and
+    the flattened result is padded to the window length, so building the
+    array is linear in the window length.
+    """
     n = window_days(start, end)
+    zero = F.lit(0).cast("long")
     per_state = buckets.groupBy("state").agg(
-        F.coalesce(F.sum(F.when(F.col("offset").isNull(), F.col("delta"))), F.lit(0)).cast("long").alias("opening"),
-        F.map_from_entries(
+        F.coalesce(F.sum(F.when(F.col("offset").isNull(), F.col("delta"))), zero).cast("long").alias("opening"),
+        F.array_sort(
             F.collect_list(F.when(F.col("offset").isNotNull(), F.struct("offset", "delta")))
-        ).alias("_by_day"),
-    )
-    daily = F.transform(
-        F.sequence(F.lit(0), F.lit(n - 1)),
-        lambda i: F.coalesce(F.try_element_at(F.col("_by_day"), i), F.lit(0).cast("long")),
+        ).alias("_days"),
     )
-    return per_state.select("state", "opening", daily.alias("daily_delta"))
+    days = F.col("_days")
+
+    def gap_before(entry, k):
+        previous_end = F.when(k == 0, F.lit(0)).otherwise(F.get(days, k - 1)["offset"] + 1)
+        return F.concat(F.array_repeat(zero, entry["offset"] - previous_end), F.array(entry["delta"]))
+
+    filled = F.flatten(F.transform(days, gap_before))
+    dense = F.concat(filled, F.array_repeat(zero, F.lit(n) - F.size(filled)))
+    return per_state.select("state", "opening", dense.alias("daily_delta"))
 
 
 def window_summary(

@@ -81,5 +81,5 @@ def state_value_profile(providers: DataFrame) -> DataFrame:
         providers.select("state", has_code_prefix_flag(PHYSICIAN_PREFIX).alias("is_phys"))
         .groupBy("state")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_phys").alias("physicians"))
-        .withColumn("two_letter", F.coalesce(F.col("state").rlike("^[A-Z]{2}$"), F.lit(False)))
+        .withColumn("two_letter", F.coalesce(F.col("state").rlike(r"^[A-Z]{2}\z"), F.lit(False)))
     )

@@ -219,3 +219,16 @@ def test_ties_go_to_the_smaller_state(spark, tmp_path):
     ]
     folder = write_tables(spark, str(tmp_path), registry)
     assert rows(cohort.most_psychologists(spark, folder)) == [("CA", 1)]
+
+
+def test_trailing_line_break_is_not_a_match(spark, tmp_path):
+    registry = [
+        ("1", "CA\n", "1 A ST", None, {1: "20A"}, "3/1/2017\n", None, None),
+        ("2", "CA", "1 A ST", None, {1: "39A"}, None, None, None),
+    ]
+    folder = write_tables(spark, str(tmp_path), registry)
+    shape = {r.state: r.two_letter for r in cohort.state_value_profile(spark, folder).collect()}
+    assert shape == {"CA\n": False, "CA": True}
+    from provider_analytics.plans import registry_queries as registry_q
+
+    assert [(r.npi, r.field) for r in registry_q.malformed_lifecycle_dates(spark, folder).collect()] == [("1", "enumeration_date")]

@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 
 from provider_analytics.operators import classifications as cls
 from provider_analytics.operators import cohorts, lifecycle, practices
+from provider_analytics.operators.registry import latest_records
 from provider_analytics.plans import tables
-from provider_analytics.plans.headcount_queries import cohort_events
+from provider_analytics.plans.classification_queries import top_classification_per_state
+from provider_analytics.plans.headcount_queries import cohort_events, daily_headcount_series
+from provider_analytics.plans.practice_queries import practice_size_distribution
+from provider_analytics.plans.registry_queries import LATEST_RECORD_COLUMNS
 from provider_analytics.schema import ADDRESS_COLUMNS, REPORT_STATES, TAXONOMY_SLOTS, WINDOW_END, WINDOW_START
 from provider_analytics.session import scratch_path
 from provider_analytics.sinks import files
@@ -139,8 +143,6 @@ def write_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_classifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the top-classification report; returns its rows read back."""
-    from provider_analytics.plans.classification_queries import top_classification_per_state
-
     path = f"{scratch_path(spark, 'classification-report')}/{rep.TOP_CLASSIFICATIONS}"
     rep.write_classifications(top_classification_per_state(spark, tables_dir), path)
     return rep.read_counts_csv(spark, path, ["count"])
@@ -148,8 +150,6 @@ def write_classifications(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes dist.csv; returns its rows read back."""
-    from provider_analytics.plans.practice_queries import practice_size_distribution
-
     path = f"{scratch_path(spark, 'size-report')}/{rep.SIZE_DISTRIBUTION}"
     rep.write_size_distribution(practice_size_distribution(spark, tables_dir), path)
     return rep.read_counts_csv(spark, path, ["sole", "small", "medium", "large"])
@@ -157,8 +157,6 @@ def write_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_daily_series(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
     """Writes practices_over_time.csv; returns (state, daily_headcount) read back."""
-    from provider_analytics.plans.headcount_queries import daily_headcount_series
-
     path = f"{scratch_path(spark, 'daily-report')}/{rep.DAILY_SERIES}"
     rep.write_daily_series(daily_headcount_series(spark, tables_dir, start, end), path, start, lifecycle.window_days(start, end))
     return rep.read_daily_series(spark, path)
@@ -166,9 +164,6 @@ def write_daily_series(spark: SparkSession, tables_dir: str, start: dt.date = WI
 
 def read_report_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the two wide reports, then reads them back as long labelled series."""
-    from provider_analytics.plans.headcount_queries import daily_headcount_series
-    from provider_analytics.plans.practice_queries import practice_size_distribution
-
     out_dir = scratch_path(spark, "chart-data")
     dist_path = f"{out_dir}/{rep.SIZE_DISTRIBUTION}"
     series_path = f"{out_dir}/{rep.DAILY_SERIES}"
@@ -216,9 +211,6 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def registry_latest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the current-record table (all columns), replacing any previous
     one, and returns its report columns read back."""
-    from provider_analytics.operators.registry import latest_records
-    from provider_analytics.plans.registry_queries import LATEST_RECORD_COLUMNS
-
     path = scratch_path(spark, "latest-records")
     latest_records(tables.providers(spark, tables_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*LATEST_RECORD_COLUMNS)

@@ -1,10 +1,11 @@
 """The deactivation report against the registry, joined on provider number.
 
-The report grows with the registry, so neither side is broadcast: the joins
-shuffle on ``npi`` (only the few columns they need), adaptive execution splits
-a skewed number, and the runtime Bloom filter built from the report prunes
-registry rows before the shuffle.  Where only counts are wanted, both sides
-are aggregated per key first so a hot number never multiplies into pairs.
+The report grows with the registry, so no side carries a broadcast hint:
+Spark broadcasts the report only while its measured size is under
+``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles both sides on
+``npi`` (only the few columns the join needs), with adaptive execution
+splitting a skewed number.  Where only counts are wanted, both sides are
+aggregated per key first so a hot number never multiplies into pairs.
 """
 
 from __future__ import annotations

@@ -24,7 +24,7 @@ from provider_analytics.plans.headcount_queries import cohort_events, daily_head
 from provider_analytics.plans.practice_queries import practice_size_distribution
 from provider_analytics.plans.registry_queries import LATEST_RECORD_COLUMNS
 from provider_analytics.schema import ADDRESS_COLUMNS, REPORT_STATES, TAXONOMY_SLOTS, WINDOW_END, WINDOW_START
-from provider_analytics.session import scratch_path
+from provider_analytics.session import output_path, scratch_path
 from provider_analytics.sinks import files
 from provider_analytics.sinks import reports as rep
 from provider_analytics.sources.csv import read_csv_strings, write_csv
@@ -127,14 +127,14 @@ def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     report uses its rows.
     """
     tables.deactivations(spark, tables_dir).select("npi", "deactivation_date")
-    out_dir = scratch_path(spark, "reports")
+    out_dir = output_path(spark, "reports")
     return write_reports(spark, tables.providers(spark, tables_dir), tables.taxonomy(spark, tables_dir), out_dir)
 
 
 def write_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the two one-line reports; returns the lines read back."""
     frames = report_frames(tables.providers(spark, tables_dir), tables.taxonomy(spark, tables_dir))
-    out_dir = scratch_path(spark, "literal-reports")
+    out_dir = output_path(spark, "report-files")
     rep.write_literals(rep.literal_lines(frames[rep.MOST_PSYCHOLOGISTS], frames[rep.PRACTICES_WITH_3]), out_dir)
     return rep.read_literal(spark, out_dir, rep.MOST_PSYCHOLOGISTS).unionByName(
         rep.read_literal(spark, out_dir, rep.PRACTICES_WITH_3)
@@ -143,28 +143,28 @@ def write_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_classifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the top-classification report; returns its rows read back."""
-    path = f"{scratch_path(spark, 'classification-report')}/{rep.TOP_CLASSIFICATIONS}"
+    path = f"{output_path(spark, 'report-files')}/{rep.TOP_CLASSIFICATIONS}"
     rep.write_classifications(top_classification_per_state(spark, tables_dir), path)
     return rep.read_counts_csv(spark, path, ["count"])
 
 
 def write_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes dist.csv; returns its rows read back."""
-    path = f"{scratch_path(spark, 'size-report')}/{rep.SIZE_DISTRIBUTION}"
+    path = f"{output_path(spark, 'report-files')}/{rep.SIZE_DISTRIBUTION}"
     rep.write_size_distribution(practice_size_distribution(spark, tables_dir), path)
     return rep.read_counts_csv(spark, path, ["sole", "small", "medium", "large"])
 
 
 def write_daily_series(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
     """Writes practices_over_time.csv; returns (state, daily_headcount) read back."""
-    path = f"{scratch_path(spark, 'daily-report')}/{rep.DAILY_SERIES}"
+    path = f"{output_path(spark, 'report-files')}/{rep.DAILY_SERIES}"
     rep.write_daily_series(daily_headcount_series(spark, tables_dir, start, end), path, start, lifecycle.window_days(start, end))
     return rep.read_daily_series(spark, path)
 
 
 def read_report_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the two wide reports, then reads them back as long labelled series."""
-    out_dir = scratch_path(spark, "chart-data")
+    out_dir = output_path(spark, "chart-data")
     dist_path = f"{out_dir}/{rep.SIZE_DISTRIBUTION}"
     series_path = f"{out_dir}/{rep.DAILY_SERIES}"
     rep.write_size_distribution(practice_size_distribution(spark, tables_dir), dist_path)
@@ -203,14 +203,14 @@ CSV_SCAN_COLUMNS = [
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Round trip: the whole registry written as headered CSV and read back as text."""
-    path = scratch_path(spark, "registry-csv")
-    write_csv(tables.providers(spark, tables_dir), path)
+    path = output_path(spark, "registry-csv")
+    write_csv(tables.providers(spark, tables_dir), path, mode="overwrite")
     return read_csv_strings(spark, path, columns=CSV_SCAN_COLUMNS, multi_line=True)
 
 
 def registry_latest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the current-record table (all columns), replacing any previous
     one, and returns its report columns read back."""
-    path = scratch_path(spark, "latest-records")
-    latest_records(tables.providers(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    path = output_path(spark, "registry_latest_records")
+    files.replace_parquet(latest_records(tables.providers(spark, tables_dir)), path)
     return spark.read.parquet(path).select(*LATEST_RECORD_COLUMNS)

@@ -59,3 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def output_path(spark: SparkSession, label: str) -> str:
+    """A fixed folder path under the checkpoint root; each run replaces what is there."""
+    return f"{checkpoint_root(spark)}/{label}"

@@ -89,3 +89,21 @@ def write_single_csv(df: DataFrame, path: str, order_by: list[str] | None = None
         delete(spark, folder)
         spark.createDataFrame([(header,)], "value string").coalesce(1).write.text(folder)
     _place(spark, folder, path)
+
+
+def replace_parquet(df: DataFrame, path: str) -> None:
+    """Writes ``df`` as a Parquet table at ``path``, replacing any previous one.
+
+    The new table is written beside the target first; only after the write
+    succeeds is the old table removed and the new one moved into place, so a
+    failed run leaves the previous table as it was.
+    """
+    spark = df.sparkSession
+    staging = f"{path}.staging-{uuid.uuid4().hex}"
+    try:
+        df.write.mode("errorifexists").parquet(staging)
+    except Exception:
+        delete(spark, staging)
+        raise
+    delete(spark, path)
+    rename(spark, staging, path)

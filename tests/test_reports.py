@@ -117,3 +117,19 @@ def test_report_series_round_trip(spark, workdir):
     assert sorted(tuple(r) for r in rep.read_daily_series(spark, path).collect()) == [("CA", [5, 6, 7]), ("NY", [1, 1, 0])]
     long = {(r.state, r.series): r.value for r in rep.read_report_series(spark, path, rep.DAILY_SERIES).collect()}
     assert long[("CA", "2017-03-03")] == 7 and len(long) == 6
+
+
+def test_table_replace_keeps_previous_table_on_failure(spark, workdir):
+    from pyspark.sql import functions as F
+
+    from provider_analytics.sinks.files import replace_parquet
+
+    path = f"{workdir}/current"
+    replace_parquet(spark.createDataFrame([("1", "a")], "npi string, v string"), path)
+    replace_parquet(spark.createDataFrame([("2", "b")], "npi string, v string"), path)
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("2", "b")]
+    failing = spark.createDataFrame([("3",)], "npi string").select("npi", F.raise_error(F.lit("boom")).cast("string").alias("v"))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        replace_parquet(failing, path)
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("2", "b")]
+    assert _listing(workdir) == {"current"}

@@ -32,10 +32,23 @@ def _known_lookup(lookup: DataFrame) -> DataFrame:
     return lookup.select("code", "classification", F.lit(True).alias("_known"))
 
 
-def _checked_classification() -> Column:
+UNKNOWN_POLICIES = ("error", "skip")
+
+
+def _checked_classification(on_unknown: str = "error") -> Column:
+    """The joined classification; an unlisted code fails the job, or with
+    ``on_unknown="skip"`` is left out of the row's classifications."""
+    if on_unknown not in UNKNOWN_POLICIES:
+        raise ValueError(f"on_unknown must be one of {UNKNOWN_POLICIES}")
+    if on_unknown == "skip":
+        return F.col("classification")
     return F.when(F.col("_known").isNull(), _unknown_code(F.col("code"))).otherwise(F.col("classification"))
 
 
+def _listed(on_unknown: str) -> Column:
+    return F.lit(True) if on_unknown == "error" else F.col("_known").isNotNull()
+
+
 def read_codes(stop_at_gap: bool = True) -> Column:
     """The codes a row yields: up to the first empty slot, or every filled slot."""
     return codes_until_gap() if stop_at_gap else filled_codes()
@@ -53,10 +66,14 @@ def explode_codes(physicians: DataFrame) -> DataFrame:
     )
 
 
-def classification_lookup(physicians: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Each code read, with its classification: npi, state, slot, code, classification."""
+def classification_lookup(physicians: DataFrame, lookup: DataFrame, on_unknown: str = "error") -> DataFrame:
+    """Each code read, with its classification: npi, state, slot, code, classification.
+
+    With ``on_unknown="skip"`` an unlisted code keeps its row with a null
+    classification.
+    """
     joined = explode_codes(physicians).join(_known_lookup(lookup), "code", "left")
-    return joined.select("npi", "state", "slot", "code", _checked_classification().alias("classification"))
+    return joined.select("npi", "state", "slot", "code", _checked_classification(on_unknown).alias("classification"))
 
 
 def code_combinations(rows: DataFrame, stop_at_gap: bool = True) -> DataFrame:
@@ -68,22 +85,26 @@ def code_combinations(rows: DataFrame, stop_at_gap: bool = True) -> DataFrame:
     )
 
 
-def counts_from_combinations(combos: DataFrame, lookup: DataFrame) -> DataFrame:
+def counts_from_combinations(combos: DataFrame, lookup: DataFrame, on_unknown: str = "error") -> DataFrame:
     """(state, classification, n) from :func:`code_combinations`."""
     pairs = combos.select("state", "codes", "rows", F.explode(F.array_distinct("codes")).alias("code"))
-    classified = pairs.join(_known_lookup(lookup), "code", "left").select(
-        "state", "codes", "rows", _checked_classification().alias("classification")
+    classified = (
+        pairs.join(_known_lookup(lookup), "code", "left")
+        .filter(_listed(on_unknown))
+        .select("state", "codes", "rows", _checked_classification(on_unknown).alias("classification"))
     )
     per_combination = classified.groupBy("state", "codes", "classification").agg(F.max("rows").alias("rows"))
     return per_combination.groupBy("state", "classification").agg(F.sum("rows").cast("long").alias("n"))
 
 
-def classification_counts(physicians: DataFrame, lookup: DataFrame, stop_at_gap: bool = True) -> DataFrame:
+def classification_counts(
+    physicians: DataFrame, lookup: DataFrame, stop_at_gap: bool = True, on_unknown: str = "error"
+) -> DataFrame:
     """Physician rows per (state, classification), each row once per classification."""
-    return counts_from_combinations(code_combinations(physicians, stop_at_gap), lookup)
+    return counts_from_combinations(code_combinations(physicians, stop_at_gap), lookup, on_unknown)
 
 
-def code_list_classifications(code_lists: DataFrame, lookup: DataFrame) -> DataFrame:
+def code_list_classifications(code_lists: DataFrame, lookup: DataFrame, on_unknown: str = "error") -> DataFrame:
     """(codes, classifications) for each distinct non-empty code list in ``code_lists``.
 
     ``classifications`` is sorted ascending with a null classification last.
@@ -91,21 +112,23 @@ def code_list_classifications(code_lists: DataFrame, lookup: DataFrame) -> DataF
     """
     lists = code_lists.select("codes").filter(F.size("codes") > 0).distinct()
     pairs = lists.select("codes", F.explode(F.array_distinct("codes")).alias("code"))
-    classified = pairs.join(_known_lookup(lookup), "code", "left").select(
-        "codes", F.struct(_checked_classification().alias("c")).alias("_entry")
+    classified = (
+        pairs.join(_known_lookup(lookup), "code", "left")
+        .filter(_listed(on_unknown))
+        .select("codes", F.struct(_checked_classification(on_unknown).alias("c")).alias("_entry"))
     )
     grouped = classified.groupBy("codes").agg(F.array_distinct(F.collect_list("_entry")).alias("_entries"))
     return grouped.select("codes", F.array_sort(F.transform("_entries", lambda e: e["c"])).alias("classifications"))
 
 
-def distinct_classifications(physicians: DataFrame, lookup: DataFrame) -> DataFrame:
+def distinct_classifications(physicians: DataFrame, lookup: DataFrame, on_unknown: str = "error") -> DataFrame:
     """Rows yielding a code, with their distinct classifications sorted ascending.
 
     Classifications are worked out once per distinct code list and joined back
     to the rows on the list.
     """
     rows = physicians.select("npi", "state", codes_until_gap().alias("codes")).filter(F.size("codes") > 0)
-    classes = code_list_classifications(rows, lookup)
+    classes = code_list_classifications(rows, lookup, on_unknown)
     return rows.join(classes, "codes").select("npi", "state", "classifications")
 
 
@@ -123,14 +146,14 @@ def top_classification_per_state(counts: DataFrame) -> DataFrame:
     return top_per_group(counts, 1).select("state", "classification", "n")
 
 
-def classification_share_per_state(physicians: DataFrame, lookup: DataFrame) -> DataFrame:
+def classification_share_per_state(physicians: DataFrame, lookup: DataFrame, on_unknown: str = "error") -> DataFrame:
     """n, the state's physician rows, and their ratio, for each (state, classification).
 
     Both figures come from one set of (state, code list) combinations; the
     join pairs two aggregated frames, one row per state on the right.
     """
     combos = code_combinations(physicians)
-    counts = counts_from_combinations(combos, lookup)
+    counts = counts_from_combinations(combos, lookup, on_unknown)
     totals = combos.groupBy(F.col("state").alias("_state")).agg(F.sum("rows").cast("long").alias("physicians"))
     joined = counts.join(totals, counts["state"].eqNullSafe(totals["_state"]))
     return joined.select(

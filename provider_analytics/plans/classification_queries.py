@@ -53,9 +53,16 @@ def top_classification_per_state_all_slots(spark: SparkSession, tables_dir: str)
     return cls.top_classification_per_state(classification_counts_all_slots(spark, tables_dir))
 
 
-def domestic_top_classification_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top classification per state over physician rows with no country code."""
-    rows = _physician_slots(spark, tables_dir, extra=("country_code",)).filter(F.col("country_code").isNull())
+def domestic_top_classification_per_state(spark: SparkSession, tables_dir: str, domestic_codes: tuple[str, ...] = ()) -> DataFrame:
+    """Top classification per state over physician rows located inside the country.
+
+    A row is domestic when its country code is null, or one of
+    ``domestic_codes`` (for example ``("US",)``) when given.
+    """
+    domestic = F.col("country_code").isNull()
+    if domestic_codes:
+        domestic = domestic | F.col("country_code").isin(list(domestic_codes))
+    rows = _physician_slots(spark, tables_dir, extra=("country_code",)).filter(domestic)
     return cls.top_classification_per_state(cls.classification_counts(rows, _lookup(spark, tables_dir)))
 
 

@@ -232,3 +232,36 @@ def test_trailing_line_break_is_not_a_match(spark, tmp_path):
     from provider_analytics.plans import registry_queries as registry_q
 
     assert [(r.npi, r.field) for r in registry_q.malformed_lifecycle_dates(spark, folder).collect()] == [("1", "enumeration_date")]
+
+
+def test_unknown_codes_can_be_skipped(spark, tmp_path):
+    from provider_analytics.operators import classifications as cls
+    from provider_analytics.plans import tables
+    from provider_analytics.sources.registry import load_taxonomy
+
+    registry = [
+        ("1", "CA", "1 A ST", None, {1: "20A", 2: "20Z"}, None, None, None),
+        ("2", "CA", "1 A ST", None, {1: "20Z"}, None, None, None),
+    ]
+    folder = write_tables(spark, str(tmp_path), registry)
+    rows_ = tables.providers(spark, folder)
+    lookup = load_taxonomy(tables.taxonomy(spark, folder))
+    assert rows(cls.classification_counts(rows_, lookup, on_unknown="skip")) == [("CA", "Internal Medicine", 1)]
+    assert rows(cls.distinct_classifications(rows_, lookup, on_unknown="skip")) == [("1", "CA", ["Internal Medicine"])]
+    looked_up = rows(cls.classification_lookup(rows_, lookup, on_unknown="skip"))
+    assert looked_up == [("1", "CA", 1, "20A", "Internal Medicine"), ("1", "CA", 2, "20Z", None), ("2", "CA", 1, "20Z", None)]
+    with pytest.raises(ValueError):
+        cls.classification_counts(rows_, lookup, on_unknown="ignore")
+
+
+def test_domestic_codes_widen_the_domestic_set(spark, tmp_path):
+    registry = [
+        {"npi": "1", "state": "NY", "line1": "1 A ST", "line2": None, "codes": {1: "20A"}, "enumerated": None,
+         "deactivated": None, "reactivated": None, "country_code": "US"},
+        {"npi": "2", "state": "NY", "line1": "1 A ST", "line2": None, "codes": {1: "20A"}, "enumerated": None,
+         "deactivated": None, "reactivated": None},
+    ]
+    folder = write_tables(spark, str(tmp_path), registry)
+    assert rows(classification.domestic_top_classification_per_state(spark, folder)) == [("NY", "Internal Medicine", 1)]
+    widened = classification.domestic_top_classification_per_state(spark, folder, domestic_codes=("US",))
+    assert rows(widened) == [("NY", "Internal Medicine", 2)]

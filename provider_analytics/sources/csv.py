@@ -52,8 +52,8 @@ def read_csv_strings(
     leave it off for a single large file without them.  ``rename`` maps raw
     headers to canonical names; ``columns`` then selects by canonical name.
     """
-    header = columns_in_file = read_header(spark, path)
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns_in_file])
+    header = read_header(spark, path)
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
     df = (
         spark.read.options(**READ_OPTIONS)
         .option("multiLine", "true" if multi_line else "false")

@@ -77,6 +77,17 @@ def registry_quarantine(providers: DataFrame) -> DataFrame:
     )
 
 
+def quarantined_rows(providers: DataFrame) -> DataFrame:
+    """Registry rows, exactly as stored, that hold a malformed lifecycle date.
+
+    Adds ``malformed_fields``: the names of the offending date columns.
+    """
+    fields = F.filter(
+        F.array(*[F.when(is_malformed(c), F.lit(c)) for c in LIFECYCLE_DATES]), lambda f: f.isNotNull()
+    )
+    return providers.withColumn("malformed_fields", fields).filter(F.size("malformed_fields") > 0)
+
+
 def load_taxonomy(taxonomy: DataFrame) -> DataFrame:
     """One classification per code: the greatest, null only if all are null.
 

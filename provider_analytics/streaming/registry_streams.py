@@ -30,7 +30,7 @@ from provider_analytics.operators import classifications as cls
 from provider_analytics.operators import cohorts, lifecycle
 from provider_analytics.plans.headcount_queries import cohort_events
 from provider_analytics.schema import REPORT_STATES, TAXONOMY_SLOTS, WINDOW_END, WINDOW_START
-from provider_analytics.sources.registry import load_providers, registry_quarantine
+from provider_analytics.sources.registry import load_providers, quarantined_rows
 
 
 def stream_source(path: str) -> str:
@@ -83,14 +83,15 @@ def start_registry_ingest(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Appends typed registry rows to ``table_path``; malformed dates go to
-    ``quarantine_path`` as (npi, field, value) as well."""
+    """Appends typed registry rows to ``table_path``; rows with a malformed
+    date also go, as stored and with the names of the bad fields, to
+    ``quarantine_path``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             _write_batch_partition(load_providers(batch), table_path, batch_id)
-            _write_batch_partition(registry_quarantine(batch), quarantine_path, batch_id)
+            _write_batch_partition(quarantined_rows(batch), quarantine_path, batch_id)
         finally:
             batch.unpersist()
 

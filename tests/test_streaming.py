@@ -55,7 +55,7 @@ def test_ingest_survives_restart(spark, workdir):
     )
     assert row_multiset(rs.read_batches(spark, table).collect()) == row_multiset(load_providers(everything).collect())
     bad = rs.read_batches(spark, quarantine).collect()
-    assert [(r.npi, r.field, r.value) for r in bad] == [("12", "enumeration_date", "N/A")]
+    assert [(r.npi, r.enumeration_date, r.malformed_fields) for r in bad] == [("12", "N/A", ["enumeration_date"])]
 
 
 def test_streaming_headcount_equals_batch(spark, workdir):

@@ -8,9 +8,10 @@
 
 Restart safety: each job has a checkpoint folder holding the files already
 taken and the aggregation state.  Output is written per micro-batch and keyed
-by the batch id (an overwrite of that batch's partition, or of a whole small
-result table), so a batch that is replayed after a failure replaces its own
-earlier output instead of adding to it.
+by the batch id (an overwrite of that batch's partition), or is a small result
+table written aside and swapped in whole, so a batch that is replayed after a
+failure replaces its own earlier output instead of adding to it, and readers
+never see a half-written result.
 
 No watermark is needed: a row counts whatever its dates, and the aggregation
 state is bounded by the report's own keys (states x window days, or states x
@@ -30,6 +31,7 @@ from provider_analytics.operators import classifications as cls
 from provider_analytics.operators import cohorts, lifecycle
 from provider_analytics.plans.headcount_queries import cohort_events
 from provider_analytics.schema import REPORT_STATES, TAXONOMY_SLOTS, WINDOW_END, WINDOW_START
+from provider_analytics.sinks.files import replace_parquet
 from provider_analytics.sources.registry import load_providers, quarantined_rows
 
 
@@ -117,7 +119,7 @@ def start_daily_headcount(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         summary = lifecycle.summary_from_buckets(batch, start, end)
-        lifecycle.daily_headcount(summary, start).write.mode("overwrite").parquet(result_path)
+        replace_parquet(lifecycle.daily_headcount(summary, start), result_path)
 
     writer = buckets.writeStream.outputMode("complete").foreachBatch(write_batch)
     return _start(writer, checkpoint, available_now)
@@ -140,7 +142,7 @@ def start_classification_counts(
     combos = cls.code_combinations(rows)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        cls.counts_from_combinations(batch, lookup).write.mode("overwrite").parquet(result_path)
+        replace_parquet(cls.counts_from_combinations(batch, lookup), result_path)
 
     writer = combos.writeStream.outputMode("complete").foreachBatch(write_batch)
     return _start(writer, checkpoint, available_now)

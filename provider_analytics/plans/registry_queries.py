@@ -13,18 +13,19 @@ from provider_analytics.operators import registry
 from provider_analytics.plans import tables
 from provider_analytics.schema import EXTRACT_DATE, LIFECYCLE_DATES
 from provider_analytics.session import output_path
-from provider_analytics.sinks.files import replace_parquet
+from provider_analytics.sinks.files import write_snapshot
 from provider_analytics.sources import registry as sources
 
 
 def load_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report columns with typed dates.
 
-    Malformed date fields, which load as null, are first written to the
-    quarantine folder as (npi, field, value), replacing the previous list.
+    Malformed date fields, which load as null, are first written as a new
+    snapshot of the quarantine list, (npi, field, value), which supersedes the
+    previous one.
     """
     providers = tables.providers(spark, tables_dir)
-    replace_parquet(sources.registry_quarantine(providers), output_path(spark, "registry-quarantine"))
+    write_snapshot(sources.registry_quarantine(providers), output_path(spark, "registry-quarantine"))
     return sources.load_providers(providers)
 
 

@@ -1,10 +1,10 @@
 """The batch report job and the file round trips around it.
 
 :func:`write_reports` answers the five standard questions and writes the five
-report files into one folder.  Every report is first written to a staging
-folder; only when all five exist are they moved over the previous set, so a
+report files into one new run folder.  Every report is first written to a
+staging folder, which becomes the run folder only when all five exist, so a
 failed run (an unknown taxonomy code, a malformed date in the headcount
-cohort) leaves the previous reports untouched and no partial set behind.
+cohort) leaves the earlier runs untouched and no partial set behind.
 """
 
 from __future__ import annotations
@@ -69,10 +69,14 @@ def write_reports(
     end: dt.date = WINDOW_END,
     states=REPORT_STATES,
 ) -> DataFrame:
-    """Writes the five reports into ``out_dir``; returns (report, data_rows).
-
-    ``data_rows`` counts the data lines of each written file, header excluded,
-    read back from the files themselves.
+    """Writes the five reports as a new run folder under ``out_dir``.
+
+    Returns (report, data_rows), counting the data lines of each written file,
+    header excluded, read back from the files.  The reports are staged in a
+    folder of their own and moved to ``{out_dir}/run-<time>-<id>`` only when
+    all five are written, so every run folder is a complete set and the newest
+    one (:func:`latest_reports`) supersedes the earlier ones.  A failure
+    removes only this run's staging folder.
     """
     n_days = lifecycle.window_days(start, end)
     staging = f"{out_dir}/_staging-{uuid.uuid4().hex}"
@@ -90,16 +94,20 @@ def write_reports(
         rep.write_classifications(frames[rep.TOP_CLASSIFICATIONS], f"{staging}/{rep.TOP_CLASSIFICATIONS}")
         rep.write_size_distribution(frames[rep.SIZE_DISTRIBUTION], f"{staging}/{rep.SIZE_DISTRIBUTION}")
         rep.write_daily_series(frames[rep.DAILY_SERIES], f"{staging}/{rep.DAILY_SERIES}", start, n_days)
+        files.touch(spark, f"{staging}/_SUCCESS")
+        run_dir = f"{out_dir}/{files.run_label()}"
+        files.move(spark, staging, run_dir)
     except Exception:
-        files.delete(spark, staging)
+        files.remove_own(spark, staging)
         raise
     finally:
-        files.delete(spark, sizes_path)
-    for name in rep.REPORT_FILES:
-        files.delete(spark, f"{out_dir}/{name}")
-        files.rename(spark, f"{staging}/{name}", f"{out_dir}/{name}")
-    files.delete(spark, staging)
-    return report_line_counts(spark, out_dir)
+        files.remove_own(spark, sizes_path)
+    return report_line_counts(spark, run_dir)
+
+
+def latest_reports(spark: SparkSession, out_dir: str) -> str:
+    """The newest complete run folder of :func:`write_reports` under ``out_dir``."""
+    return files.latest_snapshot(spark, out_dir)
 
 
 def report_line_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -134,7 +142,7 @@ def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the two one-line reports; returns the lines read back."""
     frames = report_frames(tables.providers(spark, tables_dir), tables.taxonomy(spark, tables_dir))
-    out_dir = output_path(spark, "report-files")
+    out_dir = scratch_path(spark, "report-files")
     rep.write_literals(rep.literal_lines(frames[rep.MOST_PSYCHOLOGISTS], frames[rep.PRACTICES_WITH_3]), out_dir)
     return rep.read_literal(spark, out_dir, rep.MOST_PSYCHOLOGISTS).unionByName(
         rep.read_literal(spark, out_dir, rep.PRACTICES_WITH_3)
@@ -143,28 +151,28 @@ def write_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_classifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the top-classification report; returns its rows read back."""
-    path = f"{output_path(spark, 'report-files')}/{rep.TOP_CLASSIFICATIONS}"
+    path = f"{scratch_path(spark, 'report-files')}/{rep.TOP_CLASSIFICATIONS}"
     rep.write_classifications(top_classification_per_state(spark, tables_dir), path)
     return rep.read_counts_csv(spark, path, ["count"])
 
 
 def write_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes dist.csv; returns its rows read back."""
-    path = f"{output_path(spark, 'report-files')}/{rep.SIZE_DISTRIBUTION}"
+    path = f"{scratch_path(spark, 'report-files')}/{rep.SIZE_DISTRIBUTION}"
     rep.write_size_distribution(practice_size_distribution(spark, tables_dir), path)
     return rep.read_counts_csv(spark, path, ["sole", "small", "medium", "large"])
 
 
 def write_daily_series(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
     """Writes practices_over_time.csv; returns (state, daily_headcount) read back."""
-    path = f"{output_path(spark, 'report-files')}/{rep.DAILY_SERIES}"
+    path = f"{scratch_path(spark, 'report-files')}/{rep.DAILY_SERIES}"
     rep.write_daily_series(daily_headcount_series(spark, tables_dir, start, end), path, start, lifecycle.window_days(start, end))
     return rep.read_daily_series(spark, path)
 
 
 def read_report_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the two wide reports, then reads them back as long labelled series."""
-    out_dir = output_path(spark, "chart-data")
+    out_dir = scratch_path(spark, "chart-data")
     dist_path = f"{out_dir}/{rep.SIZE_DISTRIBUTION}"
     series_path = f"{out_dir}/{rep.DAILY_SERIES}"
     rep.write_size_distribution(practice_size_distribution(spark, tables_dir), dist_path)
@@ -203,14 +211,15 @@ CSV_SCAN_COLUMNS = [
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Round trip: the whole registry written as headered CSV and read back as text."""
-    path = output_path(spark, "registry-csv")
-    write_csv(tables.providers(spark, tables_dir), path, mode="overwrite")
+    path = scratch_path(spark, "registry-csv")
+    write_csv(tables.providers(spark, tables_dir), path)
     return read_csv_strings(spark, path, columns=CSV_SCAN_COLUMNS, multi_line=True)
 
 
 def registry_latest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the current-record table (all columns), replacing any previous
-    one, and returns its report columns read back."""
-    path = output_path(spark, "registry_latest_records")
-    files.replace_parquet(latest_records(tables.providers(spark, tables_dir)), path)
+    """Writes the current-record table (all columns) as a new snapshot, which
+    supersedes the previous one, and returns its report columns read back."""
+    path = files.write_snapshot(
+        latest_records(tables.providers(spark, tables_dir)), output_path(spark, "registry_latest_records")
+    )
     return spark.read.parquet(path).select(*LATEST_RECORD_COLUMNS)

@@ -21,16 +21,16 @@ def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def registry_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "registry-ingest")
-    query = rs.start_registry_ingest(_stream(spark, tables_dir), f"{root}/registry", f"{root}/quarantine", f"{root}/_checkpoint")
-    query.awaitTermination()
-    return rs.read_batches(spark, f"{root}/registry")
+    queries = rs.start_registry_ingest(_stream(spark, tables_dir), f"{root}/registry", f"{root}/quarantine", f"{root}/_checkpoint")
+    rs.await_all(queries)
+    return spark.read.parquet(f"{root}/registry")
 
 
 def streaming_daily_physician_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-headcount")
     query = rs.start_daily_headcount(_stream(spark, tables_dir), f"{root}/result", f"{root}/_checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/result")
+    return rs.read_result(spark, f"{root}/result")
 
 
 def streaming_classification_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,4 +38,4 @@ def streaming_classification_counts(spark: SparkSession, tables_dir: str) -> Dat
     lookup = load_taxonomy(tables.taxonomy(spark, tables_dir))
     query = rs.start_classification_counts(_stream(spark, tables_dir), lookup, f"{root}/result", f"{root}/_checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/result")
+    return rs.read_result(spark, f"{root}/result")

@@ -1,14 +1,21 @@
-"""Single-file outputs through the Hadoop FileSystem of the path.
-
-Spark writes a folder of part files; the reports are single named files.  A
-report is written as a one-partition folder next to its target and its part
-file is then renamed onto the target name.  Only report-sized frames (one row
-per state, or two lines) go through one partition, and they get there through
-a shuffle, so the work before it keeps its parallelism.
+"""Output files and tables through the Hadoop FileSystem of the path.
+
+Nothing that exists before a call is removed.  A job that "replaces" an
+output writes a new snapshot folder beside the earlier ones, named so that
+names sort by time (or by micro-batch), and readers take the newest complete
+snapshot; only a job's own staging folders are removed, in the same call that
+made them.
+
+Single named files (the reports) are written as a one-partition folder next
+to their target, whose part file is then moved onto the target name.  Only
+report-sized frames (one row per state, or two lines) go through one
+partition, and they get there through a shuffle, so the work before it keeps
+its parallelism.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,16 +34,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def delete(spark: SparkSession, path: str) -> None:
-    """Deletes ``path`` recursively; callers pass only paths they created."""
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Removes a staging folder or file the calling job created in this call."""
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
+def move(spark: SparkSession, src: str, dst: str) -> None:
+    """Moves ``src`` to a ``dst`` that must not exist yet."""
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
+    if fs.exists(d):
+        raise FileExistsError(dst)
     if not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
 
@@ -46,6 +56,58 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Creates a new empty file; an existing file is an error."""
+    fs, p = _fs(spark, path)
+    fs.create(p, False).close()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+
+def run_label(prefix: str = "run") -> str:
+    """A new snapshot name that sorts after every earlier one from this clock."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{prefix}-{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def latest_snapshot(spark: SparkSession, folder: str, prefix: str = "run", marker: str = "_SUCCESS") -> str:
+    """Path of the newest complete snapshot ``{prefix}-*`` under ``folder``.
+
+    A snapshot is complete when it holds ``marker``.
+    """
+    for name in reversed(list_names(spark, folder)):
+        if name.startswith(f"{prefix}-") and exists(spark, f"{folder}/{name}/{marker}"):
+            return f"{folder}/{name}"
+    raise FileNotFoundError(f"no complete snapshot under {folder}")
+
+
+def write_snapshot(df: DataFrame, folder: str, label: str | None = None) -> str:
+    """Writes ``df`` as a new Parquet snapshot under ``folder``; returns its path.
+
+    A failed write removes its own partial snapshot, so earlier snapshots, and
+    the newest complete one that readers take, stay as they were.
+    """
+    spark = df.sparkSession
+    path = f"{folder}/{label or run_label()}"
+    if exists(spark, path):
+        raise FileExistsError(path)
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    except Exception:
+        remove_own(spark, path)
+        raise
+    return path
+
+
+def read_latest_snapshot(spark: SparkSession, folder: str, prefix: str = "run") -> DataFrame:
+    return spark.read.parquet(latest_snapshot(spark, folder, prefix))
+
+
 def _single_part(spark: SparkSession, folder: str) -> str | None:
     fs, p = _fs(spark, folder)
     parts = [s.getPath().toString() for s in fs.listStatus(p) if s.getPath().getName().startswith("part-")]
@@ -56,27 +118,29 @@ def _single_part(spark: SparkSession, folder: str) -> str | None:
 
 def _place(spark: SparkSession, folder: str, path: str) -> None:
     part = _single_part(spark, folder)
-    delete(spark, path)
     if part is None:
-        fs, p = _fs(spark, path)
-        fs.create(p, True).close()
+        touch(spark, path)
     else:
-        rename(spark, part, path)
-    delete(spark, folder)
+        move(spark, part, path)
+    remove_own(spark, folder)
 
 
 def write_single_text(df: DataFrame, path: str) -> None:
-    """Writes a one-string-column frame as a text file at ``path``."""
+    """Writes a one-string-column frame as a new text file at ``path``."""
     spark = df.sparkSession
+    if exists(spark, path):
+        raise FileExistsError(path)
     folder = f"{path}.parts-{uuid.uuid4().hex}"
     df.repartition(1).write.mode("errorifexists").text(folder)
     _place(spark, folder, path)
 
 
 def write_single_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
-    """Writes ``df`` as one headered RFC 4180 CSV file at ``path``, rows
+    """Writes ``df`` as one new headered RFC 4180 CSV file at ``path``, rows
     sorted by ``order_by`` when given."""
     spark = df.sparkSession
+    if exists(spark, path):
+        raise FileExistsError(path)
     folder = f"{path}.parts-{uuid.uuid4().hex}"
     one = df.repartition(1)
     if order_by:
@@ -86,24 +150,6 @@ def write_single_csv(df: DataFrame, path: str, order_by: list[str] | None = None
     if part is None or _fs(spark, part)[0].getFileStatus(_fs(spark, part)[1]).getLen() == 0:
         # An empty frame writes no header; the report still gets one.
         header = ",".join(df.columns)
-        delete(spark, folder)
+        remove_own(spark, folder)
         spark.createDataFrame([(header,)], "value string").coalesce(1).write.text(folder)
     _place(spark, folder, path)
-
-
-def replace_parquet(df: DataFrame, path: str) -> None:
-    """Writes ``df`` as a Parquet table at ``path``, replacing any previous one.
-
-    The new table is written beside the target first; only after the write
-    succeeds is the old table removed and the new one moved into place, so a
-    failed run leaves the previous table as it was.
-    """
-    spark = df.sparkSession
-    staging = f"{path}.staging-{uuid.uuid4().hex}"
-    try:
-        df.write.mode("errorifexists").parquet(staging)
-    except Exception:
-        delete(spark, staging)
-        raise
-    delete(spark, path)
-    rename(spark, staging, path)

@@ -70,6 +70,6 @@ def read_csv_strings(
     return df
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Writes ``df`` as a headered CSV folder, one part file per partition."""
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)

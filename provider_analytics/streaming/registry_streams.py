@@ -7,11 +7,12 @@
   per state current.
 
 Restart safety: each job has a checkpoint folder holding the files already
-taken and the aggregation state.  Output is written per micro-batch and keyed
-by the batch id (an overwrite of that batch's partition), or is a small result
-table written aside and swapped in whole, so a batch that is replayed after a
-failure replaces its own earlier output instead of adding to it, and readers
-never see a half-written result.
+taken and the aggregation state, and nothing it wrote earlier is rewritten.
+The ingest writes through Spark's file sink, whose log commits each
+micro-batch once; files of a batch that failed before its commit are ignored
+by readers of the table.  The aggregates write one snapshot per micro-batch,
+named by batch id, and readers take the newest complete snapshot, so a
+replayed batch adds a copy of the same snapshot instead of a double count.
 
 No watermark is needed: a row counts whatever its dates, and the aggregation
 state is bounded by the report's own keys (states x window days, or states x
@@ -22,16 +23,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from provider_analytics.operators import classifications as cls
 from provider_analytics.operators import cohorts, lifecycle
 from provider_analytics.plans.headcount_queries import cohort_events
 from provider_analytics.schema import REPORT_STATES, TAXONOMY_SLOTS, WINDOW_END, WINDOW_START
-from provider_analytics.sinks.files import replace_parquet
+from provider_analytics.sinks.files import latest_snapshot, write_snapshot
 from provider_analytics.sources.registry import load_providers, quarantined_rows
 
 
@@ -62,16 +63,6 @@ def registry_stream(spark: SparkSession, source: str, schema_path: str | None =
     )
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
-
-
 def _start(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -84,25 +75,33 @@ def start_registry_ingest(
     quarantine_path: str,
     checkpoint: str,
     available_now: bool = True,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Appends typed registry rows to ``table_path``; rows with a malformed
     date also go, as stored and with the names of the bad fields, to
-    ``quarantine_path``."""
+    ``quarantine_path``.
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _write_batch_partition(load_providers(batch), table_path, batch_id)
-            _write_batch_partition(quarantined_rows(batch), quarantine_path, batch_id)
-        finally:
-            batch.unpersist()
-
-    return _start(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+    Two queries over the same arriving files, each with its own checkpoint
+    under ``checkpoint``; read both tables with ``spark.read.parquet``.
+    """
+    table = (
+        load_providers(stream)
+        .writeStream.format("parquet")
+        .option("path", table_path)
+    )
+    quarantine = (
+        quarantined_rows(stream)
+        .writeStream.format("parquet")
+        .option("path", quarantine_path)
+    )
+    return [
+        _start(table, f"{checkpoint}/registry", available_now),
+        _start(quarantine, f"{checkpoint}/quarantine", available_now),
+    ]
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """A table written by micro-batch partitions, without the batch column."""
-    return spark.read.parquet(path).drop("batch_id")
+def await_all(queries: list[StreamingQuery]) -> None:
+    for query in queries:
+        query.awaitTermination()
 
 
 def start_daily_headcount(
@@ -114,12 +113,13 @@ def start_daily_headcount(
     states=REPORT_STATES,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keeps (state, day, headcount) at ``result_path`` current as rows arrive."""
+    """Keeps (state, day, headcount) at ``result_path`` current as rows arrive;
+    read it with :func:`read_result`."""
     buckets = lifecycle.window_buckets(cohort_events(stream, states), start, end)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         summary = lifecycle.summary_from_buckets(batch, start, end)
-        replace_parquet(lifecycle.daily_headcount(summary, start), result_path)
+        write_snapshot(lifecycle.daily_headcount(summary, start), result_path, batch_label(batch_id))
 
     writer = buckets.writeStream.outputMode("complete").foreachBatch(write_batch)
     return _start(writer, checkpoint, available_now)
@@ -142,7 +142,18 @@ def start_classification_counts(
     combos = cls.code_combinations(rows)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        replace_parquet(cls.counts_from_combinations(batch, lookup), result_path)
+        write_snapshot(cls.counts_from_combinations(batch, lookup), result_path, batch_label(batch_id))
 
     writer = combos.writeStream.outputMode("complete").foreachBatch(write_batch)
     return _start(writer, checkpoint, available_now)
+
+
+def batch_label(batch_id: int) -> str:
+    """Snapshot name for a micro-batch; names sort by batch id, and a replay of
+    the same batch gets a name of its own beside the first one."""
+    return f"batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+
+
+def read_result(spark: SparkSession, result_path: str) -> DataFrame:
+    """The newest complete snapshot of a streaming result table."""
+    return spark.read.parquet(latest_snapshot(spark, result_path, prefix="batch"))

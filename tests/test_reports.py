@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from fixtures import EDGE_ROWS, providers_frame, taxonomy_frame, EDGE_TAXONOMY
-from provider_analytics.plans.report import write_reports
+from provider_analytics.plans.report import latest_reports, write_reports
 from provider_analytics.sinks import reports as rep
 from provider_analytics.sources.csv import read_csv_strings, write_csv
 
@@ -26,21 +26,31 @@ def _read(path):
         return fh.read().splitlines()
 
 
+def _local(path):
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
+def _latest(spark, out):
+    return _local(latest_reports(spark, out))
+
+
 def test_report_files(spark, workdir):
     out = f"{workdir}/reports"
     counts = {r.report: r.data_rows for r in write_reports(spark, providers_frame(spark, EDGE_ROWS), taxonomy_frame(spark, EDGE_TAXONOMY), out).collect()}
-    assert _listing(out) == FILES
-    assert _read(f"{out}/most_psychologists") == ["(CA,2)"]
-    assert _read(f"{out}/practices_with_3_physicians") == ["1"]
-    classifications = _read(f"{out}/top_classifications_per_state")
+    run = _latest(spark, out)
+    assert _listing(run) == FILES | {"_SUCCESS"}
+    assert _listing(out) == {os.path.basename(run)}
+    assert _read(f"{run}/most_psychologists") == ["(CA,2)"]
+    assert _read(f"{run}/practices_with_3_physicians") == ["1"]
+    classifications = _read(f"{run}/top_classifications_per_state")
     assert classifications[0] == "state,classification,count"
     assert '"APO, AP",Family Medicine,1' in classifications
     assert len(classifications) == 5  # header and four non-null states
-    assert _read(f"{out}/dist.csv") == [
+    assert _read(f"{run}/dist.csv") == [
         "state,sole,small,medium,large",
-        *sorted(_read(f"{out}/dist.csv")[1:]),
+        *sorted(_read(f"{run}/dist.csv")[1:]),
     ]
-    daily = _read(f"{out}/practices_over_time.csv")
+    daily = _read(f"{run}/practices_over_time.csv")
     header = daily[0].split(",")
     assert header[0] == "state" and header[1] == "2017-03-01" and header[-1] == "2017-05-01" and len(header) == 63
     assert counts == {
@@ -55,21 +65,26 @@ def test_report_files(spark, workdir):
 def test_failed_run_keeps_previous_reports(spark, workdir):
     out = f"{workdir}/reports"
     write_reports(spark, providers_frame(spark, EDGE_ROWS), taxonomy_frame(spark, EDGE_TAXONOMY), out).collect()
-    before = {name: _read(f"{out}/{name}") for name in FILES}
+    first = _latest(spark, out)
+    before = {name: _read(f"{first}/{name}") for name in FILES}
     unknown = [*EDGE_ROWS, ("99", "CA", "1 A ST", None, {1: "20Q"}, None, None, None)]
     with pytest.raises((PySparkException, Py4JJavaError)):
         write_reports(spark, providers_frame(spark, unknown), taxonomy_frame(spark, EDGE_TAXONOMY), out)
-    assert _listing(out) == FILES
-    assert {name: _read(f"{out}/{name}") for name in FILES} == before
+    assert _listing(out) == {os.path.basename(first)}
+    assert _latest(spark, out) == first
+    assert {name: _read(f"{first}/{name}") for name in FILES} == before
 
 
-def test_rerun_replaces_reports(spark, workdir):
+def test_rerun_supersedes_reports(spark, workdir):
     out = f"{workdir}/reports"
     write_reports(spark, providers_frame(spark, EDGE_ROWS), taxonomy_frame(spark, EDGE_TAXONOMY), out).collect()
+    first = _latest(spark, out)
     extra = [*EDGE_ROWS, ("20", "NY", "7 G ST", None, {1: "103TA"}, None, None, None)] * 2
     write_reports(spark, providers_frame(spark, extra), taxonomy_frame(spark, EDGE_TAXONOMY), out).collect()
-    assert _read(f"{out}/most_psychologists") == ["(CA,4)"]
-    assert _listing(out) == FILES
+    second = _latest(spark, out)
+    assert second != first
+    assert _read(f"{second}/most_psychologists") == ["(CA,4)"]
+    assert _read(f"{first}/most_psychologists") == ["(CA,2)"]
 
 
 def test_no_psychologist_writes_an_empty_literal(spark, workdir):
@@ -77,7 +92,7 @@ def test_no_psychologist_writes_an_empty_literal(spark, workdir):
     rows = [r for r in EDGE_ROWS if "103TA" not in r[4].values()]
     counts = {r.report: r.data_rows for r in write_reports(spark, providers_frame(spark, rows), taxonomy_frame(spark, EDGE_TAXONOMY), out).collect()}
     assert counts["most_psychologists"] == 0
-    assert _read(f"{out}/most_psychologists") == []
+    assert _read(f"{_latest(spark, out)}/most_psychologists") == []
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, workdir):
@@ -119,17 +134,17 @@ def test_report_series_round_trip(spark, workdir):
     assert long[("CA", "2017-03-03")] == 7 and len(long) == 6
 
 
-def test_table_replace_keeps_previous_table_on_failure(spark, workdir):
+def test_snapshots_supersede_and_failures_leave_no_trace(spark, workdir):
     from pyspark.sql import functions as F
 
-    from provider_analytics.sinks.files import replace_parquet
+    from provider_analytics.sinks.files import read_latest_snapshot, write_snapshot
 
-    path = f"{workdir}/current"
-    replace_parquet(spark.createDataFrame([("1", "a")], "npi string, v string"), path)
-    replace_parquet(spark.createDataFrame([("2", "b")], "npi string, v string"), path)
-    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("2", "b")]
+    folder = f"{workdir}/current"
+    write_snapshot(spark.createDataFrame([("1", "a")], "npi string, v string"), folder)
+    write_snapshot(spark.createDataFrame([("2", "b")], "npi string, v string"), folder)
+    assert [tuple(r) for r in read_latest_snapshot(spark, folder).collect()] == [("2", "b")]
     failing = spark.createDataFrame([("3",)], "npi string").select("npi", F.raise_error(F.lit("boom")).cast("string").alias("v"))
     with pytest.raises((PySparkException, Py4JJavaError)):
-        replace_parquet(failing, path)
-    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("2", "b")]
-    assert _listing(workdir) == {"current"}
+        write_snapshot(failing, folder)
+    assert [tuple(r) for r in read_latest_snapshot(spark, folder).collect()] == [("2", "b")]
+    assert len(_listing(folder)) == 2

@@ -34,17 +34,22 @@ def _arrivals(spark, workdir):
     return chunks, all_rows
 
 
+def _await(started):
+    for query in started if isinstance(started, list) else [started]:
+        query.awaitTermination()
+
+
 def _run_in_two_sessions(spark, workdir, start_query):
     """Lands two files, drains, stops; lands the third and drains again."""
     chunks, all_rows = _arrivals(spark, workdir)
     _land(spark, workdir, chunks[0], "part-a")
     _land(spark, workdir, chunks[1], "part-b")
     schema_source = f"{workdir}/landing/part-a"
-    start_query(rs.registry_stream(spark, f"{workdir}/landing/*", schema_path=schema_source)).awaitTermination()
+    _await(start_query(rs.registry_stream(spark, f"{workdir}/landing/*", schema_path=schema_source)))
     _land(spark, workdir, chunks[2], "part-c")
-    start_query(rs.registry_stream(spark, f"{workdir}/landing/*", schema_path=schema_source)).awaitTermination()
+    _await(start_query(rs.registry_stream(spark, f"{workdir}/landing/*", schema_path=schema_source)))
     # A third start with nothing new must not change anything.
-    start_query(rs.registry_stream(spark, f"{workdir}/landing/*", schema_path=schema_source)).awaitTermination()
+    _await(start_query(rs.registry_stream(spark, f"{workdir}/landing/*", schema_path=schema_source)))
     return providers_frame(spark, all_rows)
 
 
@@ -53,8 +58,8 @@ def test_ingest_survives_restart(spark, workdir):
     everything = _run_in_two_sessions(
         spark, workdir, lambda s: rs.start_registry_ingest(s, table, quarantine, checkpoint)
     )
-    assert row_multiset(rs.read_batches(spark, table).collect()) == row_multiset(load_providers(everything).collect())
-    bad = rs.read_batches(spark, quarantine).collect()
+    assert row_multiset(spark.read.parquet(table).collect()) == row_multiset(load_providers(everything).collect())
+    bad = spark.read.parquet(quarantine).collect()
     assert [(r.npi, r.enumeration_date, r.malformed_fields) for r in bad] == [("12", "N/A", ["enumeration_date"])]
 
 
@@ -64,7 +69,7 @@ def test_streaming_headcount_equals_batch(spark, workdir):
         spark, workdir, lambda s: rs.start_daily_headcount(s, result, checkpoint, START, END)
     )
     batch = lifecycle.daily_headcount(lifecycle.window_summary(cohort_events(everything), START, END), START)
-    streamed = spark.read.parquet(result).select("state", "day", "headcount")
+    streamed = rs.read_result(spark, result).select("state", "day", "headcount")
     assert row_multiset(streamed.collect()) == row_multiset(batch.collect())
 
 
@@ -75,4 +80,4 @@ def test_streaming_classification_counts_equal_batch(spark, workdir):
         spark, workdir, lambda s: rs.start_classification_counts(s, lookup, result, checkpoint)
     )
     batch = cls.classification_counts(cohorts.physicians(everything, columns=["npi", "state", *TAXONOMY_SLOTS]), lookup)
-    assert row_multiset(spark.read.parquet(result).collect()) == row_multiset(batch.collect())
+    assert row_multiset(rs.read_result(spark, result).collect()) == row_multiset(batch.collect())

@@ -62,5 +62,5 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def output_path(spark: SparkSession, label: str) -> str:
-    """A fixed folder path under the checkpoint root; each run replaces what is there."""
+    """A fixed folder path under the checkpoint root, where each run adds a new snapshot."""
     return f"{checkpoint_root(spark)}/{label}"

@@ -32,9 +32,14 @@ def match_deactivations(deactivations: DataFrame, providers: DataFrame) -> DataF
 
 
 def unmatched_deactivations(deactivations: DataFrame, providers: DataFrame) -> DataFrame:
-    """Report numbers no registry row carries, with their report line count."""
+    """Report numbers no registry row carries, with their report line count.
+
+    The registry side is reduced to distinct numbers first; that aggregation
+    combines map-side, so a number on a large share of registry rows reaches
+    the join once per task instead of once per row.
+    """
     lines = deactivations.groupBy("npi").agg(F.count(F.lit(1)).alias("lines"))
-    return lines.join(providers.select("npi"), "npi", "left_anti")
+    return lines.join(providers.select("npi").distinct(), "npi", "left_anti")
 
 
 def deactivation_date_mismatches(deactivations: DataFrame, providers: DataFrame) -> DataFrame:

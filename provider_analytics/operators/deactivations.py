@@ -25,7 +25,12 @@ def _registry(providers: DataFrame) -> DataFrame:
 
 
 def match_deactivations(deactivations: DataFrame, providers: DataFrame) -> DataFrame:
-    """Every (report line, registry row) pair with equal npi."""
+    """Every (report line, registry row) pair with equal npi.
+
+    The output holds lines x rows pairs per number by definition, so a number
+    repeated on both sides multiplies; use :func:`deactivation_date_mismatches`
+    or per-key counts when only totals are needed.
+    """
     return _report(deactivations).join(_registry(providers), "npi", "inner").select(
         "npi", "report_date", "registry_date", "state"
     )

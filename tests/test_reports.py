@@ -148,3 +148,17 @@ def test_snapshots_supersede_and_failures_leave_no_trace(spark, workdir):
         write_snapshot(failing, folder)
     assert [tuple(r) for r in read_latest_snapshot(spark, folder).collect()] == [("2", "b")]
     assert len(_listing(folder)) == 2
+
+
+def test_single_file_writers_never_overwrite(spark, workdir):
+    from provider_analytics.sinks.files import write_single_csv, write_single_text
+
+    path = f"{workdir}/report.csv"
+    frame = spark.createDataFrame([("CA", 1)], "state string, n bigint")
+    write_single_csv(frame, path)
+    with pytest.raises(FileExistsError):
+        write_single_csv(spark.createDataFrame([("NY", 2)], "state string, n bigint"), path)
+    with pytest.raises(FileExistsError):
+        write_single_text(spark.createDataFrame([("x",)], "value string"), path)
+    assert _read(path) == ["state,n", "CA,1"]
+    assert _listing(workdir) == {"report.csv"}

@@ -49,11 +49,16 @@ def stream_source(path: str) -> str:
     return f"{head}/{name[:-1]}[{name[-1]}]"
 
 
-def registry_stream(spark: SparkSession, source: str, schema_path: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+def registry_stream(
+    spark: SparkSession, source: str, schema_path: str | None = None, max_files_per_trigger: int = 1000
+) -> DataFrame:
     """Registry rows of the Parquet files arriving under ``source``.
 
     The schema comes from ``schema_path`` (default ``source``), a registry
-    file or folder read for its footers only.
+    file or folder read for its footers only.  ``max_files_per_trigger`` caps
+    how many new files one micro-batch takes, so a large backlog is worked
+    off in batches of bounded size rather than all at once or one file at a
+    time.
     """
     schema = spark.read.parquet(schema_path or source).schema
     return (
@@ -63,9 +68,9 @@ def registry_stream(spark: SparkSession, source: str, schema_path: str | None =
     )
 
 
-def _start(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(stream_writer, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
     writer = stream_writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
@@ -75,6 +80,7 @@ def start_registry_ingest(
     quarantine_path: str,
     checkpoint: str,
     available_now: bool = True,
+    trigger_interval: str = "30 seconds",
 ) -> list[StreamingQuery]:
     """Appends typed registry rows to ``table_path``; rows with a malformed
     date also go, as stored and with the names of the bad fields, to
@@ -94,8 +100,8 @@ def start_registry_ingest(
         .option("path", quarantine_path)
     )
     return [
-        _start(table, f"{checkpoint}/registry", available_now),
-        _start(quarantine, f"{checkpoint}/quarantine", available_now),
+        _start(table, f"{checkpoint}/registry", available_now, trigger_interval),
+        _start(quarantine, f"{checkpoint}/quarantine", available_now, trigger_interval),
     ]
 
 
@@ -112,6 +118,7 @@ def start_daily_headcount(
     end: dt.date = WINDOW_END,
     states=REPORT_STATES,
     available_now: bool = True,
+    trigger_interval: str = "30 seconds",
 ) -> StreamingQuery:
     """Keeps (state, day, headcount) at ``result_path`` current as rows arrive;
     read it with :func:`read_result`."""
@@ -122,7 +129,7 @@ def start_daily_headcount(
         write_snapshot(lifecycle.daily_headcount(summary, start), result_path, batch_label(batch_id))
 
     writer = buckets.writeStream.outputMode("complete").foreachBatch(write_batch)
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, available_now, trigger_interval)
 
 
 def start_classification_counts(
@@ -131,6 +138,7 @@ def start_classification_counts(
     result_path: str,
     checkpoint: str,
     available_now: bool = True,
+    trigger_interval: str = "30 seconds",
 ) -> StreamingQuery:
     """Keeps (state, classification, n) at ``result_path`` current as rows arrive.
 
@@ -145,7 +153,7 @@ def start_classification_counts(
         write_snapshot(cls.counts_from_combinations(batch, lookup), result_path, batch_label(batch_id))
 
     writer = combos.writeStream.outputMode("complete").foreachBatch(write_batch)
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, available_now, trigger_interval)
 
 
 def batch_label(batch_id: int) -> str:

@@ -81,3 +81,25 @@ def test_streaming_classification_counts_equal_batch(spark, workdir):
     )
     batch = cls.classification_counts(cohorts.physicians(everything, columns=["npi", "state", *TAXONOMY_SLOTS]), lookup)
     assert row_multiset(rs.read_result(spark, result).collect()) == row_multiset(batch.collect())
+
+
+def test_continuous_trigger_keeps_result_current(spark, workdir):
+    """A job started without availableNow takes files as they land until stopped."""
+    chunks, all_rows = _arrivals(spark, workdir)
+    _land(spark, workdir, chunks[0], "part-a")
+    schema_source = f"{workdir}/landing/part-a"
+    result, checkpoint = f"{workdir}/headcount", f"{workdir}/checkpoint"
+    query = rs.start_daily_headcount(
+        rs.registry_stream(spark, f"{workdir}/landing/*", schema_path=schema_source, max_files_per_trigger=1),
+        result, checkpoint, START, END, available_now=False, trigger_interval="1 second",
+    )
+    try:
+        query.processAllAvailable()
+        _land(spark, workdir, chunks[1], "part-b")
+        _land(spark, workdir, chunks[2], "part-c")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    everything = providers_frame(spark, all_rows)
+    batch = lifecycle.daily_headcount(lifecycle.window_summary(cohort_events(everything), START, END), START)
+    assert row_multiset(rs.read_result(spark, result).collect()) == row_multiset(batch.collect())

@@ -20,10 +20,12 @@ def taxonomy_prefix_filter(spark: SparkSession, tables_dir: str, prefix: str = E
 
 
 def psychologists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry rows holding a psychologist code (prefix 103T), report columns as stored."""
     return cohorts.psychologists(tables.providers(spark, tables_dir))
 
 
 def physicians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry rows holding a physician code (prefix 20), report columns as stored."""
     return cohorts.physicians(tables.providers(spark, tables_dir))
 
 
@@ -34,10 +36,12 @@ def state_filter(spark: SparkSession, tables_dir: str, states=REPORT_STATES) ->
 
 
 def psychologists_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Psychologist rows per state value."""
     return cohorts.count_by_state(cohorts.psychologists(tables.providers(spark, tables_dir), columns=["state"]))
 
 
 def physicians_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Physician rows per state value."""
     return cohorts.count_by_state(cohorts.physicians(tables.providers(spark, tables_dir), columns=["state"]))
 
 
@@ -47,8 +51,10 @@ def most_psychologists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def psychologist_physician_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state: psychologist rows, physician rows and rows in both cohorts."""
     return cohorts.psychologist_physician_overlap(tables.providers(spark, tables_dir))
 
 
 def state_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct state value with its rows, physician rows and two-letter shape."""
     return cohorts.state_value_profile(tables.providers(spark, tables_dir))

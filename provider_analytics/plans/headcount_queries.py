@@ -34,30 +34,37 @@ def _summary(spark, tables_dir, start, end, states=REPORT_STATES, opening_kinds=
 
 
 def lifecycle_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signed lifecycle events of physician rows in the report states."""
     return _events(spark, tables_dir)
 
 
 def events_before(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START) -> DataFrame:
+    """Lifecycle events dated before the window start."""
     return lifecycle.events_before(_events(spark, tables_dir), start)
 
 
 def events_between(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
+    """Lifecycle events dated inside the window, both ends included."""
     return lifecycle.events_between(_events(spark, tables_dir), start, end)
 
 
 def opening_event_counts(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START) -> DataFrame:
+    """Per state and kind, the events dated before the window start."""
     return lifecycle.opening_event_counts(_events(spark, tables_dir), start)
 
 
 def opening_balance(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
+    """Per state, the physician headcount at the start of the window."""
     return lifecycle.opening_balance(_summary(spark, tables_dir, start, end))
 
 
 def daily_event_counts(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
+    """Per state, day and kind, the events inside the window."""
     return lifecycle.daily_event_counts(_events(spark, tables_dir), start, end)
 
 
 def daily_net_change(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
+    """Per state and day with events, the net change inside the window."""
     return lifecycle.daily_net_change(_events(spark, tables_dir), start, end)
 
 
@@ -73,10 +80,12 @@ def date_spine(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_STA
 
 
 def state_day_grid(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
+    """Every report state with every window day, carrying its opening balance."""
     return lifecycle.state_day_grid(_summary(spark, tables_dir, start, end), start, end)
 
 
 def gap_fill_deltas(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
+    """Net change per state and window day, 0 where nothing happened."""
     return lifecycle.gap_filled_deltas(_summary(spark, tables_dir, start, end), start)
 
 
@@ -86,6 +95,7 @@ def pivot_daily(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_ST
 
 
 def daily_physician_headcount(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
+    """End-of-day physician headcount per report state and window day."""
     return lifecycle.daily_headcount(_summary(spark, tables_dir, start, end), start)
 
 
@@ -98,6 +108,7 @@ def daily_headcount_enumerated_opening(
 
 
 def daily_headcount_all_states(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
+    """End-of-day physician headcount for every state value over the window."""
     return lifecycle.daily_headcount(_summary(spark, tables_dir, start, end, states=None), start)
 
 

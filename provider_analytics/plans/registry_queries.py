@@ -30,6 +30,7 @@ def load_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_deactivations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deactivation report with its date typed."""
     return sources.load_deactivations(tables.deactivations(spark, tables_dir))
 
 
@@ -45,18 +46,22 @@ def parse_lifecycle_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_lifecycle_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine list: (npi, field, value) for every malformed date field."""
     return sources.registry_quarantine(tables.providers(spark, tables_dir))
 
 
 def active_providers_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date = EXTRACT_DATE) -> DataFrame:
+    """Per state, registry rows active on ``as_of``."""
     return registry.active_providers_as_of(tables.providers(spark, tables_dir), as_of)
 
 
 def monthly_enumerations_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry enumerations per state and calendar month."""
     return registry.monthly_enumerations(tables.providers(spark, tables_dir))
 
 
 def repeated_npis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Provider numbers on several rows, with their row and version counts."""
     return registry.repeated_npis(tables.providers(spark, tables_dir))
 
 
@@ -89,14 +94,17 @@ def registry_latest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_deactivations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every (report line, registry row) pair with equal provider number."""
     return deact.match_deactivations(tables.deactivations(spark, tables_dir), tables.providers(spark, tables_dir))
 
 
 def unmatched_deactivations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report numbers no registry row carries, with their line counts."""
     return deact.unmatched_deactivations(tables.deactivations(spark, tables_dir), tables.providers(spark, tables_dir))
 
 
 def deactivation_date_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched pairs whose report and registry deactivation dates differ."""
     return deact.deactivation_date_mismatches(tables.deactivations(spark, tables_dir), tables.providers(spark, tables_dir))
 
 

@@ -20,6 +20,7 @@ def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def registry_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the registry into a typed table (and a quarantine); returns the table."""
     root = scratch_path(spark, "registry-ingest")
     queries = rs.start_registry_ingest(_stream(spark, tables_dir), f"{root}/registry", f"{root}/quarantine", f"{root}/_checkpoint")
     rs.await_all(queries)
@@ -27,6 +28,7 @@ def registry_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_daily_physician_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the registry through the daily headcount job; returns its result."""
     root = scratch_path(spark, "stream-headcount")
     query = rs.start_daily_headcount(_stream(spark, tables_dir), f"{root}/result", f"{root}/_checkpoint")
     query.awaitTermination()
@@ -34,6 +36,7 @@ def streaming_daily_physician_headcount(spark: SparkSession, tables_dir: str) ->
 
 
 def streaming_classification_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the registry through the classification count job; returns its result."""
     root = scratch_path(spark, "stream-classifications")
     lookup = load_taxonomy(tables.taxonomy(spark, tables_dir))
     query = rs.start_classification_counts(_stream(spark, tables_dir), lookup, f"{root}/result", f"{root}/_checkpoint")

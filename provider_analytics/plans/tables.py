@@ -20,12 +20,15 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def providers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry table of a tables folder."""
     return read_providers(spark, table_path(tables_dir, "providers"))
 
 
 def taxonomy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The taxonomy code list of a tables folder."""
     return read_taxonomy(spark, table_path(tables_dir, "taxonomy"))
 
 
 def deactivations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deactivation report of a tables folder."""
     return read_deactivations(spark, table_path(tables_dir, "deactivations"))

@@ -9,6 +9,7 @@ from provider_analytics.schema import SIZE_BUCKETS
 
 
 def bucket_test(size: Column, low: int, high: int | None) -> Column:
+    """True when a size lies in [low, high] (no upper end when high is None)."""
     test = size >= F.lit(low)
     if high is not None:
         test = test & (size <= F.lit(high))

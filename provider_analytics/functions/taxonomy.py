@@ -36,6 +36,7 @@ def slot_is_empty(c: Column) -> Column:
 
 
 def slot_array(slots: Sequence[str] = TAXONOMY_SLOTS) -> Column:
+    """The slots as one array column, in slot order."""
     return F.array(*[F.col(s) for s in slots])
 
 

@@ -143,6 +143,7 @@ def top_per_group(counts: DataFrame, k: int = 1, group: str = "state", item: str
 
 
 def top_classification_per_state(counts: DataFrame) -> DataFrame:
+    """(state, classification, n): the top classification of each state."""
     return top_per_group(counts, 1).select("state", "classification", "n")
 
 

@@ -33,10 +33,12 @@ def taxonomy_prefix_filter(providers: DataFrame, prefix: str, columns: list[str]
 
 
 def psychologists(providers: DataFrame, columns: list[str] | None = COHORT_COLUMNS) -> DataFrame:
+    """Rows with a psychologist code (prefix 103T)."""
     return taxonomy_prefix_filter(providers, PSYCHOLOGIST_PREFIX, columns)
 
 
 def physicians(providers: DataFrame, columns: list[str] | None = COHORT_COLUMNS) -> DataFrame:
+    """Rows with a physician code (prefix 20)."""
     return taxonomy_prefix_filter(providers, PHYSICIAN_PREFIX, columns)
 
 

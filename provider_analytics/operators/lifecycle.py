@@ -33,6 +33,7 @@ EVENT_KINDS = (
 
 
 def window_days(start: dt.date, end: dt.date) -> int:
+    """Number of days from ``start`` to ``end`` inclusive; an end before the start is an error."""
     if end < start:
         raise ValueError(f"window end {end} is before its start {start}")
     return (end - start).days + 1
@@ -56,6 +57,7 @@ def lifecycle_events(rows: DataFrame, strict: bool = True) -> DataFrame:
 
 
 def events_before(events: DataFrame, start: dt.date) -> DataFrame:
+    """Events dated strictly before ``start``."""
     return events.filter(F.col("event_date") < F.lit(start))
 
 
@@ -200,6 +202,7 @@ def _long_form(summary: DataFrame, array_col: str, value: str, start: dt.date, e
 
 
 def opening_balance(summary: DataFrame) -> DataFrame:
+    """(state, opening) from a window summary."""
     return summary.select("state", "opening")
 
 

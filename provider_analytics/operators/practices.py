@@ -32,6 +32,7 @@ def practice_sizes(physicians: DataFrame, key: list[str] = ADDRESS_COLUMNS) -> D
 
 
 def practices_of_size(sizes: DataFrame, size: int = 3) -> DataFrame:
+    """Practices with exactly ``size`` physician rows."""
     return sizes.filter(F.col("practice_size") == F.lit(size))
 
 
@@ -54,6 +55,7 @@ def practices_per_state(sizes: DataFrame) -> DataFrame:
 
 
 def with_size_bucket(sizes: DataFrame, buckets=SIZE_BUCKETS) -> DataFrame:
+    """Adds ``bucket``: sole, small, medium or large."""
     return sizes.withColumn("bucket", size_bucket(F.col("practice_size"), buckets))
 
 

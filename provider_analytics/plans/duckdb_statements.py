@@ -11,9 +11,11 @@ from importlib import resources
 
 
 def names() -> list[str]:
+    """Query names that have a DuckDB statement."""
     folder = resources.files("provider_analytics.plans") / "sql"
     return sorted(p.name[: -len(".sql")] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
 def load(name: str) -> str:
+    """The DuckDB statement of one query."""
     return (resources.files("provider_analytics.plans") / "sql" / f"{name}.sql").read_text()

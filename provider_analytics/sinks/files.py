@@ -30,6 +30,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists."""
     fs, p = _fs(spark, path)
     return fs.exists(p)
 
@@ -52,6 +53,7 @@ def move(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:
+    """Creates a folder and its parents."""
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
 
@@ -63,6 +65,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted entry names of a folder; empty when it does not exist."""
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
         return []
@@ -105,6 +108,7 @@ def write_snapshot(df: DataFrame, folder: str, label: str | None = None) -> str:
 
 
 def read_latest_snapshot(spark: SparkSession, folder: str, prefix: str = "run") -> DataFrame:
+    """The newest complete snapshot under ``folder`` as a DataFrame."""
     return spark.read.parquet(latest_snapshot(spark, folder, prefix))
 
 

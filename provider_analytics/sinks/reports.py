@@ -47,14 +47,17 @@ def classification_rows(top: DataFrame) -> DataFrame:
 
 
 def write_classifications(top: DataFrame, path: str) -> None:
+    """Writes the top-classification report (non-null states) as one CSV file."""
     write_single_csv(classification_rows(top), path, order_by=["state"])
 
 
 def write_size_distribution(dist: DataFrame, path: str) -> None:
+    """Writes the size distribution report as one CSV file."""
     write_single_csv(dist.select("state", "sole", "small", "medium", "large"), path, order_by=["state"])
 
 
 def day_labels(start: dt.date, n: int) -> list[str]:
+    """``yyyy-MM-dd`` labels of the ``n`` days from ``start``."""
     return [(start + dt.timedelta(days=i)).isoformat() for i in range(n)]
 
 
@@ -66,6 +69,7 @@ def wide_daily_series(series: DataFrame, start: dt.date, n: int, array_col: str
 
 
 def write_daily_series(series: DataFrame, path: str, start: dt.date, n: int) -> None:
+    """Writes the wide daily report: state, then one column per day."""
     write_single_csv(wide_daily_series(series, start, n), path, order_by=["state"])
 
 

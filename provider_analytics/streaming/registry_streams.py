@@ -106,6 +106,7 @@ def start_registry_ingest(
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
+    """Waits for every query to finish (``availableNow`` runs end by themselves)."""
     for query in queries:
         query.awaitTermination()
 

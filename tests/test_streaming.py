@@ -103,3 +103,14 @@ def test_continuous_trigger_keeps_result_current(spark, workdir):
     everything = providers_frame(spark, all_rows)
     batch = lifecycle.daily_headcount(lifecycle.window_summary(cohort_events(everything), START, END), START)
     assert row_multiset(rs.read_result(spark, result).collect()) == row_multiset(batch.collect())
+
+
+def test_stream_source_paths(tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    table = tmp_path / "providers.parquet"
+    table.write_bytes(b"")
+    assert rs.stream_source(str(folder)) == str(folder)
+    assert rs.stream_source(f"{folder}/*") == f"{folder}/*"
+    assert rs.stream_source(str(table)) == f"{tmp_path}/providers.parque[t]"
+    assert rs.stream_source("s3a://bucket/landing/") == "s3a://bucket/landing"

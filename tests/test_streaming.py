@@ -113,4 +113,4 @@ def test_stream_source_paths(tmp_path):
     assert rs.stream_source(str(folder)) == str(folder)
     assert rs.stream_source(f"{folder}/*") == f"{folder}/*"
     assert rs.stream_source(str(table)) == f"{tmp_path}/providers.parque[t]"
-    assert rs.stream_source("s3a://bucket/landing/") == "s3a://bucket/landing"
+    assert rs.stream_source("hdfs://namenode/landing/") == "hdfs://namenode/landing"

@@ -112,3 +112,19 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     read_schema = plan.split("ReadSchema: ")[1].splitlines()[0]
     assert "organization_name" not in read_schema and "last_update_date" not in read_schema
     assert "enumeration_date" in read_schema
+
+
+def test_approximate_practice_count_shuffles_only_sketches(spark, data_root):
+    df = practice.approx_practices_per_state(spark, f"{data_root}/sf0.001")
+    df.collect()
+    exchanges = [line for line in _plan(df).splitlines() if line.startswith("Arguments: hashpartitioning(")]
+    assert exchanges
+    assert all(line.startswith("Arguments: hashpartitioning(state#") for line in exchanges)
+
+
+def test_practice_aggregation_combines_map_side(spark, data_root):
+    plan = _plan(practice.practice_sizes(spark, f"{data_root}/sf0.001"))
+    tree = plan.split("== Initial Plan ==")[0] if "== Initial Plan ==" in plan else plan.split("\n\n")[0]
+    # A partial aggregate sits below the shuffle on the address.
+    below_exchange = tree.split("Exchange")[-1]
+    assert "HashAggregate" in below_exchange

@@ -162,3 +162,13 @@ def test_single_file_writers_never_overwrite(spark, workdir):
         write_single_text(spark.createDataFrame([("x",)], "value string"), path)
     assert _read(path) == ["state,n", "CA,1"]
     assert _listing(workdir) == {"report.csv"}
+
+
+def test_registered_report_job_leaves_a_complete_run(spark, data_root):
+    from provider_analytics.plans.report import run_report
+    from provider_analytics.session import output_path
+
+    counts = {r.report: r.data_rows for r in run_report(spark, f"{data_root}/sf0.001").collect()}
+    run = _local(latest_reports(spark, output_path(spark, "reports")))
+    assert _listing(run) == FILES | {"_SUCCESS"}
+    assert counts["practices_with_3_physicians"] == 1 and counts["dist.csv"] == 4

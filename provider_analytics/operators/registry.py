@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from provider_analytics.functions.dates import parse_mdy
@@ -39,7 +39,7 @@ def monthly_enumerations(providers: DataFrame) -> DataFrame:
     )
 
 
-def row_fingerprint(columns: list[str]) -> F.Column:
+def row_fingerprint(columns: list[str]) -> Column:
     """A 128-bit fingerprint of a row: two 64-bit xxHash values.
 
     Each hash covers every value and a null flag per column, so a null and an

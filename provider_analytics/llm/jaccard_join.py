@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from provider_analytics.llm import tables
 from provider_analytics.llm.components import components
-from provider_analytics.llm.shingle_sets import OF, SHARED, set_keys, shingle_sets, signatures
+from provider_analytics.llm.shingle_sets import set_keys, shingle_sets, signatures
 from provider_analytics.llm.textarrays import slices
 
-COUNTER_BITS, FILTER_BITS = 20, 24
+COUNTER_BITS, FILTER_BITS, SKETCH_BITS = 20, 24, 2048
 ROWS_PER_BUCKET = 4000
+# Share of single comparisons that must find a link for another round of them.
+WORTHWHILE = 0.05
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -129,21 +131,35 @@ def _contents(wanted) -> Callable[[Batches], Batches]:
                 keep = bits[(keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] & (keys != 0)
                 offsets = np.concatenate([[0], np.cumsum(np.diff(begins)[keep])]).astype(np.int32)
                 values = pa.array(found[keep[owner]].view(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.ListArray.from_arrays(pa.array(offsets), values)], ["set", "shingles"])
+                # Whether an odd number of shingles falls into each bin.
+                bins = owner * SKETCH_BITS + (found % np.uint64(SKETCH_BITS)).astype(np.int64)
+                odd = (np.bincount(bins, minlength=len(keys) * SKETCH_BITS) & 1).astype(np.uint8).reshape(-1, SKETCH_BITS)[keep]
+                words = np.packbits(odd, axis=1).reshape(-1).view(np.int64)
+                sketches = pa.ListArray.from_arrays(pa.array(np.arange(len(odd) + 1, dtype=np.int32) * (SKETCH_BITS // 64)), pa.array(words))
+                columns = [pa.array(keys[keep].view(np.int64)), pa.array(np.diff(begins)[keep]), sketches, pa.ListArray.from_arrays(pa.array(offsets), values)]
+                yield pa.RecordBatch.from_arrays(columns, ["set", "size", "sketch", "shingles"])
 
     return contents
 
 
 def _linked(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets that are similar enough."""
-    one, other = (contents.select(F.col("set").alias(name), F.col("shingles").alias(f"of_{name}")) for name in "ab")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return (
-        pairs.join(one, "a").join(other, "b")
-        .where((F.least(F.size("of_a"), F.size("of_b")) * OF >= F.greatest(F.size("of_a"), F.size("of_b")) * SHARED))
-        .where(shared * OF >= (F.size("of_a") + F.size("of_b") - shared) * SHARED)
-        .select("a", "b")
+    """The pairs (a, b) of sets with a similarity of ``quarters`` / 4 or more.
+
+    Sizes and sketches rule most others out without the sets: two sketches
+    differ in no more bins than the sets differ in shingles.
+    """
+    def joined(pairs: DataFrame, *columns: str) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(contents.select(F.col("set").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+        return pairs
+
+    both, quarters = F.col("size_a") + F.col("size_b"), F.col("quarters")
+    bins = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, more: n + more)
+    possible = joined(pairs, "size", "sketch").where(
+        (F.least("size_a", "size_b") * 4 >= F.greatest("size_a", "size_b") * quarters) & (bins * (4 + quarters) <= both * (4 - quarters))
     )
+    shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return joined(possible.select("a", "b", "quarters", both.alias("both")), "shingles").where(shared * 4 >= (F.col("both") - shared) * quarters).select("a", "b")
 
 
 def similar_sets(texts: DataFrame) -> DataFrame:
@@ -162,21 +178,50 @@ def similar_sets(texts: DataFrame) -> DataFrame:
     bits = np.zeros(1 << FILTER_BITS, dtype=bool)
     bits[groups.select(F.shiftrightunsigned("set", 64 - FILTER_BITS).cast("int").alias("bit")).distinct().toArrow().column(0).to_numpy()] = True
     contents = tables.written(
-        texts.mapInArrow(_contents(spark.sparkContext.broadcast(np.packbits(bits).tobytes())), "set long, shingles array<long>").dropDuplicates(["set"]),
+        texts.mapInArrow(_contents(spark.sparkContext.broadcast(np.packbits(bits).tobytes())), "set long, size long, sketch array<long>, shingles array<long>").dropDuplicates(["set"]),
         "shared-sets",
     )
-    # First every set against one other, which connects groups of copies at small cost.
-    hubs = groups.groupBy("signature").agg(F.min("set").alias("hub"))
-    first = groups.join(hubs, "signature").groupBy(F.col("set").alias("b")).agg(F.min("hub").alias("a")).where("a != b")
-    links = tables.written(_linked(first, contents), "first-links")
-    known = components(links)
-    # Then all sets that share a signature and aren't connected yet.
-    placed = groups.join(known, groups["set"] == known["node"], "left").select("signature", "set", F.coalesce("component", "set").alias("component"))
-    open_ = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("signature")
-    left = tables.written(placed.join(open_, "signature", "left_semi").distinct(), "open-signatures")
-    a, b = (left.select("signature", F.col("set").alias(name), F.col("component").alias(f"in_{name}")) for name in "ab")
-    rest = a.join(b, "signature").where("in_a < in_b").select("a", "b").distinct()
-    return components(links.union(_linked(rest, contents)))
+    links, placed, trial = None, groups.withColumn("component", F.col("set")), 0
+    while True:
+        ends = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        left = tables.written(placed.join(ends.where("low != high"), "signature").select("signature", "set", "component"), "open-signatures")
+        # Each set against one of those it shares signatures with, the one with most: cheap, and it connects groups of copies.
+        hubs = left.groupBy("signature").agg(F.min_by(F.struct("set", "component"), F.xxhash64("set", F.lit(trial))).alias("hub"))
+        met = left.join(hubs, "signature").where("component != hub.component").groupBy("set", "hub.set").count().toDF("b", "a", "n")
+        tried = tables.written(met.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).withColumn("quarters", F.lit(3)), "links-tried")
+        found = tables.written(_linked(tried, contents), "links-found")
+        if found.count() <= WORTHWHILE * tried.count():
+            break
+        links, trial = found if links is None else links.union(found), trial + 1
+        known = components(links)
+        placed = groups.join(known, groups["set"] == known["node"], "left").select("signature", "set", F.coalesce("component", "set").alias("component"))
+    return components(_remaining(left, links, contents))
+
+
+def _remaining(left: DataFrame, links: DataFrame | None, contents: DataFrame) -> DataFrame:
+    """``links`` and all others between sets of ``left`` that share a signature and aren't connected yet.
+
+    Linked sets are represented by one that they are all linked to.  The
+    Jaccard distance is a metric: if two representatives are too far apart, so
+    are all that they stand for, and only the other groups are compared in full.
+    """
+    if links is None:
+        links = left.select(F.col("set").alias("a"), F.col("set").alias("b")).limit(0)
+    heads = links.select("a").distinct()
+    follows = tables.written(links.join(heads.toDF("b"), "b", "left_anti").groupBy(F.col("b").alias("set")).agg(F.min("a").alias("head")), "representatives")
+    wide = follows.select("head").distinct().withColumn("wide", F.lit(1))
+    members = left.join(follows, "set", "left").withColumn("head", F.coalesce("head", "set")).join(wide, "head", "left").withColumn("wide", F.coalesce("wide", F.lit(0)))
+    members = tables.written(members.select("signature", "set", "component", "head", "wide"), "represented")
+
+    def side(name: str, *columns: str) -> DataFrame:
+        return members.select("signature", *[F.col(c).alias(f"{c}_{name}") for c in columns]).distinct()
+
+    unlike = F.col("component_a") != F.col("component_b")
+    met = side("a", "head", "component", "wide").join(side("b", "head", "component", "wide"), "signature").where(unlike & (F.col("head_a") < F.col("head_b")))
+    # Each group reaches a distance of 1/4 from its representative.
+    near = _linked(met.select(F.col("head_a").alias("a"), F.col("head_b").alias("b"), (3 - F.col("wide_a") - F.col("wide_b")).alias("quarters")).distinct(), contents)
+    pairs = side("a", "set", "head", "component").join(near.toDF("head_a", "head_b"), "head_a").join(side("b", "set", "head", "component"), ["signature", "head_b"])
+    return links.union(_linked(pairs.where(unlike).select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), F.lit(3).alias("quarters")).distinct(), contents))
 
 
 def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -22,7 +22,8 @@ from provider_analytics.llm.textarrays import BASE, Texts, mixed, shingles
 # Least share of shingles that linked sets have in common: 3 of 4.
 SHARED, OF = 3, 4
 # Cost of comparing sets that share a signature by accident, against that of storing one.
-ACCIDENT, COMMON = 12.0, 0.3
+ACCIDENT, COMMON = 3.0, 0.3
+SPARE = 3
 
 
 def shingle_sets(texts: Texts, n: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,7 +69,8 @@ def allocation(band: int) -> tuple[int, int]:
     options = []
     for deleting in range(differing(size) // 2 + 2):
         needed = max(0, differing(size) + 1 - 2 * deleting)
-        plain = needed + -(-needed // 3)
+        # With segments to spare, those that hold only common shingles needn't be indexed.
+        plain = SPARE * needed
         held = size / (plain + deleting) if plain + deleting else 0
         cost = needed * (1 + ACCIDENT * COMMON**held) + deleting * (1 + held) * (1 + ACCIDENT * COMMON ** (held - 1))
         options.append((cost, plain, deleting))

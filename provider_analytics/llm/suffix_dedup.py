@@ -31,7 +31,7 @@ from provider_analytics.llm.textarrays import Hashes, Texts, mixed, slices
 
 GRAM = 16
 FILTER_BITS = 26
-CONTEXTS_PER_BUCKET = 8192
+CONTEXTS_PER_BUCKET = 4096
 Batches = Iterator[pa.RecordBatch]
 
 

@@ -2,8 +2,8 @@
 
 A column of texts is one run of UTF-8 bytes with offsets.  Working on that run
 instead of on strings keeps per-word work out of Python.  Columns are cut into
-slices of a few megabytes, between texts, so memory stays small; one longer
-text is a slice of its own.
+slices of 256 KiB, between texts, so memory stays small; one longer text is a
+slice of its own.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
+ROWS_AT_ONCE = 1024
 BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -76,7 +77,7 @@ class Hashes:
     """64-bit hashes of any stretches of some bytes, each in constant time."""
 
     def __init__(self, data: np.ndarray):
-        self.powers, self.inverses = _powers(max(21, int(len(data)).bit_length()))
+        self.powers, self.inverses = _powers(max(18, int(len(data)).bit_length()))
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(BYTE_VALUES[data] * self.powers[: len(data)], out=self.sums[1:])
 
@@ -86,15 +87,17 @@ class Hashes:
 
 def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int, Texts]]:
     """Cuts a string column into slices: first row, row after the last, texts.  Nulls are empty texts."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
-    _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1] if offsets else np.zeros(1, np.int64)
-    data = np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, np.uint8)
-    at = 0
-    while at < len(column):
-        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1)
-        yield at, end, Texts(data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at])
-        at = end
+    step = ROWS_AT_ONCE if most == SLICE_BYTES else max(1, len(column))
+    for base in range(0, len(column), step):
+        part = pc.fill_null(column.slice(base, step).cast(pa.large_string()), "")
+        _, offsets, data = part.buffers()
+        offsets = np.frombuffer(offsets, dtype=np.int64)[part.offset : part.offset + len(part) + 1]
+        data = np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, np.uint8)
+        at = 0
+        while at < len(part):
+            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1)
+            yield base + at, base + end, Texts(data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at])
+            at = end
 
 
 def shingles(words: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

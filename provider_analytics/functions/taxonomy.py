@@ -47,8 +47,8 @@ def first_empty_slot(slots: Sequence[str] = TAXONOMY_SLOTS) -> Column:
 
 def codes_until_gap(slots: Sequence[str] = TAXONOMY_SLOTS) -> Column:
     """The codes from slot 1 up to, not including, the first empty slot."""
-    gap = first_empty_slot(slots)
-    return F.when(gap == 0, slot_array(slots)).otherwise(F.slice(slot_array(slots), F.lit(1), gap - 1))
+    gap = F.coalesce(*[F.when(slot_is_empty(F.col(s)), F.lit(i)) for i, s in enumerate(slots)], F.lit(len(slots)))
+    return F.slice(slot_array(slots), F.lit(1), gap)
 
 
 def filled_codes(slots: Sequence[str] = TAXONOMY_SLOTS) -> Column:

@@ -121,15 +121,19 @@ def code_list_classifications(code_lists: DataFrame, lookup: DataFrame, on_unkno
     return grouped.select("codes", F.array_sort(F.transform("_entries", lambda e: e["c"])).alias("classifications"))
 
 
-def distinct_classifications(physicians: DataFrame, lookup: DataFrame, on_unknown: str = "error") -> DataFrame:
+def distinct_classifications(physicians: DataFrame, lookup: DataFrame, on_unknown: str = "error", salts: int = 32) -> DataFrame:
     """Rows yielding a code, with their distinct classifications sorted ascending.
 
     Classifications are worked out once per distinct code list and joined back
-    to the rows on the list.
+    to the rows on the list.  Many physicians share a few lists, so each list's
+    rows are dealt to ``salts`` groups by their number, and its classifications
+    are repeated for each.
     """
     rows = physicians.select("npi", "state", codes_until_gap().alias("codes")).filter(F.size("codes") > 0)
     classes = code_list_classifications(rows, lookup, on_unknown)
-    return rows.join(classes, "codes").select("npi", "state", "classifications")
+    dealt = rows.withColumn("salt", F.pmod(F.xxhash64("npi", "state"), F.lit(salts)).cast("int"))
+    repeated = classes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(repeated, ["codes", "salt"]).select("npi", "state", "classifications")
 
 
 def top_per_group(counts: DataFrame, k: int = 1, group: str = "state", item: str = "classification", value: str = "n") -> DataFrame:

@@ -94,7 +94,7 @@ def largest_practices(sizes: DataFrame, k: int = 10) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def approx_practices_per_state(physicians: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_practices_per_state(physicians: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct practices per state value, with no address shuffle.
 
     A HyperLogLog++ sketch per state is merged across tasks, so the only

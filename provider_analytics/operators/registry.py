@@ -52,37 +52,30 @@ def row_fingerprint(columns: list[str]) -> Column:
     return F.struct(F.xxhash64(*values, *flags).alias("h1"), F.xxhash64(*flags, *reversed(values)).alias("h2"))
 
 
-def _versions(rows: DataFrame, columns: list[str]) -> DataFrame:
+def repeated_npis(providers: DataFrame) -> DataFrame:
+    """Provider numbers on two or more rows: their rows and distinct versions.
+
+    Rows travel as a 16-byte fingerprint instead of their 70 columns, so the
+    shuffle stays narrow however wide the registry is.
+    """
     return (
-        rows.select("npi", row_fingerprint(columns).alias("fp"))
+        providers.select("npi", row_fingerprint(providers.columns).alias("fp"))
         .groupBy("npi")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("fp").alias("versions"))
         .filter(F.col("rows") >= 2)
     )
 
 
-def repeated_npis(providers: DataFrame, broadcast_limit: int | None = None) -> DataFrame:
-    """Provider numbers on two or more rows: their rows and distinct versions.
+def latest_records(providers: DataFrame) -> DataFrame:
+    """One row per npi: the row with the latest ``last_update_date``.
 
-    Rows travel as a 16-byte fingerprint instead of their 70 columns, so the
-    shuffle stays narrow however wide the registry is.  When at most
-    ``broadcast_limit`` numbers repeat (counted first from ``npi`` alone), they
-    are broadcast and only their rows are fingerprinted and shuffled.
+    A missing or malformed update date sorts lowest; ties go to the row that is
+    smallest over all columns in table order (binary order, nulls last), so
+    exact repeats collapse and reruns pick the same row.  The ranking is
+    ``row_number() = 1``, planned with a per-partition limit before its
+    shuffle, so a number with very many rows sends one row per task.
     """
-    limit = REPEATED_BROADCAST_LIMIT if broadcast_limit is None else broadcast_limit
     columns = providers.columns
-    repeated = providers.groupBy("npi").agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > 1).select("npi")
-    if repeated.limit(limit + 1).count() > limit:
-        return _versions(providers, columns)
-    return _versions(providers.join(F.broadcast(repeated), "npi", "left_semi"), columns)
-
-
-# Largest set of repeated provider numbers that is broadcast to split the
-# registry map-side; a provider number is ten characters.
-REPEATED_BROADCAST_LIMIT = 2_000_000
-
-
-def _latest_by_window(providers: DataFrame, columns: list[str]) -> DataFrame:
     updated = parse_mdy("last_update_date")
     order = [F.col("_updated").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in columns]]
     w = Window.partitionBy("npi").orderBy(*order)
@@ -92,33 +85,3 @@ def _latest_by_window(providers: DataFrame, columns: list[str]) -> DataFrame:
         .filter(F.col("_rank") == 1)
         .select(*columns)
     )
-
-
-def latest_records(providers: DataFrame, broadcast_limit: int = REPEATED_BROADCAST_LIMIT) -> DataFrame:
-    """One row per npi: the row with the latest ``last_update_date``.
-
-    A missing or malformed update date sorts lowest; ties go to the row that is
-    smallest over all columns in table order (binary order, nulls last), so
-    exact repeats collapse and reruns pick the same row.
-
-    Most provider numbers occur once, and their rows need no shuffle.  A narrow
-    aggregation over ``npi`` alone finds the repeated numbers; when there are at
-    most ``broadcast_limit`` of them (counted first), they are broadcast and
-    split the registry map-side: single rows pass through, and only repeated
-    rows are shuffled on npi and ranked.  Above the limit every row is ranked.
-    The ranking is ``row_number() = 1``, planned with a per-partition limit
-    before its shuffle, so a number with very many rows sends one row per task.
-    """
-    columns = providers.columns
-    repeated = (
-        providers.groupBy("npi")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") > 1)
-        .select("npi", F.lit(True).alias("_repeated"))
-    )
-    if repeated.limit(broadcast_limit + 1).count() > broadcast_limit:
-        return _latest_by_window(providers, columns)
-    flagged = providers.join(F.broadcast(repeated), "npi", "left")
-    singles = flagged.filter(F.col("_repeated").isNull()).select(*columns)
-    ranked = _latest_by_window(flagged.filter(F.col("_repeated")).select(*columns), columns)
-    return singles.unionByName(ranked)

@@ -65,34 +65,6 @@ def repeated_npis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.repeated_npis(tables.providers(spark, tables_dir))
 
 
-LATEST_RECORD_COLUMNS = [
-    "npi",
-    "entity_type_code",
-    "organization_name",
-    "last_name",
-    "first_name",
-    "address_line1",
-    "address_line2",
-    "city",
-    "state",
-    "postal_code",
-    "country_code",
-    "taxonomy_code_1",
-    "taxonomy_code_2",
-    "taxonomy_code_3",
-    "enumeration_date",
-    "last_update_date",
-    "deactivation_reason_code",
-    "deactivation_date",
-    "reactivation_date",
-]
-
-
-def registry_latest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current record of every provider number (a subset of its columns)."""
-    return registry.latest_records(tables.providers(spark, tables_dir)).select(*LATEST_RECORD_COLUMNS)
-
-
 def match_deactivations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (report line, registry row) pair with equal provider number."""
     return deact.match_deactivations(tables.deactivations(spark, tables_dir), tables.providers(spark, tables_dir))

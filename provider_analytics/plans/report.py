@@ -1,16 +1,17 @@
 """The batch report job and the file round trips around it.
 
 :func:`write_reports` answers the five standard questions and writes the five
-report files into one new run folder.  Every report is first written to a
-staging folder, which becomes the run folder only when all five exist, so a
-failed run (an unknown taxonomy code, a malformed date in the headcount
-cohort) leaves the earlier runs untouched and no partial set behind.
+report files into one new run folder.  The folder counts as a complete set only
+once its ``_SUCCESS`` file exists, which is written last, so a failed run (an
+unknown taxonomy code, a malformed date in the headcount cohort) leaves the
+earlier runs untouched and nothing that readers accept.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +21,14 @@ from provider_analytics.operators import cohorts, lifecycle, practices
 from provider_analytics.operators.registry import latest_records
 from provider_analytics.plans import tables
 from provider_analytics.plans.classification_queries import top_classification_per_state
-from provider_analytics.plans.headcount_queries import cohort_events, daily_headcount_series
-from provider_analytics.plans.practice_queries import practice_size_distribution
-from provider_analytics.plans.registry_queries import LATEST_RECORD_COLUMNS
+from provider_analytics.plans.cohort_queries import most_psychologists
+from provider_analytics.plans.headcount_queries import cohort_events, daily_headcount_series, daily_physician_headcount
+from provider_analytics.plans.practice_queries import practice_size_distribution, practices_with_3_physicians
 from provider_analytics.schema import ADDRESS_COLUMNS, REPORT_STATES, TAXONOMY_SLOTS, WINDOW_END, WINDOW_START
 from provider_analytics.session import output_path, scratch_path
 from provider_analytics.sinks import files
 from provider_analytics.sinks import reports as rep
+from provider_analytics.sinks.files import write_single_text
 from provider_analytics.sources.csv import read_csv_strings, write_csv
 from provider_analytics.sources.registry import load_taxonomy
 
@@ -72,33 +74,31 @@ def write_reports(
     """Writes the five reports as a new run folder under ``out_dir``.
 
     Returns (report, data_rows), counting the data lines of each written file,
-    header excluded, read back from the files.  The reports are staged in a
-    folder of their own and moved to ``{out_dir}/run-<time>-<id>`` only when
-    all five are written, so every run folder is a complete set and the newest
-    one (:func:`latest_reports`) supersedes the earlier ones.  A failure
-    removes only this run's staging folder.
+    header excluded, read back from the files.  The reports go
+    to ``{out_dir}/run-<time>-<id>``, which is marked complete when all five are
+    written; the newest complete folder (:func:`latest_reports`) supersedes the
+    earlier ones.  No folder is renamed, which object stores do file by file.
+    A failure removes only this run's folder.
     """
     n_days = lifecycle.window_days(start, end)
-    staging = f"{out_dir}/_staging-{uuid.uuid4().hex}"
+    run_dir = f"{out_dir}/{files.run_label()}"
     # The practice aggregation feeds two reports.  It is written once to the
     # shared checkpoint folder, so losing an executor later costs a re-read of
     # this table, not a new scan of the registry.
     sizes_path = scratch_path(spark, "practice-sizes")
     try:
-        files.mkdirs(spark, staging)
+        files.mkdirs(spark, run_dir)
         report_frames(providers, taxonomy, start, end, states)["sizes"].write.parquet(sizes_path)
         frames = report_frames(providers, taxonomy, start, end, states, sizes=spark.read.parquet(sizes_path))
         rep.write_literals(
-            rep.literal_lines(frames[rep.MOST_PSYCHOLOGISTS], frames[rep.PRACTICES_WITH_3]), staging
+            rep.literal_lines(frames[rep.MOST_PSYCHOLOGISTS], frames[rep.PRACTICES_WITH_3]), run_dir
         )
-        rep.write_classifications(frames[rep.TOP_CLASSIFICATIONS], f"{staging}/{rep.TOP_CLASSIFICATIONS}")
-        rep.write_size_distribution(frames[rep.SIZE_DISTRIBUTION], f"{staging}/{rep.SIZE_DISTRIBUTION}")
-        rep.write_daily_series(frames[rep.DAILY_SERIES], f"{staging}/{rep.DAILY_SERIES}", start, n_days)
-        files.touch(spark, f"{staging}/_SUCCESS")
-        run_dir = f"{out_dir}/{files.run_label()}"
-        files.move(spark, staging, run_dir)
+        rep.write_classifications(frames[rep.TOP_CLASSIFICATIONS], f"{run_dir}/{rep.TOP_CLASSIFICATIONS}")
+        rep.write_size_distribution(frames[rep.SIZE_DISTRIBUTION], f"{run_dir}/{rep.SIZE_DISTRIBUTION}")
+        rep.write_daily_series(frames[rep.DAILY_SERIES], f"{run_dir}/{rep.DAILY_SERIES}", start, n_days)
+        files.touch(spark, f"{run_dir}/_SUCCESS")
     except Exception:
-        files.remove_own(spark, staging)
+        files.remove_own(spark, run_dir)
         raise
     finally:
         files.remove_own(spark, sizes_path)
@@ -111,21 +111,15 @@ def latest_reports(spark: SparkSession, out_dir: str) -> str:
 
 
 def report_line_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """(report, data_rows) of the five files in ``out_dir``."""
-    has_header = {rep.TOP_CLASSIFICATIONS, rep.SIZE_DISTRIBUTION, rep.DAILY_SERIES}
+    """(report, data_rows) of the five files in ``out_dir``; a value with line breaks is still one row."""
     parts = [
-        spark.read.text(f"{out_dir}/{name}")
-        .agg(F.count(F.lit(1)).alias("lines"))
-        .select(
-            F.lit(name).alias("report"),
-            (F.col("lines") - F.lit(1 if name in has_header else 0)).cast("long").alias("data_rows"),
-        )
+        rep.read_literal(spark, out_dir, name)
+        if name in (rep.MOST_PSYCHOLOGISTS, rep.PRACTICES_WITH_3)
+        else read_csv_strings(spark, f"{out_dir}/{name}", multi_line=True)
         for name in rep.REPORT_FILES
     ]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    counts = [p.agg(F.count(F.lit(1)).alias("data_rows")).select(F.lit(n).alias("report"), "data_rows") for n, p in zip(rep.REPORT_FILES, parts)]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,6 +133,48 @@ def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_reports(spark, tables.providers(spark, tables_dir), tables.taxonomy(spark, tables_dir), out_dir)
 
 
+def _answered(answer: DataFrame, write: Callable[[DataFrame, str], None], report: str, out_dir: str | None) -> DataFrame:
+    """Stores an answer once, writes its report from the stored rows and returns them."""
+    spark = answer.sparkSession
+    path = scratch_path(spark, "answer")
+    answer.write.parquet(path)
+    stored = spark.read.schema(answer.schema).parquet(path)
+    write(stored, f"{out_dir or scratch_path(spark, 'report-files')}/{report}")
+    return stored
+
+
+def most_psychologists_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The state with the most psychologist rows, also written as the one-line report ``most_psychologists``."""
+    write = lambda rows, path: write_single_text(rep.most_psychologists_line(rows).select("line"), path)
+    return _answered(most_psychologists(spark, tables_dir), write, rep.MOST_PSYCHOLOGISTS, out_dir)
+
+
+def practices_with_3_physicians_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The number of practices with exactly 3 physician rows, also written as a one-line report."""
+    write = lambda rows, path: write_single_text(rows.select(F.col("n").cast("string")), path)
+    return _answered(practices_with_3_physicians(spark, tables_dir), write, rep.PRACTICES_WITH_3, out_dir)
+
+
+def top_classification_per_state_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each state's top classification, also written as CSV without the null state."""
+    return _answered(top_classification_per_state(spark, tables_dir), rep.write_classifications, rep.TOP_CLASSIFICATIONS, out_dir)
+
+
+def practice_size_distribution_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Practices by size for the report states, also written as ``dist.csv``."""
+    return _answered(practice_size_distribution(spark, tables_dir), rep.write_size_distribution, rep.SIZE_DISTRIBUTION, out_dir)
+
+
+def daily_physician_headcount_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The daily headcount per report state, also written wide as ``practices_over_time.csv``."""
+    def write(rows: DataFrame, path: str) -> None:
+        days = F.transform(F.array_sort(F.collect_list(F.struct("day", "headcount"))), lambda d: d["headcount"])
+        series = rows.groupBy("state").agg(days.alias("daily_headcount"))
+        rep.write_daily_series(series, path, WINDOW_START, lifecycle.window_days(WINDOW_START, WINDOW_END))
+
+    return _answered(daily_physician_headcount(spark, tables_dir), write, rep.DAILY_SERIES, out_dir)
+
+
 def write_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the two one-line reports; returns the lines read back."""
     frames = report_frames(tables.providers(spark, tables_dir), tables.taxonomy(spark, tables_dir))
@@ -216,6 +252,29 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_csv_strings(spark, path, columns=CSV_SCAN_COLUMNS, multi_line=True)
 
 
+LATEST_RECORD_COLUMNS = [
+    "npi",
+    "entity_type_code",
+    "organization_name",
+    "last_name",
+    "first_name",
+    "address_line1",
+    "address_line2",
+    "city",
+    "state",
+    "postal_code",
+    "country_code",
+    "taxonomy_code_1",
+    "taxonomy_code_2",
+    "taxonomy_code_3",
+    "enumeration_date",
+    "last_update_date",
+    "deactivation_reason_code",
+    "deactivation_date",
+    "reactivation_date",
+]
+
+
 def registry_latest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the current-record table (all columns) as a new snapshot, which
     supersedes the previous one, and returns its report columns read back."""

@@ -20,19 +20,16 @@ DAILY_SERIES = "practices_over_time.csv"
 REPORT_FILES = (MOST_PSYCHOLOGISTS, PRACTICES_WITH_3, TOP_CLASSIFICATIONS, SIZE_DISTRIBUTION, DAILY_SERIES)
 
 
-def literal_lines(most: DataFrame, count3: DataFrame) -> DataFrame:
-    """(report, line) for the two one-value reports: ``(TX,84)`` and ``29``.
+def most_psychologists_line(most: DataFrame) -> DataFrame:
+    """(report, line): ``(TX,84)``.  A null state prints as ``null``; no psychologist row means no line."""
+    value = F.concat(F.lit("("), F.coalesce(F.col("state"), F.lit("null")), F.lit(","), F.col("n").cast("string"), F.lit(")"))
+    return most.select(F.lit(MOST_PSYCHOLOGISTS).alias("report"), value.alias("line"))
 
-    A null state prints as ``null``; no psychologist row means no line.
-    """
-    most_line = most.select(
-        F.lit(MOST_PSYCHOLOGISTS).alias("report"),
-        F.concat(
-            F.lit("("), F.coalesce(F.col("state"), F.lit("null")), F.lit(","), F.col("n").cast("string"), F.lit(")")
-        ).alias("line"),
-    )
+
+def literal_lines(most: DataFrame, count3: DataFrame) -> DataFrame:
+    """(report, line) for the two one-value reports: ``(TX,84)`` and ``29``."""
     count_line = count3.select(F.lit(PRACTICES_WITH_3).alias("report"), F.col("n").cast("string").alias("line"))
-    return most_line.unionByName(count_line)
+    return most_psychologists_line(most).unionByName(count_line)
 
 
 def write_literals(lines: DataFrame, out_dir: str) -> None:
@@ -74,19 +71,23 @@ def write_daily_series(series: DataFrame, path: str, start: dt.date, n: int) ->
 
 
 def read_literal(spark: SparkSession, out_dir: str, report: str) -> DataFrame:
-    """(report, line) rows of a one-line report file."""
-    return spark.read.text(f"{out_dir}/{report}").select(F.lit(report).alias("report"), F.col("value").alias("line"))
+    """(report, line) of a one-value report file; no row when it is empty.
+
+    The value may hold line breaks, so the file is read whole.
+    """
+    text = spark.read.text(f"{out_dir}/{report}", wholetext=True).filter(F.col("value") != "")
+    return text.select(F.lit(report).alias("report"), F.regexp_replace("value", r"\n\z", "").alias("line"))
 
 
 def read_counts_csv(spark: SparkSession, path: str, count_columns: list[str]) -> DataFrame:
     """A report CSV with the named columns cast to integers."""
-    df = read_csv_strings(spark, path, multi_line=True)
+    df = read_csv_strings(spark, path, multi_line=True, empty_as_null=False)
     return df.select(*[F.col(c).cast("long").alias(c) if c in count_columns else F.col(c) for c in df.columns])
 
 
 def read_daily_series(spark: SparkSession, path: str) -> DataFrame:
     """(state, daily_headcount) from the wide daily report, days in column order."""
-    df = read_csv_strings(spark, path, multi_line=True)
+    df = read_csv_strings(spark, path, multi_line=True, empty_as_null=False)
     days = [c for c in df.columns if c != "state"]
     return df.select("state", F.array(*[F.col(f"`{d}`").cast("long") for d in days]).alias("daily_headcount"))
 
@@ -94,7 +95,7 @@ def read_daily_series(spark: SparkSession, path: str) -> DataFrame:
 def read_report_series(spark: SparkSession, path: str, report: str) -> DataFrame:
     """(report, state, series, value) for every non-state cell of a wide report."""
     columns = read_header(spark, path)
-    df = read_csv_strings(spark, path, multi_line=True)
+    df = read_csv_strings(spark, path, multi_line=True, empty_as_null=False)
     series = [c for c in columns if c != "state"]
     long = df.unpivot("state", series, "series", "value")
     return long.select(

@@ -3,7 +3,7 @@
 Options follow RFC 4180: a field holding a comma, quote or line break is
 quoted and inner quotes are doubled (Spark's default escape is a backslash,
 which mis-splits ``"a ""b"", c"``).  White space is written and read as is, so
-``'FL '`` survives a round trip; an empty field reads back as null.
+``'FL '`` survives a round trip; an unquoted empty field reads back as null.
 """
 
 from __future__ import annotations
@@ -44,6 +44,7 @@ def read_csv_strings(
     columns: list[str] | None = None,
     multi_line: bool = False,
     rename: Mapping[str, str] | None = None,
+    empty_as_null: bool = True,
 ) -> DataFrame:
     """Reads a headered CSV with every column as a nullable string.
 
@@ -51,18 +52,20 @@ def read_csv_strings(
     ``multi_line`` allows quoted line breaks but makes each file one task;
     leave it off for a single large file without them.  ``rename`` maps raw
     headers to canonical names; ``columns`` then selects by canonical name.
+    An empty quoted field is null unless ``empty_as_null`` is off.
     """
     header = read_header(spark, path)
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
     df = (
         spark.read.options(**READ_OPTIONS)
         .option("multiLine", "true" if multi_line else "false")
+        # What an unquoted empty field is read as; a quoted one is ''.
+        .option("nullValue", "" if empty_as_null else "\0")
         .schema(schema)
         .csv(path)
     )
-    # An empty quoted field is an empty string to the parser; the registry
-    # treats it as no value.
-    df = df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in header])
+    if empty_as_null:
+        df = df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in header])
     if rename:
         df = df.select(*[F.col(f"`{c}`").alias(rename.get(c, c)) for c in header])
     if columns is not None:

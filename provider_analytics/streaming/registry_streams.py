@@ -32,7 +32,7 @@ from provider_analytics.operators import classifications as cls
 from provider_analytics.operators import cohorts, lifecycle
 from provider_analytics.plans.headcount_queries import cohort_events
 from provider_analytics.schema import REPORT_STATES, TAXONOMY_SLOTS, WINDOW_END, WINDOW_START
-from provider_analytics.sinks.files import latest_snapshot, write_snapshot
+from provider_analytics.sinks.files import latest_snapshot, remove_own, write_snapshot
 from provider_analytics.sources.registry import load_providers, quarantined_rows
 
 
@@ -111,6 +111,16 @@ def await_all(queries: list[StreamingQuery]) -> None:
         query.awaitTermination()
 
 
+SNAPSHOTS_KEPT = 3
+
+
+def _keep_newest(result: DataFrame, result_path: str, batch_id: int, written: list[str]) -> None:
+    """Writes a snapshot and removes all but the newest few of those that this run wrote."""
+    written.append(write_snapshot(result, result_path, batch_label(batch_id)))
+    while len(written) > SNAPSHOTS_KEPT:
+        remove_own(result.sparkSession, written.pop(0))
+
+
 def start_daily_headcount(
     stream: DataFrame,
     result_path: str,
@@ -125,9 +135,11 @@ def start_daily_headcount(
     read it with :func:`read_result`."""
     buckets = lifecycle.window_buckets(cohort_events(stream, states), start, end)
 
+    written: list[str] = []
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         summary = lifecycle.summary_from_buckets(batch, start, end)
-        write_snapshot(lifecycle.daily_headcount(summary, start), result_path, batch_label(batch_id))
+        _keep_newest(lifecycle.daily_headcount(summary, start), result_path, batch_id, written)
 
     writer = buckets.writeStream.outputMode("complete").foreachBatch(write_batch)
     return _start(writer, checkpoint, available_now, trigger_interval)
@@ -150,8 +162,10 @@ def start_classification_counts(
     rows = cohorts.physicians(stream, columns=["state", *TAXONOMY_SLOTS])
     combos = cls.code_combinations(rows)
 
+    written: list[str] = []
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(cls.counts_from_combinations(batch, lookup), result_path, batch_label(batch_id))
+        _keep_newest(cls.counts_from_combinations(batch, lookup), result_path, batch_id, written)
 
     writer = combos.writeStream.outputMode("complete").foreachBatch(write_batch)
     return _start(writer, checkpoint, available_now, trigger_interval)

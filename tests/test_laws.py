@@ -18,6 +18,7 @@ from provider_analytics.plans import cohort_queries as cohort
 from provider_analytics.plans import headcount_queries as headcount
 from provider_analytics.plans import practice_queries as practice
 from provider_analytics.plans import registry_queries as registry
+from provider_analytics.plans import report
 from provider_analytics.plans import tables
 
 WINDOW_START, WINDOW_END = dt.date(2017, 3, 1), dt.date(2017, 5, 1)
@@ -124,7 +125,7 @@ def test_match_and_unmatched_cover_the_report(spark, folder):
 
 
 def test_latest_records_one_per_npi(spark, folder):
-    latest = registry.registry_latest_records(spark, folder)
+    latest = report.registry_latest_records(spark, folder)
     assert latest.count() == tables.providers(spark, folder).select("npi").distinct().count()
 
 
@@ -143,26 +144,6 @@ def test_results_do_not_depend_on_partitioning_or_time_zone(spark, folder):
         spark.conf.set("spark.sql.shuffle.partitions", old_parts)
 
 
-def test_latest_records_plans_agree(spark, folder):
-    """The broadcast split and the plain ranking choose the same rows."""
-    from provider_analytics.operators.registry import latest_records
-
-    providers = tables.providers(spark, folder)
-    split = latest_records(providers)
-    ranked = latest_records(providers, broadcast_limit=0)
-    assert row_multiset(split.collect()) == row_multiset(ranked.collect())
-
-
-def test_repeated_npis_plans_agree(spark, folder):
-    """Fingerprinting only the repeated numbers' rows matches fingerprinting all rows."""
-    from provider_analytics.operators.registry import repeated_npis
-
-    providers = tables.providers(spark, folder)
-    assert row_multiset(repeated_npis(providers).collect()) == row_multiset(
-        repeated_npis(providers, broadcast_limit=0).collect()
-    )
-
-
 def test_long_window_headcount(spark, data_root):
     """A three-year window: one row per state and day, equal to a direct recount."""
     folder = f"{data_root}/sf0.01"

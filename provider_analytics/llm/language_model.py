@@ -66,13 +66,15 @@ class Difference:
         self.counts = np.zeros((2, (1 << WORD_BITS) + (1 << PAIR_BITS)), dtype=np.float32)
         self.counts[0, slots], self.counts[1, slots] = target, background
         self.totals = self.counts[:, : 1 << WORD_BITS].sum(axis=1, dtype=np.float64)
+        # Both models share the words of the background, and one more for unknown words.
+        self.vocabulary = np.count_nonzero(self.counts[1, : 1 << WORD_BITS]) + 1
         self.weight = weight
 
     def of(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         words, before, pairs, text = _tokens(texts)
         losses = []
         for counts, total in zip(self.counts, self.totals):
-            alone = (counts[words] + 0.5) / (total + 0.5 * (1 << WORD_BITS))
+            alone = (counts[words] + 0.5) / (total + 0.5 * self.vocabulary)
             # The word's own chance stands in for ``weight`` more pairs; a first word has no other.
             after = (counts[pairs] + self.weight * alone) / (counts[before] + self.weight)
             losses.append(-np.log(np.where(before < 0, alone, after)))

@@ -20,6 +20,7 @@ from provider_analytics.llm import tables
 from provider_analytics.llm.textarrays import Texts, slices
 
 BUCKETS = 1 << 18
+LIKELY = 0.1
 PREFIXES = (4, 5, 6, 7, 8, 9)
 
 
@@ -102,10 +103,17 @@ class Field:
         return starts, ends, text, marginals(self.weights[features].sum(axis=1) + self.bias, text, self.transition)
 
     def evidence(self, texts: Texts) -> tuple[np.ndarray, tuple]:
-        """Log odds that a text holds any toxic word, from the marginals of its words."""
+        """Log odds that one of a text's likely toxic words is toxic, or else those of its most suspicious word.
+
+        Unlikely words don't add up, however long a text is.
+        """
         tagged = self.tag(texts)
-        clean = np.bincount(tagged[2], np.log1p(-np.minimum(tagged[3], 1 - 1e-9)), len(texts.offsets) - 1)
-        return np.clip(np.log(np.maximum(-np.expm1(clean), 1e-9)) - clean, -20, 20), tagged
+        text, chance = tagged[2], np.clip(tagged[3], 1e-9, 1 - 1e-9)
+        most = np.full(len(texts.offsets) - 1, 1e-9)
+        np.maximum.at(most, text, chance)
+        likely = np.bincount(text, np.where(chance >= LIKELY, -np.log1p(-chance), 0.0), len(most))
+        against = np.maximum(likely, -np.log1p(-most))
+        return np.clip(np.log(-np.expm1(-against)) + against, -20, 20), tagged
 
     def score(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.scale[0] * evidence + self.scale[1], -30, 30)))

@@ -246,7 +246,8 @@ def repeated_spans(documents: DataFrame, length: int = 400, id_column: str = "do
         windows.where("window is not null").groupBy("window").agg(F.collect_set(F.struct("context", "first", "last")).alias("of"), F.count(F.lit(1)).alias("n"))
         .where("n > 1").select(F.explode("of").alias("w")).select("w.*")
     )
-    repeated = windows.where("window is null").select("context", "first", "last").union(across)
+    # All windows of a context hold its anchor, so together they cover one stretch.
+    repeated = windows.where("window is null").select("context", "first", "last").union(across).groupBy("context").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     span = F.struct((F.col("at") - F.col("last")).alias("start"), (F.col("at") - F.col("first") + length).alias("end"))
     return found.select("_id", "_row", "at", "context").join(repeated, "context").groupBy("_id", "_row").agg(F.collect_set(span).alias("spans"))
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from provider_analytics.llm import tables
@@ -120,46 +120,91 @@ def _met(batches: Batches) -> Batches:
 
 
 def _contents(wanted) -> Callable[[Batches], Batches]:
-    """The sets themselves, if their keys pass the filter."""
+    """The sets themselves, if their keys pass the filter, with a sketch of each.
+
+    A sketch tells for each bin whether an odd number of shingles falls into it.
+    Larger sets have more bins, always a power of two.
+    """
 
     def contents(batches: Batches) -> Batches:
-        bits = np.unpackbits(np.frombuffer(wanted.value, np.uint8)).astype(bool)
         for batch in batches:
             for *_, texts in slices(batch.column(0)):
                 found, owner, begins = shingle_sets(texts)
-                keys = set_keys(found, begins)
-                keep = bits[(keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] & (keys != 0)
-                offsets = np.concatenate([[0], np.cumsum(np.diff(begins)[keep])]).astype(np.int32)
-                values = pa.array(found[keep[owner]].view(np.int64))
-                # Whether an odd number of shingles falls into each bin.
-                bins = owner * SKETCH_BITS + (found % np.uint64(SKETCH_BITS)).astype(np.int64)
-                odd = (np.bincount(bins, minlength=len(keys) * SKETCH_BITS) & 1).astype(np.uint8).reshape(-1, SKETCH_BITS)[keep]
-                words = np.packbits(odd, axis=1).reshape(-1).view(np.int64)
-                sketches = pa.ListArray.from_arrays(pa.array(np.arange(len(odd) + 1, dtype=np.int32) * (SKETCH_BITS // 64)), pa.array(words))
-                columns = [pa.array(keys[keep].view(np.int64)), pa.array(np.diff(begins)[keep]), sketches, pa.ListArray.from_arrays(pa.array(offsets), values)]
-                yield pa.RecordBatch.from_arrays(columns, ["set", "size", "sketch", "shingles"])
+                keys, sizes = set_keys(found, begins), np.diff(begins)
+                keep = _passes(keys, wanted.value) & (keys != 0)
+                found, sizes = found[keep[owner]], sizes[keep]
+                bins = np.maximum(SKETCH_BITS, 2 << np.frexp(sizes)[1].astype(np.int64))
+                ends = np.cumsum(bins)
+                at = np.repeat(ends - bins, sizes) + (found % np.repeat(bins, sizes).astype(np.uint64)).astype(np.int64)
+                words = np.packbits((np.bincount(at, minlength=bins.sum()) & 1).astype(np.uint8)).view(np.int64)
+                lists = [
+                    pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(values))
+                    for ends, values in ((ends // 64, words), (np.cumsum(sizes), found.view(np.int64)))
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(sizes), *lists], ["set", "size", "sketch", "shingles"])
 
     return contents
 
 
+def _filter(sets: DataFrame):
+    """A broadcast bit table of fixed size that the keys in ``sets`` (one column) pass, and few others."""
+    bits = np.zeros(1 << FILTER_BITS, dtype=bool)
+    used = sets.toDF("set").select(F.shiftrightunsigned("set", 64 - FILTER_BITS).cast("int").alias("bit")).distinct()
+    bits[used.toArrow().column(0).to_numpy()] = True
+    return sets.sparkSession.sparkContext.broadcast(np.packbits(bits).tobytes())
+
+
+def _passes(keys: np.ndarray, table: bytes) -> np.ndarray:
+    at = keys >> np.uint64(64 - FILTER_BITS)
+    return (np.frombuffer(table, np.uint8)[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 == 1
+
+
+def _picked(wanted) -> Callable[[Batches], Batches]:
+    """Rows whose set passes the filter."""
+
+    def picked(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.filter(pa.array(_passes(batch.column(0).to_numpy().view(np.uint64), wanted.value)))
+
+    return picked
+
+
+def _differing_bins() -> Column:
+    """In how many bins the sketches differ; the larger one is folded to the other's size."""
+    a, b = F.col("sketch_a"), F.col("sketch_b")
+    n = F.least(F.size(a), F.size(b))
+
+    def folded(x: Column) -> Column:
+        part = lambda i: F.coalesce(F.get(x, i), F.lit(0))
+        return F.transform(F.sequence(F.lit(0), n - 1), lambda i: part(i).bitwiseXOR(part(i + n)).bitwiseXOR(part(i + 2 * n)).bitwiseXOR(part(i + 3 * n)))
+
+    count = lambda x, y: F.aggregate(F.zip_with(x, y, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, more: n + more)
+    return F.when(F.size(a) == F.size(b), count(a, b)).otherwise(count(folded(a), folded(b)))
+
+
 def _linked(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets with a similarity of ``quarters`` / 4 or more.
 
     Sizes and sketches rule most others out without the sets: two sketches
-    differ in no more bins than the sets differ in shingles.
+    differ in no more bins than the sets differ in shingles.  Only sets of the
+    pairs left are read whole.
     """
-    def joined(pairs: DataFrame, *columns: str) -> DataFrame:
+    def joined(pairs: DataFrame, contents: DataFrame, *columns: str) -> DataFrame:
         for side in "ab":
             pairs = pairs.join(contents.select(F.col("set").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
         return pairs
 
-    both, quarters = F.col("size_a") + F.col("size_b"), F.col("quarters")
-    bins = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, more: n + more)
-    possible = joined(pairs, "size", "sketch").where(
-        (F.least("size_a", "size_b") * 4 >= F.greatest("size_a", "size_b") * quarters) & (bins * (4 + quarters) <= both * (4 - quarters))
+    smaller, larger, both = F.least("size_a", "size_b"), F.greatest("size_a", "size_b"), F.col("size_a") + F.col("size_b")
+    quarters = F.col("quarters")
+    sized = joined(pairs, contents.select("set", "size"), "size").where(smaller * 4 >= larger * quarters).select("a", "b", "quarters", both.alias("both"))
+    possible = tables.written(
+        joined(sized, contents.select("set", "sketch"), "sketch").where(_differing_bins() * (4 + quarters) <= F.col("both") * (4 - quarters)).select("a", "b", "quarters", "both"),
+        "pairs-possible",
     )
+    whole = contents.select("set", "shingles")
+    whole = whole.mapInArrow(_picked(_filter(possible.select("a").union(possible.select("b")))), whole.schema)
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return joined(possible.select("a", "b", "quarters", both.alias("both")), "shingles").where(shared * 4 >= (F.col("both") - shared) * quarters).select("a", "b")
+    return joined(possible, whole, "shingles").where(shared * 4 >= (F.col("both") - shared) * quarters).select("a", "b")
 
 
 def similar_sets(texts: DataFrame) -> DataFrame:
@@ -175,10 +220,8 @@ def similar_sets(texts: DataFrame) -> DataFrame:
         .mapInArrow(_met, "signature long, set long"),
         "shared-signatures",
     )
-    bits = np.zeros(1 << FILTER_BITS, dtype=bool)
-    bits[groups.select(F.shiftrightunsigned("set", 64 - FILTER_BITS).cast("int").alias("bit")).distinct().toArrow().column(0).to_numpy()] = True
     contents = tables.written(
-        texts.mapInArrow(_contents(spark.sparkContext.broadcast(np.packbits(bits).tobytes())), "set long, size long, sketch array<long>, shingles array<long>").dropDuplicates(["set"]),
+        texts.mapInArrow(_contents(_filter(groups.select("set"))), "set long, size long, sketch array<long>, shingles array<long>").dropDuplicates(["set"]),
         "shared-sets",
     )
     links, placed, trial = None, groups.withColumn("component", F.col("set")), 0

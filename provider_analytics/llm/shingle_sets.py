@@ -14,6 +14,7 @@ differ there in two shingles or more, so it stands for two plain segments.
 from __future__ import annotations
 
 from functools import cache
+from math import isqrt
 
 import numpy as np
 
@@ -23,7 +24,6 @@ from provider_analytics.llm.textarrays import BASE, Texts, mixed, shingles
 SHARED, OF = 3, 4
 # Cost of comparing sets that share a signature by accident, against that of storing one.
 ACCIDENT, COMMON = 3.0, 0.3
-SPARE = 3
 
 
 def shingle_sets(texts: Texts, n: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,8 +69,8 @@ def allocation(band: int) -> tuple[int, int]:
     options = []
     for deleting in range(differing(size) // 2 + 2):
         needed = max(0, differing(size) + 1 - 2 * deleting)
-        # With segments to spare, those that hold only common shingles needn't be indexed.
-        plain = SPARE * needed
+        # Full segments seldom agree by accident.  Some to spare keep empty ones, which agree often, out of the index.
+        plain = needed + needed // 10 + 4 * isqrt(needed)
         held = size / (plain + deleting) if plain + deleting else 0
         cost = needed * (1 + ACCIDENT * COMMON**held) + deleting * (1 + held) * (1 + ACCIDENT * COMMON ** (held - 1))
         options.append((cost, plain, deleting))

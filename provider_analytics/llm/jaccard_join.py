@@ -46,6 +46,14 @@ def _sized(batches: Batches) -> Batches:
             yield pa.RecordBatch.from_arrays([*columns, pa.array(set_keys(found, begins).view(np.int64)), pa.array(np.diff(begins))], ["_id", "_row", "set", "size"])
 
 
+def _fresh(keys: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Marks the first of each key that isn't among those ``seen``."""
+    _, first = np.unique(keys, return_index=True)
+    fresh = np.zeros(len(keys), dtype=bool)
+    fresh[first] = ~np.isin(keys[first], seen)
+    return fresh
+
+
 def _signed(common, buckets: int) -> Callable[[Batches], Batches]:
     """Signatures of a task's sets, packed by bucket.
 
@@ -78,9 +86,7 @@ def _signed(common, buckets: int) -> Callable[[Batches], Batches]:
                 keys = set_keys(found, begins)
                 names, owner = signatures(found, begins, weight[(found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)])
                 # Copies of a set say nothing new.
-                _, first = np.unique(keys, return_index=True)
-                fresh = np.zeros(len(keys), dtype=bool)
-                fresh[first] = ~np.isin(keys[first], seen)
+                fresh = _fresh(keys, seen)
                 seen = np.concatenate([seen, keys[fresh]])
                 if fresh[owner].any():
                     parts.append(np.stack([names, keys[owner]], axis=1)[fresh[owner]])
@@ -120,18 +126,20 @@ def _met(batches: Batches) -> Batches:
 
 
 def _contents(wanted) -> Callable[[Batches], Batches]:
-    """The sets themselves, if their keys pass the filter, with a sketch of each.
+    """The sets themselves, once per task, if their keys pass the filter, with a sketch of each.
 
     A sketch tells for each bin whether an odd number of shingles falls into it.
     Larger sets have more bins, always a power of two.
     """
 
     def contents(batches: Batches) -> Batches:
+        seen = np.zeros(0, np.uint64)
         for batch in batches:
             for *_, texts in slices(batch.column(0)):
                 found, owner, begins = shingle_sets(texts)
                 keys, sizes = set_keys(found, begins), np.diff(begins)
-                keep = _passes(keys, wanted.value) & (keys != 0)
+                keep = _fresh(keys, seen) & _passes(keys, wanted.value) & (keys != 0)
+                seen = np.concatenate([seen, keys[keep]])
                 found, sizes = found[keep[owner]], sizes[keep]
                 bins = np.maximum(SKETCH_BITS, 2 << np.frexp(sizes)[1].astype(np.int64))
                 ends = np.cumsum(bins)
@@ -190,6 +198,8 @@ def _linked(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     pairs left are read whole.
     """
     def joined(pairs: DataFrame, contents: DataFrame, *columns: str) -> DataFrame:
+        # Several tasks may have stored the same set.
+        contents = contents.dropDuplicates(["set"])
         for side in "ab":
             pairs = pairs.join(contents.select(F.col("set").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
         return pairs
@@ -221,7 +231,7 @@ def similar_sets(texts: DataFrame) -> DataFrame:
         "shared-signatures",
     )
     contents = tables.written(
-        texts.mapInArrow(_contents(_filter(groups.select("set"))), "set long, size long, sketch array<long>, shingles array<long>").dropDuplicates(["set"]),
+        texts.mapInArrow(_contents(_filter(groups.select("set"))), "set long, size long, sketch array<long>, shingles array<long>"),
         "shared-sets",
     )
     links, placed, trial = None, groups.withColumn("component", F.col("set")), 0

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from provider_analytics.llm import tables
 from provider_analytics.llm.components import components
+from provider_analytics.llm.keys import key_filter, passes, picked
 from provider_analytics.llm.shingle_sets import set_keys, shingle_sets, signatures
 from provider_analytics.llm.textarrays import slices
 
-COUNTER_BITS, FILTER_BITS, SKETCH_BITS = 20, 24, 2048
+COUNTER_BITS, SKETCH_BITS = 20, 2048
 ROWS_PER_BUCKET = 4000
 # Share of single comparisons that must find a link for another round of them.
 WORTHWHILE = 0.05
@@ -138,7 +139,7 @@ def _contents(wanted) -> Callable[[Batches], Batches]:
             for *_, texts in slices(batch.column(0)):
                 found, owner, begins = shingle_sets(texts)
                 keys, sizes = set_keys(found, begins), np.diff(begins)
-                keep = _fresh(keys, seen) & _passes(keys, wanted.value) & (keys != 0)
+                keep = _fresh(keys, seen) & passes(keys, wanted.value) & (keys != 0)
                 seen = np.concatenate([seen, keys[keep]])
                 found, sizes = found[keep[owner]], sizes[keep]
                 bins = np.maximum(SKETCH_BITS, 2 << np.frexp(sizes)[1].astype(np.int64))
@@ -154,29 +155,6 @@ def _contents(wanted) -> Callable[[Batches], Batches]:
     return contents
 
 
-def _filter(sets: DataFrame):
-    """A broadcast bit table of fixed size that the keys in ``sets`` (one column) pass, and few others."""
-    bits = np.zeros(1 << FILTER_BITS, dtype=bool)
-    used = sets.toDF("set").select(F.shiftrightunsigned("set", 64 - FILTER_BITS).cast("int").alias("bit")).distinct()
-    bits[used.toArrow().column(0).to_numpy()] = True
-    return sets.sparkSession.sparkContext.broadcast(np.packbits(bits).tobytes())
-
-
-def _passes(keys: np.ndarray, table: bytes) -> np.ndarray:
-    at = keys >> np.uint64(64 - FILTER_BITS)
-    return (np.frombuffer(table, np.uint8)[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 == 1
-
-
-def _picked(wanted) -> Callable[[Batches], Batches]:
-    """Rows whose set passes the filter."""
-
-    def picked(batches: Batches) -> Batches:
-        for batch in batches:
-            yield batch.filter(pa.array(_passes(batch.column(0).to_numpy().view(np.uint64), wanted.value)))
-
-    return picked
-
-
 def _differing_bins() -> Column:
     """In how many bins the sketches differ; the larger one is folded to the other's size."""
     a, b = F.col("sketch_a"), F.col("sketch_b")
@@ -212,7 +190,7 @@ def _linked(pairs: DataFrame, contents: DataFrame) -> DataFrame:
         "pairs-possible",
     )
     whole = contents.select("set", "shingles")
-    whole = whole.mapInArrow(_picked(_filter(possible.select("a").union(possible.select("b")))), whole.schema)
+    whole = whole.mapInArrow(picked(key_filter(possible.select("a").union(possible.select("b")))), whole.schema)
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return joined(possible, whole, "shingles").where(shared * 4 >= (F.col("both") - shared) * quarters).select("a", "b")
 
@@ -231,7 +209,7 @@ def similar_sets(texts: DataFrame) -> DataFrame:
         "shared-signatures",
     )
     contents = tables.written(
-        texts.mapInArrow(_contents(_filter(groups.select("set"))), "set long, size long, sketch array<long>, shingles array<long>"),
+        texts.mapInArrow(_contents(key_filter(groups.select("set"))), "set long, size long, sketch array<long>, shingles array<long>"),
         "shared-sets",
     )
     links, placed, trial = None, groups.withColumn("component", F.col("set")), 0

@@ -16,11 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from provider_analytics.llm import tables
+from provider_analytics.llm.keys import key_filter, picked
 from provider_analytics.llm.textarrays import BASE, Texts, mixed, slices
 
 WORD_BITS, PAIR_BITS = 17, 20
@@ -42,7 +43,7 @@ def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of a task's rows (text, wanted): one row per slot used."""
+    """Counts of a task's rows (text, whether it counts for the target instead of the background): one row per slot used."""
     size = (1 << WORD_BITS) + (1 << PAIR_BITS)
     background, target = np.zeros(size, np.int64), np.zeros(size, np.int64)
     for batch in batches:
@@ -51,9 +52,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, before, pairs, text = _tokens(texts)
             good = wanted[first:end][text]
             for slots, counted in ((words, good | True), (pairs, before >= 0)):
-                np.add.at(background, slots[counted], 1)
+                np.add.at(background, slots[counted & ~good], 1)
                 np.add.at(target, slots[counted & good], 1)
-    used = np.flatnonzero(background)
+    used = np.flatnonzero(background + target)
     for at in range(0, len(used), 1 << 16):
         part = used[at : at + (1 << 16)]
         yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(background[part]), pa.array(target[part])], ["slot", "background", "target"])
@@ -81,13 +82,13 @@ class Difference:
         return losses[0] - losses[1], text
 
 
-def train(documents: DataFrame, wanted: Column, text_column: str = "text", weight: float = 20.0) -> Difference:
-    """Counts all ``documents`` for the background and those that satisfy ``wanted`` for the target.
+def train(documents: DataFrame, wanted: DataFrame, text_column: str = "text", weight: float = 20.0) -> Difference:
+    """Counts all ``documents`` for the background and those in ``wanted``, a part of them, for the target.
 
     Tasks count their own rows first and Spark adds the counts up.  What comes
     to the driver is one row per slot of the tables, about 1.2 million at most.
     """
-    rows = documents.select(F.col(text_column), F.coalesce(wanted, F.lit(False)))
+    rows = documents.select(text_column, F.lit(False)).union(wanted.select(text_column, F.lit(True)))
     counts = rows.mapInArrow(_count, "slot int, background long, target long").groupBy("slot").agg(
         F.sum("background").cast("float").alias("background"), F.sum("target").cast("float").alias("target")
     )
@@ -121,7 +122,8 @@ def score(documents: DataFrame, model: Difference, text_column: str = "text") ->
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how much it reads like the documents labelled as good, against the whole corpus."""
     documents, labels = tables.read(spark, folder, "documents"), tables.read(spark, folder, "labels")
-    good = labels.where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
-    texts = documents.select("doc_id", "text")
-    model = train(texts.join(good, "doc_id", "left"), F.col("good"))
+    good, texts = labels.where("quality = 1").select("doc_id"), documents.select("doc_id", "text")
+    keyed = texts.select(F.xxhash64("doc_id").alias("key"), "*")
+    likely = keyed.mapInArrow(picked(key_filter(good.select(F.xxhash64("doc_id")))), keyed.schema)
+    model = train(texts, likely.join(good, "doc_id", "left_semi"))
     return score(texts, model).select("doc_id", "n_words", "loss_difference")

@@ -192,7 +192,7 @@ def test_marginals_agree_with_all_paths():
 def test_language_models_tell_the_target(spark, empty):
     kind = lambda i: " ".join(random.Random(i).choices(WORDS[:200] if i % 2 else WORDS[200:], k=50))
     rows = spark.createDataFrame([(i, kind(i)) for i in range(200)] + [(500, None), (501, "")], "doc_id long, text string")
-    model = language_model.train(rows.where("doc_id < 100"), F.col("doc_id") % 2 == 1)
+    model = language_model.train(rows.where("doc_id < 100"), rows.where("doc_id < 100 and doc_id % 2 = 1"))
     scored = {r.doc_id: r.loss_difference for r in language_model.score(rows, model).collect()}
     assert scored[500] is None and scored[501] is None
     assert all((scored[i] < 0) == bool(i % 2) for i in range(100, 200))

@@ -1,8 +1,8 @@
 """Finds training documents that hold benchmark items, also edited or paraphrased.
 
 Short word sequences of the items are the seeds.  Passages of documents that hold
-a seed are cut out, joined to the items by those of their seeds that are rare in
-the corpus, and aligned with each item word by word (Smith-Waterman).
+a seed are cut out and aligned word by word (Smith-Waterman) with every item that
+they share a seed with, however common that seed is.
 """
 
 from __future__ import annotations
@@ -93,11 +93,20 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> float:
     return float(best / (MATCH * len(item)))
 
 
-def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        items, passages = batch.column(3), batch.column(4)
-        scores = [alignment(items[i].values.to_numpy(), passages[i].values.to_numpy()) for i in range(batch.num_rows)]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(scores, pa.float64())], ["_id", "_row", "item", "similarity"])
+def _align(min_similarity: float):
+    def similarity(item: np.ndarray, passage: np.ndarray) -> float:
+        # No alignment matches more words than the passage has of the item.
+        most = np.count_nonzero(np.isin(item, passage)) / len(item)
+        return alignment(item, passage) if most >= min_similarity else 0.0
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            items, passages = batch.column(3), batch.column(4)
+            scores = [similarity(items[i].values.to_numpy(), passages[i].values.to_numpy()) for i in range(batch.num_rows)]
+            found = pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(scores, pa.float64())], ["_id", "_row", "item", "similarity"])
+            yield found.filter(pa.array(np.array(scores, dtype=float) >= min_similarity))
+
+    return align
 
 
 def benchmark_matches(
@@ -105,7 +114,6 @@ def benchmark_matches(
     benchmark: DataFrame,
     min_similarity: float = 0.5,
     seed_words: int = 3,
-    rarity: float = 4.0,
     id_column: str = "doc_id",
     text_column: str = "text",
     item_column: str = "item_id",
@@ -115,9 +123,8 @@ def benchmark_matches(
 
     ``similarity`` is the best alignment's score against that of an exact copy,
     which has 1.  ``_row`` is a hash of the text that tells documents with one
-    id apart.  An item's seed is rare if it occurs in the corpus at most
-    ``rarity`` times as often as the item's median seed, so an item copied into
-    very many documents keeps its seeds.
+    id apart.  A passage is compared with an item if both have some ``seed_words``
+    neighbouring words in common.
 
     Null or empty texts, and items of fewer than ``seed_words`` words, match
     nothing.  Repeated documents match alike and give one pair.  Empty tables
@@ -145,19 +152,13 @@ def benchmark_matches(
         ),
         "benchmark-passages",
     )
-    found = passages.select(F.explode(F.array_distinct("seeds")).alias("seed")).groupBy("seed").count()
-    counted = seeds.join(found, "seed")
-    typical = counted.groupBy("item").agg(F.median("count").alias("typical"))
-    rare = counted.join(typical, "item").where(F.col("count") <= rarity * F.col("typical")).select("item", "seed")
-
     held = passages.select("_id", "_row", "start", F.explode(F.array_distinct("seeds")).alias("seed"))
-    pairs = held.join(rare, "seed").select("_id", "_row", "start", "item").distinct()
+    pairs = held.join(seeds, "seed").select("_id", "_row", "start", "item").distinct()
     same = tables.same_row(pairs, passages) & (pairs["start"] == passages["start"])
     joined = pairs.join(passages, same).select(pairs["_id"], pairs["_row"], "item", "passage").join(items.select("item", "words"), "item")
     return (
         joined.select("_id", "_row", "item", "words", "passage")
-        .mapInArrow(_align, f"_id {id_type}, _row long, item {kind}, similarity double")
-        .where(F.col("similarity") >= min_similarity)
+        .mapInArrow(_align(min_similarity), f"_id {id_type}, _row long, item {kind}, similarity double")
         .groupBy("_id", "_row", "item")
         .agg(F.max("similarity").alias("similarity"))
         .select(F.col("_id").alias(id_column), F.col("item").alias(item_column), "similarity", "_row")

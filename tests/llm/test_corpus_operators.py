@@ -225,3 +225,12 @@ def test_edited_benchmark_items_are_found(spark, documents, empty):
     assert decontamination.drop_contaminated(documents, benchmark).count() == documents.count()
     assert decontamination.benchmark_matches(empty, benchmark).count() == 0
     assert decontamination.benchmark_matches(leaky, benchmark.limit(0)).count() == 0
+
+
+def test_edited_items_are_found_however_common(spark):
+    item = prose(30, 950)
+    benchmark = spark.createDataFrame([(0, item)], "item_id long, text string")
+    # Made-up documents: one holds the item whole, the others share one edited version.
+    texts = [item, *[prose(20, 960 + i) + " " + edited(item, 4) for i in range(20)], prose(60, 990)]
+    found = decontamination.benchmark_matches(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), benchmark)
+    assert sorted(r.doc_id for r in found.collect()) == list(range(21))

@@ -30,11 +30,11 @@ def passes(keys: np.ndarray, table: bytes) -> np.ndarray:
     return (np.frombuffer(table, np.uint8)[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 == 1
 
 
-def picked(wanted: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows whose key, in the first column, passes the filter."""
+def picked(wanted: Broadcast, others: bool = False) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows whose key, in the first column, passes the filter, or all ``others``."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(passes(batch.column(0).to_numpy().view(np.uint64), wanted.value)))
+            yield batch.filter(pa.array(passes(batch.column(0).to_numpy().view(np.uint64), wanted.value) != others))
 
     return pick

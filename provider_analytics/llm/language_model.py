@@ -5,125 +5,267 @@ the wanted documents, the background model counts them all.  Per word, the
 difference of the two models' losses (cross-entropy difference) rates a
 document: below 0, it reads more like the target.
 
-The models are tables of fixed size, indexed by hashes of words and of word
-pairs, so their size doesn't grow with the corpus; their counts do, and cover
-every word of every document.
+Every word and every pair of neighbouring words has counts of its own, under a
+64-bit hash.  They are spread over the cluster in parts, whose number grows with
+the corpus.  A word's pairs go to the part that its hash names, where they are
+counted and looked up.  Common words' pairs are dealt out one by one, and tokens
+of common pairs to any part, so no part gets much more than the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from provider_analytics.llm import tables
 from provider_analytics.llm.keys import key_filter, picked
 from provider_analytics.llm.textarrays import BASE, Texts, mixed, slices
 
-WORD_BITS, PAIR_BITS = 17, 20
+TOKENS_AT_ONCE, TEXTS_AT_ONCE = 1 << 20, 30_000
+PART_TOKENS, LEAST_PARTS = 1 << 21, 64
+#: What makes up at least this share of all tokens is common.
+COMMON_SHARE = 1 / 4096
+BACKGROUND, TARGET, SCORED = 1, 2, 4
+WEIGHT = 20.0
+COUNTS = "key long, n long, background long, target long"
 
 
-def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per word: its slot, that of the word before (-1 for a text's first word), that of the pair, and its text's number.
+@dataclass
+class Tokens:
+    """Words of some texts: hashes of the word and of its pair with the word before, whether it ends its text, and the text's number.
 
-    Pair slots follow the word slots, so one table holds both.
+    A text's first word has no pair; its own hash stands there.  ``rows`` and
+    ``roles`` have each text's hash and what it is used for.
     """
+
+    word: np.ndarray
+    pair: np.ndarray
+    last: np.ndarray
+    text: np.ndarray
+    rows: np.ndarray
+    roles: np.ndarray
+
+
+def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     starts, ends, text = texts.words()
     word = texts.hashes().of(starts, ends)
-    before = np.roll(word, 1)
-    slot = (word >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    pair = (mixed(before * BASE + word) >> np.uint64(64 - PAIR_BITS)).astype(np.int64) + (1 << WORD_BITS)
-    first = text != np.roll(text, 1)
-    first[:1] = True
-    return slot, np.where(first, -1, np.roll(slot, 1)), pair, text
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of a task's rows (text, whether it counts for the target instead of the background): one row per slot used."""
-    size = (1 << WORD_BITS) + (1 << PAIR_BITS)
-    background, target = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    edge = np.ones(len(text) + 1, dtype=bool)
+    edge[1:-1] = text[1:] != text[:-1]
+    return word, np.where(edge[:-1], word, mixed(np.roll(word, 1) * BASE + word)), edge[1:], text
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
+    """The tokens of rows (text, its hash, its roles), many texts at once."""
+    held, n_texts, n_tokens = [], 0, 0
     for batch in batches:
-        wanted = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+        rows, roles = batch.column(1).to_numpy(), batch.column(2).to_numpy()
         for first, end, texts in slices(batch.column(0)):
-            words, before, pairs, text = _tokens(texts)
-            good = wanted[first:end][text]
-            for slots, counted in ((words, good | True), (pairs, before >= 0)):
-                np.add.at(background, slots[counted & ~good], 1)
-                np.add.at(target, slots[counted & good], 1)
-    used = np.flatnonzero(background + target)
-    for at in range(0, len(used), 1 << 16):
-        part = used[at : at + (1 << 16)]
-        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(background[part]), pa.array(target[part])], ["slot", "background", "target"])
-
-
-class Difference:
-    """The two models' counts; ``of`` gives each word's loss under the target less that under the background, and its text's number."""
-
-    def __init__(self, slots: np.ndarray, background: np.ndarray, target: np.ndarray, weight: float):
-        self.counts = np.zeros((2, (1 << WORD_BITS) + (1 << PAIR_BITS)), dtype=np.float32)
-        self.counts[0, slots], self.counts[1, slots] = target, background
-        self.totals = self.counts[:, : 1 << WORD_BITS].sum(axis=1, dtype=np.float64)
-        # Both models share the words of the background, and one more for unknown words.
-        self.vocabulary = np.count_nonzero(self.counts[1, : 1 << WORD_BITS]) + 1
-        self.weight = weight
-
-    def of(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        words, before, pairs, text = _tokens(texts)
-        losses = []
-        for counts, total in zip(self.counts, self.totals):
-            alone = (counts[words] + 0.5) / (total + 0.5 * self.vocabulary)
-            # The word's own chance stands in for ``weight`` more pairs; a first word has no other.
-            after = (counts[pairs] + self.weight * alone) / (counts[before] + self.weight)
-            losses.append(-np.log(np.where(before < 0, alone, after)))
-        return losses[0] - losses[1], text
-
-
-def train(documents: DataFrame, wanted: DataFrame, text_column: str = "text", weight: float = 20.0) -> Difference:
-    """Counts all ``documents`` for the background and those in ``wanted``, a part of them, for the target.
-
-    Tasks count their own rows first and Spark adds the counts up.  What comes
-    to the driver is one row per slot of the tables, about 1.2 million at most.
-    """
-    rows = documents.select(text_column, F.lit(False)).union(wanted.select(text_column, F.lit(True)))
-    counts = rows.mapInArrow(_count, "slot int, background long, target long").groupBy("slot").agg(
-        F.sum("background").cast("float").alias("background"), F.sum("target").cast("float").alias("target")
-    )
-    found = counts.toArrow()
-    return Difference(*[found.column(i).to_numpy() for i in range(3)], weight)
+            word, pair, last, text = _tokens(texts)
+            held.append((word, pair, last, text + n_texts, rows[first:end], roles[first:end]))
+            n_texts, n_tokens = n_texts + end - first, n_tokens + len(word)
+            if n_tokens >= TOKENS_AT_ONCE or n_texts >= TEXTS_AT_ONCE:
+                yield Tokens(*map(np.concatenate, zip(*held)))
+                held, n_texts, n_tokens = [], 0, 0
+    if held:
+        yield Tokens(*map(np.concatenate, zip(*held)))
+
+
+class Counts:
+    """Background and target counts of a few keys."""
+
+    def __init__(self, found: pa.Table):
+        keys = found["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        self.keys = keys[order]
+        self.counts = np.stack([found[c].to_numpy()[order] for c in ("background", "target")]).astype(np.float64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``keys`` are here, and the place of each of those."""
+        if not len(self.keys):
+            return np.zeros(len(keys), dtype=bool), np.zeros(0, np.int64)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        known = self.keys[at] == keys
+        return known, at[known]
+
+
+def _counted(rows: DataFrame, keys: Callable[[Tokens], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Counts of the keys that ``keys`` takes from tokens, with their texts' numbers."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _gathered(batches):
+            key, text = keys(tokens)
+            found, at = np.unique(key, return_inverse=True)
+            roles = tokens.roles[text]
+            sums = [np.bincount(at, used, len(found)).astype(np.int64) for used in (np.ones(len(at)), roles & BACKGROUND > 0, roles & TARGET > 0)]
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *map(pa.array, sums)], ["key", "n", "background", "target"])
+
+    return rows.mapInArrow(count, COUNTS).groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n", "background", "target")])
+
+
+def _common_pairs(words: Broadcast) -> Callable[[Tokens], tuple[np.ndarray, np.ndarray]]:
+    """Pairs of two common words; no other pair can be common."""
+
+    def keys(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        common = words.value.find(tokens.word)[0]
+        both = common & np.roll(common, 1) & (tokens.pair != tokens.word)
+        return tokens.pair[both], tokens.text[both]
+
+    return keys
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed numbers: all lowest bytes first, then all second ones and so on, after the size."""
+    data = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return data.nbytes.to_bytes(8, "little") + pa.compress(data.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    found = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(found, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def score(documents: DataFrame, model: Difference, text_column: str = "text") -> DataFrame:
+def _dealt(words: Broadcast, pairs: Broadcast, parts: int):
+    """Tokens by part: each distinct pair with its word and counts, then the scored tokens in the order of their pairs."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _gathered(batches):
+            route = np.where(words.value.find(tokens.word)[0], tokens.pair, tokens.word)
+            anywhere = pairs.value.find(tokens.pair)[0] | ((tokens.pair == tokens.word) & words.value.find(tokens.word)[0])
+            route[anywhere] = mixed(tokens.rows.view(np.uint64)[tokens.text[anywhere]] + np.flatnonzero(anywhere).astype(np.uint64))
+            part = (route % np.uint64(parts)).astype(np.int64)
+            order = np.lexsort((tokens.pair, part))
+            cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
+            blocks = []
+            for begin, end in zip(cuts, np.append(cuts[1:], len(order))):
+                at = order[begin:end]
+                pair, text = tokens.pair[at], tokens.text[at]
+                heads = np.flatnonzero(np.concatenate([[True], pair[1:] != pair[:-1]]))
+                word, word_at = np.unique(tokens.word[at[heads]], return_inverse=True)
+                roles = tokens.roles[text]
+                sums = [np.add.reduceat(roles & role > 0, heads, dtype=np.uint32) for role in (BACKGROUND, TARGET, SCORED)]
+                scored = roles & SCORED > 0
+                held, text_at = np.unique(text[scored], return_inverse=True)
+                ends = (text_at * 2 + tokens.last[at][scored]).astype(np.uint16)
+                arrays = [word, word_at.astype(np.uint32), pair[heads], *sums, tokens.rows[held], ends]
+                blocks.append([int(part[at[0]]), *map(_packed, arrays)])
+                if len(blocks) == 64:
+                    yield _block_batch(blocks)
+                    blocks = []
+            if blocks:
+                yield _block_batch(blocks)
+
+    return deal
+
+
+BLOCK = {"word": np.uint64, "word_at": np.uint32, "pair": np.uint64, "background": np.uint32, "target": np.uint32, "scored": np.uint32, "rows": np.int64, "ends": np.uint16}
+
+
+def _block_batch(blocks: list[list]) -> pa.RecordBatch:
+    part, *columns = zip(*blocks)
+    return pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), *[pa.array(c, pa.binary()) for c in columns]], ["part", *BLOCK])
+
+
+def _rated(words: Broadcast, pairs: Broadcast, totals: np.ndarray, vocabulary: int, weight: float):
+    """Counts a part's words and pairs, and adds up what its tokens give each text."""
+
+    def rate(part: pa.Table) -> pa.Table:
+        blocks = {name: [_unpacked(b.as_py(), kind) for b in part[name]] for name, kind in BLOCK.items()}
+        every = {name: np.concatenate(arrays) for name, arrays in blocks.items()}
+        word = np.concatenate([w[at] for w, at in zip(blocks["word"], blocks["word_at"])])
+        first = every["pair"] == word
+        sums = []
+        for keys, common in ((word, words.value), (every["pair"], pairs.value)):
+            found, at = np.unique(keys, return_inverse=True)
+            counts = np.stack([np.bincount(at, every[c], len(found)) for c in ("background", "target")])
+            known, place = common.find(found)
+            counts[:, known] = common.counts[:, place]
+            sums.append(counts[:, at])
+        of_word, of_pair = sums
+        of_pair[:, first] = 0
+        # The word's own chance stands in for ``weight`` more pairs; a first word has no other.
+        alone = (of_word + 0.5) / (totals[:, None] + 0.5 * vocabulary)
+        background, target = np.log(of_pair + weight * alone)
+        before_background, before_target = np.log(of_word + weight)
+        # A word's count also divides those of the pairs that it begins.
+        value = np.repeat(background - target, every["scored"])
+        begins = np.repeat(before_target - before_background, every["scored"])
+        value += np.where(every["ends"] & 1, 0.0, begins)
+        offsets = np.cumsum([0, *map(len, blocks["rows"])])[:-1]
+        text = (every["ends"] >> 1) + np.repeat(offsets, [len(e) for e in blocks["ends"]])
+        n = np.bincount(text, minlength=len(every["rows"]))
+        return pa.table({"_row": every["rows"], "difference": np.bincount(text, value, len(every["rows"])), "n": n.astype(np.int64)})
+
+    return rate
+
+
+@dataclass
+class Models:
+    """What the two models learn from; they are counted together with the texts to score."""
+
+    documents: DataFrame
+    wanted: DataFrame
+    text_column: str
+    weight: float
+
+
+def train(documents: DataFrame, wanted: DataFrame, text_column: str = "text", weight: float = WEIGHT) -> Models:
+    """Models that count all ``documents`` for the background and those in ``wanted``, a part of them, for the target."""
+    return Models(documents, wanted, text_column, weight)
+
+
+def _used(df: DataFrame, roles: Column, text_column: str = "text") -> DataFrame:
+    return df.select(F.col(text_column).alias("text"), tables.row_hash(F.col(text_column)).alias("_row"), roles.alias("roles"))
+
+
+def _differences(rows: DataFrame, weight: float) -> DataFrame:
+    """``loss_difference`` per text with any words, by the text's hash (``_row``); ``rows`` are texts and their roles."""
+    context = rows.sparkSession.sparkContext
+    counted = tables.written(_counted(rows, lambda tokens: (tokens.word, tokens.text)), "word-counts")
+    n, background, target, vocabulary = counted.agg(F.sum("n"), F.sum("background"), F.sum("target"), F.count_if(F.col("background") > 0)).first()
+    parts = max(LEAST_PARTS, (n or 0) // PART_TOKENS)
+    common = F.col("n") >= (n or 0) * min(COMMON_SHARE, 1 / parts)
+    words = context.broadcast(Counts(counted.where(common).toArrow()))
+    pairs = context.broadcast(Counts(_counted(rows, _common_pairs(words)).where(common).toArrow()))
+    # Both models share the words of the background, and one more for unknown words.
+    rate = _rated(words, pairs, np.array([background or 0, target or 0], dtype=float), vocabulary + 1, weight)
+    blocks = rows.mapInArrow(_dealt(words, pairs, parts), "part long, " + ", ".join(f"{name} binary" for name in BLOCK))
+    sums = blocks.groupBy("part").applyInArrow(rate, "_row long, difference double, n long")
+    # A repeated text adds as much to both sums each time, so its mean stays.
+    return sums.groupBy("_row").agg((F.sum("difference") / F.sum("n")).alias("loss_difference"))
+
+
+def score(documents: DataFrame, models: Models, text_column: str = "text") -> DataFrame:
     """``documents`` with ``n_words`` and ``loss_difference``, the mean over a text's words.
 
     Empty and null texts have no words and a null difference.  Input columns of
     those two names are replaced; an empty table stays empty.
     """
-    kept = documents.select(*[c for c in documents.columns if c.lower() not in ("n_words", "loss_difference")])
-    schema = T.StructType([*kept.schema, *T.StructType.fromDDL("n_words long, loss_difference double")])
-    text_at = kept.columns.index(text_column)
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    rows = _used(models.documents, F.lit(BACKGROUND), models.text_column).union(_used(models.wanted, F.lit(TARGET), models.text_column))
+    return _joined(documents, _differences(rows.union(_used(documents, F.lit(SCORED), text_column)), models.weight), text_column)
 
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, end, texts in slices(batch.column(text_at)):
-                difference, text = shared.value.of(texts)
-                n = np.bincount(text, minlength=end - first)
-                mean = np.bincount(text, difference, end - first) / np.maximum(n, 1)
-                added = [pa.array(n.astype(np.int64)), pa.array(mean, mask=n == 0)]
-                yield pa.RecordBatch.from_arrays([*batch.slice(first, end - first).columns, *added], [*batch.schema.names, "n_words", "loss_difference"])
 
-    return kept.mapInArrow(rate, schema)
+def _joined(documents: DataFrame, differences: DataFrame, text_column: str) -> DataFrame:
+    kept = documents.select(*[c for c in documents.columns if c.lower() not in ("n_words", "loss_difference")])
+    n_words = F.coalesce(F.regexp_count(F.col(text_column), F.lit(tables.WORD)), F.lit(0)).cast("long")
+    rows = kept.select("*", n_words.alias("n_words"), tables.row_hash(F.col(text_column)).alias("_row"))
+    return rows.join(differences, "_row", "left").select(*kept.columns, "n_words", "loss_difference")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how much it reads like the documents labelled as good, against the whole corpus."""
     documents, labels = tables.read(spark, folder, "documents"), tables.read(spark, folder, "labels")
-    good, texts = labels.where("quality = 1").select("doc_id"), documents.select("doc_id", "text")
+    good, texts = labels.where("quality = 1").select("doc_id").distinct(), documents.select("doc_id", "text")
     keyed = texts.select(F.xxhash64("doc_id").alias("key"), "*")
-    likely = keyed.mapInArrow(picked(key_filter(good.select(F.xxhash64("doc_id")))), keyed.schema)
-    model = train(texts, likely.join(good, "doc_id", "left_semi"))
-    return score(texts, model).select("doc_id", "n_words", "loss_difference")
+    wanted = key_filter(good.select(F.xxhash64("doc_id")))
+    # Only texts of likely targets move; each text is read once for all its roles.
+    likely = keyed.mapInArrow(picked(wanted), keyed.schema).join(good.withColumn("good", F.lit(True)), "doc_id", "left")
+    likely = tables.written(_used(likely, F.when(F.col("good"), BACKGROUND | TARGET | SCORED).otherwise(BACKGROUND | SCORED)), "likely-targets")
+    others = keyed.mapInArrow(picked(wanted, others=True), keyed.schema)
+    differences = _differences(likely.union(_used(others, F.lit(BACKGROUND | SCORED))), WEIGHT)
+    return _joined(texts, differences, "text").select("doc_id", "n_words", "loss_difference")

@@ -199,6 +199,29 @@ def test_language_models_tell_the_target(spark, empty):
     assert language_model.score(empty, model).count() == 0
 
 
+def test_every_word_and_pair_has_its_own_counts(spark):
+    # Made-up texts of common words and 150,000 words that occur once or twice.
+    rng = random.Random(11)
+    texts = [" ".join(rng.choice(WORDS) if rng.random() < 0.3 else f"w{rng.randrange(i * 500, i * 500 + 900)}" for _ in range(1000)) for i in range(300)]
+    rows = spark.createDataFrame([*enumerate(texts), (300, texts[0])], "doc_id long, text string")
+    words = [t.split() for t in [*texts, texts[0]]]
+    models = []
+    for part in (words[::3], words):
+        single, double = Counter(w for t in part for w in t), Counter(p for t in part for p in zip(t, t[1:]))
+        models.append((single, double, single.total()))
+    vocabulary = len(models[1][0]) + 1
+
+    def loss(text: list[str], single: Counter, double: Counter, total: int) -> float:
+        alone = [(single[w] + 0.5) / (total + 0.5 * vocabulary) for w in text]
+        after = [(double[a, b] + 20 * p) / (single[a] + 20) for a, b, p in zip(text, text[1:], alone[1:])]
+        return -np.log([alone[0], *after]).mean()
+
+    found = language_model.score(rows, language_model.train(rows, rows.where("doc_id % 3 = 0"))).collect()
+    assert len(found) == 301 and all(r.n_words == 1000 for r in found)
+    for r in found:
+        assert r.loss_difference == pytest.approx(loss(words[r.doc_id], *models[0]) - loss(words[r.doc_id], *models[1]), abs=1e-6)
+
+
 def test_mix_meets_its_targets(documents, empty):
     per_document, mix = mixing.mix_sources(documents, block_words=16)
     rows = per_document.collect()

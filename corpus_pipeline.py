@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from provider_analytics.llm import decontamination, jaccard_join, line_dedup, mixing, tables, toxicity
 
-MAX_TOXICITY = 0.4
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents of a toxicity of ``MAX_TOXICITY`` or more, as learnt from the labelled ones."""
+    """Drops documents that count as toxic, as learnt from the labelled ones."""
     field = toxicity.fit(toxicity.labelled_sample(docs, tables.read(spark, sf_dir, "labels"), "toxic"))
-    return toxicity.score_texts(docs, field).where(F.col("toxicity") < MAX_TOXICITY).select(*docs.columns)
+    return toxicity.score_texts(docs, field).where(F.col("toxicity") < toxicity.TOXIC_FROM).select(*docs.columns)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

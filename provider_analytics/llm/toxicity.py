@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from provider_analytics.llm import tables
 from provider_analytics.llm.textarrays import Texts, slices
 
+#: Documents of this toxicity or more count as toxic.
+TOXIC_FROM = 0.3
 BUCKETS = 1 << 18
 LIKELY = 0.1
 PREFIXES = (4, 5, 6, 7, 8, 9)
@@ -234,11 +236,11 @@ def held_out(doc_id: Column) -> Column:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: whether it was held out of training, its toxicity, and whether that reaches 0.3."""
+    """Per document: whether it was held out of training, its toxicity, and whether that reaches ``TOXIC_FROM``."""
     documents, labels = tables.read(spark, folder, "documents"), tables.read(spark, folder, "labels")
     field = fit(labelled_sample(documents, labels.where(~held_out(F.col("doc_id"))), "toxic"))
     scored = score_texts(documents.select("doc_id", "text"), field)
     return scored.select(
         "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
-        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"), "toxic_spans",
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"), "toxic_spans",
     )

@@ -14,7 +14,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from provider_analytics.llm import decontamination, jaccard_join, language_model, line_dedup, mixing, secrets, suffix_dedup, topk, toxicity, warc
+import corpus_pipeline
+from provider_analytics.llm import decontamination, jaccard_join, language_model, line_dedup, mixing, secrets, suffix_dedup, tables, topk, toxicity, warc
 from provider_analytics.llm.components import components
 from provider_analytics.llm.shingle_sets import set_keys, signatures
 
@@ -178,6 +179,16 @@ def test_toxic_words_are_learnt(spark, empty):
     assert all(r.toxicity < 0.3 for r in odd.collect()) and toxicity.score_texts(empty, field).count() == 0
 
 
+def test_no_toxic_document_stays_in_the_corpus(spark, monkeypatch):
+    # The scores are made up; the column stands for what the model would give.
+    docs = spark.createDataFrame([(1, 0.1), (2, 0.29), (3, 0.3), (4, 0.39), (5, 0.4)], "doc_id long, given double")
+    monkeypatch.setattr(tables, "read", lambda *_: None)
+    monkeypatch.setattr(toxicity, "labelled_sample", lambda *_: None)
+    monkeypatch.setattr(toxicity, "fit", lambda _: None)
+    monkeypatch.setattr(toxicity, "score_texts", lambda df, _: df.withColumn("toxicity", F.col("given")))
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, "").collect()) == [1, 2]
+
+
 def test_marginals_agree_with_all_paths():
     rng = np.random.default_rng(4)
     emission, transition = rng.normal(size=7), rng.normal(size=(2, 2))

@@ -17,6 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from provider_analytics.functions.addresses import cleaned_field
 from provider_analytics.functions.practices import bucket_test, size_bucket
 from provider_analytics.schema import ADDRESS_COLUMNS, REPORT_STATES, SIZE_BUCKETS
 
@@ -124,3 +125,17 @@ def approx_size_quantiles(sizes: DataFrame, states: Iterable[str] = REPORT_STATE
             F.col("q")[2].cast("long").alias("p99"),
         )
     )
+
+
+def address_variants(sizes: DataFrame) -> DataFrame:
+    """Practices whose addresses differ from another one's only by spelling.
+
+    Each comes as stored, with its ``physicians``, its site (the address without
+    spelling differences, as ``site_`` fields) and ``site_practices``, the
+    practices of that site.  Sites without any address are left out.
+    """
+    site = [f"site_{c}" for c in ADDRESS_COLUMNS]
+    cleaned = sizes.select(
+        *ADDRESS_COLUMNS, F.col("practice_size").alias("physicians"), *[cleaned_field(c).alias(s) for c, s in zip(ADDRESS_COLUMNS, site)]
+    ).where(F.coalesce(*site).isNotNull())
+    return cleaned.withColumn("site_practices", F.count(F.lit(1)).over(Window.partitionBy(*site))).where("site_practices >= 2")

@@ -85,3 +85,33 @@ def latest_records(providers: DataFrame) -> DataFrame:
         .filter(F.col("_rank") == 1)
         .select(*columns)
     )
+
+
+def retention(providers: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per enumeration year, how many rows were still active one, two and more years later.
+
+    A row counts on each anniversary of its enumeration up to ``as_of``; after
+    29 February that is 28 February where need be.  It is ``active`` on a day
+    unless deactivated by then without a reactivation by then.  Rows without a
+    valid enumeration date are left out; other malformed dates count as missing.
+    """
+    enumerated, deactivated, reactivated = F.col("enumerated"), F.col("deactivated"), F.col("reactivated")
+    # Rows with the same three dates share their fate: count them before they fan out over the years.
+    dates = (
+        providers.select(
+            parse_mdy("enumeration_date").alias("enumerated"), parse_mdy("deactivation_date").alias("deactivated"), parse_mdy("reactivation_date").alias("reactivated")
+        )
+        .where(enumerated <= F.lit(as_of))
+        .groupBy("enumerated", "deactivated", "reactivated")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    span = F.lit(as_of.year) - F.year(enumerated)
+    anniversary = F.add_months(enumerated, F.col("years") * 12)
+    gone = F.coalesce(deactivated <= anniversary, F.lit(False)) & (reactivated.isNull() | (reactivated > anniversary))
+    counts = (
+        dates.select("*", F.explode(F.when(span >= 1, F.sequence(F.lit(1), span))).alias("years"))
+        .where(anniversary <= F.lit(as_of))
+        .groupBy(F.year(enumerated).alias("enumeration_year"), "years")
+        .agg(F.sum("rows").alias("physicians"), F.sum(F.when(gone, 0).otherwise(F.col("rows"))).alias("active"))
+    )
+    return counts.withColumn("retention", F.col("active") / F.col("physicians"))

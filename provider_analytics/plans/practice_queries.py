@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from provider_analytics.operators import cohorts, practices
+from provider_analytics.operators import cohorts, networks, practices
 from provider_analytics.plans import tables
 from provider_analytics.schema import ADDRESS_COLUMNS, REPORT_STATES
 
@@ -82,3 +82,14 @@ def approx_practice_size_quantiles(spark: SparkSession, tables_dir: str, states=
     """Approximate p50, p90 and p99 practice size per report state."""
     # The state test is on a grouping column; it reaches the scan.
     return practices.approx_size_quantiles(sizes(spark, tables_dir), states)
+
+
+def practice_address_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Practices that are candidate duplicates of one site, spelled differently."""
+    return practices.address_variants(sizes(spark, tables_dir))
+
+
+def practice_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Practices grouped by shared phones and shared physicians."""
+    physicians = cohorts.physicians(tables.providers(spark, tables_dir), columns=["npi", *ADDRESS_COLUMNS, "practice_phone"])
+    return networks.practice_networks(physicians)

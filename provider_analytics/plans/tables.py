@@ -1,4 +1,4 @@
-"""Locating the three input tables inside a folder."""
+"""Locating the input tables inside a folder."""
 
 from __future__ import annotations
 
@@ -23,6 +23,11 @@ def providers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_providers(spark, table_path(spark, tables_dir, "providers"))
 
 
+def providers_later(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A later extract of the registry table, with fewer columns."""
+    return read_providers(spark, table_path(spark, tables_dir, "providers_later"))
+
+
 def taxonomy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The taxonomy code list of a tables folder."""
     return read_taxonomy(spark, table_path(spark, tables_dir, "taxonomy"))

@@ -89,7 +89,7 @@ def latest_snapshot(spark: SparkSession, folder: str, prefix: str = "run", marke
     raise FileNotFoundError(f"no complete snapshot under {folder}")
 
 
-def write_snapshot(df: DataFrame, folder: str, label: str | None = None) -> str:
+def write_snapshot(df: DataFrame, folder: str, label: str | None = None, partition_by: tuple[str, ...] = ()) -> str:
     """Writes ``df`` as a new Parquet snapshot under ``folder``; returns its path.
 
     A failed write removes its own partial snapshot, so earlier snapshots, and
@@ -100,7 +100,7 @@ def write_snapshot(df: DataFrame, folder: str, label: str | None = None) -> str:
     if exists(spark, path):
         raise FileExistsError(path)
     try:
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     except Exception:
         remove_own(spark, path)
         raise

@@ -9,6 +9,7 @@ of a toxic span; spans, offsets and the document's score follow from them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -131,42 +132,59 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, flo
     return float(beta[0]), float(beta[1])
 
 
-def _token_labels(features: np.ndarray, text: np.ndarray, toxic: np.ndarray, min_documents: int, min_share: float) -> np.ndarray:
+class _Part(NamedTuple):
+    """A slice of the labelled texts: their words' features, which of its texts each word is in, and the texts' labels."""
+
+    features: np.ndarray
+    text: np.ndarray
+    toxic: np.ndarray
+
+
+def _token_labels(parts: list[_Part], min_documents: int, min_share: float) -> list[np.ndarray]:
     """Words of toxic documents with a feature that ``min_documents`` documents or more hold, at least ``min_share`` of them toxic."""
     held, bad = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for column in features.T:
-        pairs = np.unique(text * BUCKETS + column)
-        held += np.bincount(pairs % BUCKETS, minlength=BUCKETS)
-        bad += np.bincount(pairs % BUCKETS, toxic[pairs // BUCKETS], minlength=BUCKETS)
+    for features, text, toxic in parts:
+        for column in features.T:
+            pairs = np.unique(text * BUCKETS + column)
+            held += np.bincount(pairs % BUCKETS, minlength=BUCKETS)
+            bad += np.bincount(pairs % BUCKETS, toxic[pairs // BUCKETS], minlength=BUCKETS)
     telling = (held >= min_documents) & (bad >= min_share * held)
-    return telling[features].any(axis=1) & (toxic[text] == 1)
+    return [(telling[features].any(axis=1) & (toxic[text] == 1)).astype(float) for features, text, toxic in parts]
 
 
-def train_field(texts: Texts, toxic: np.ndarray, epochs: int = 20, min_documents: int = 5, min_share: float = 0.7) -> Field:
-    """Fits a field to labelled texts by gradient ascent on the likelihood of the token labels."""
-    starts, ends, text, features = _features(texts)
+def train_field(texts: list[Texts], toxic: np.ndarray, epochs: int = 20, min_documents: int = 5, min_share: float = 0.7) -> Field:
+    """Fits a field to labelled texts by gradient ascent on the likelihood of the token labels.
+
+    The texts come in slices and ``toxic`` labels them all, in order.  Texts
+    don't depend on each other, so the gradient is the sum of the slices'.
+    """
+    ends = np.cumsum([len(t.offsets) - 1 for t in texts], dtype=np.int64)
+    parts = [_Part(features, text, labels) for (*_, text, features), labels in zip(map(_features, texts), np.split(toxic, ends[:-1]))]
     weights, bias, transition = np.zeros(BUCKETS), 0.0, np.zeros((2, 2))
-    if len(text) and 0 < toxic.sum() < len(toxic):
-        label = _token_labels(features, text, toxic, min_documents, min_share).astype(float)
-        same = text[1:] == text[:-1]
-        pairs = np.bincount((2 * label[:-1] + label[1:])[same].astype(int), minlength=4).reshape(2, 2) + 1.0
+    if sum(len(p.text) for p in parts) and 0 < toxic.sum() < len(toxic):
+        labels = _token_labels(parts, min_documents, min_share)
+        pairs = np.ones((2, 2))
+        for label, (_, text, _) in zip(labels, parts):
+            same = text[1:] == text[:-1]
+            pairs += np.bincount((2 * label[:-1] + label[1:])[same].astype(int), minlength=4).reshape(2, 2)
         # Pairs of labels against their chance without a link between neighbours.
         alone = np.outer(pairs.sum(1), pairs.sum(0)) / pairs.sum()
         transition = np.clip(np.log(pairs / alone), -3, 3)
-        bias = float(np.log((label.sum() + 0.5) / (len(label) - label.sum() + 0.5)))
+        positive, words = sum(label.sum() for label in labels), sum(map(len, labels))
+        bias = float(np.log((positive + 0.5) / (words - positive + 0.5)))
         # Rare positives weigh as much as the many others; each feature has its own step size.
         squares = np.full(BUCKETS, 1e-3)
         for _ in range(epochs):
-            error = label - marginals(weights[features].sum(axis=1) + bias, text, transition)
-            gradient = np.zeros(BUCKETS)
-            for column in features.T:
-                gradient += np.bincount(column, error, minlength=BUCKETS)
-            gradient -= 0.02 * weights
+            gradient = -0.02 * weights
+            for label, (features, text, _) in zip(labels, parts):
+                error = label - marginals(weights[features].sum(axis=1) + bias, text, transition)
+                for column in features.T:
+                    np.add.at(gradient, column, error)
             squares += gradient**2
             weights += 0.5 * gradient / np.sqrt(squares)
     field = Field(weights.astype(np.float32), bias, transition, (1.0, 0.0))
     if len(toxic):
-        field.scale = _logistic(field.evidence(texts)[0], toxic.astype(float))
+        field.scale = _logistic(np.concatenate([field.evidence(t)[0] for t in texts]), toxic.astype(float))
     return field
 
 
@@ -188,18 +206,20 @@ def _scorer(field: Field, text_at: int, threshold: float):
     return score
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, id_column: str = "doc_id", text_column: str = "text", max_rows: int = 3000) -> DataFrame:
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, id_column: str = "doc_id", text_column: str = "text", max_rows: int = 3000, max_bytes: int = 1 << 16) -> DataFrame:
     """About ``max_rows`` labelled texts, drawn by a hash of their ids: ``text`` and ``label``.
 
     Only labels of 0 and 1 count.  The labels are drawn first, so the documents
-    are neither sorted nor moved.  Texts of more than 64 KiB are left out.
+    are neither sorted nor moved.  ``max_bytes`` bounds a sampled text: longer
+    ones aren't learnt from, though they are scored like all others.  Both
+    bounds together limit what :func:`fit` holds in memory.
     """
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(id_column).alias("_id"), F.col(label).cast("int").alias("label"))
     share = min(1.0, max_rows / max(1, known.count()))
     drawn = known.where(F.pmod(F.xxhash64(F.lit("sample"), "_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     return (
         documents.select(F.col(id_column).alias("_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-        .where(F.octet_length("text") <= 1 << 16)
+        .where(F.octet_length("text") <= max_bytes)
         .join(F.broadcast(drawn), "_id")
         .select("text", "label")
     )
@@ -211,10 +231,9 @@ def fit(sample: DataFrame) -> Field:
     Without rows of both labels the field finds nothing toxic beyond the share
     of toxic rows in the sample.
     """
-    rows = sample.groupBy("text").agg(F.max("label").alias("label")).toPandas().sort_values("text", ignore_index=True)
-    column = pa.array(rows["text"], pa.large_string())
-    texts = next((t for *_, t in slices(column, 1 << 60)), Texts(np.zeros(0, np.uint8), np.zeros(1, np.int64)))
-    return train_field(texts, rows["label"].to_numpy(dtype=np.int64))
+    rows = sample.groupBy("text").agg(F.max("label").alias("label")).toArrow().sort_by("text")
+    texts = [texts for *_, texts in slices(rows.column("text").combine_chunks())]
+    return train_field(texts, rows.column("label").to_numpy().astype(np.int64))
 
 
 def score_texts(documents: DataFrame, field: Field, text_column: str = "text", span_threshold: float = 0.5) -> DataFrame:

@@ -22,6 +22,8 @@ from provider_analytics.llm.textarrays import slices
 
 COUNTER_BITS, SKETCH_BITS = 20, 2048
 ROWS_PER_BUCKET = 4000
+# Signatures that a task holds before it passes them on.
+HELD = 1 << 18
 # Share of single comparisons that must find a link for another round of them.
 WORTHWHILE = 0.05
 Batches = Iterator[pa.RecordBatch]
@@ -60,7 +62,7 @@ def _signed(common, buckets: int) -> Callable[[Batches], Batches]:
 
     Signatures that two sets of the task share need no further question and go
     on as ``known``.  Of each signature, one set asks whether others have it, so
-    a bucket gets one entry per task however many sets share a signature.
+    however many sets share a signature, few of them meet in its bucket.
     """
 
     def sign(batches: Batches) -> Batches:
@@ -91,7 +93,7 @@ def _signed(common, buckets: int) -> Callable[[Batches], Batches]:
                 seen = np.concatenate([seen, keys[fresh]])
                 if fresh[owner].any():
                     parts.append(np.stack([names, keys[owner]], axis=1)[fresh[owner]])
-                if sum(map(len, parts)) > 1 << 21:
+                if sum(map(len, parts)) > HELD:
                     yield packed()
                     parts.clear()
         if parts:

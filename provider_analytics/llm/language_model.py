@@ -3,7 +3,9 @@
 Two bigram models share one vocabulary and one shape.  The target model counts
 the wanted documents, the background model counts them all.  Per word, the
 difference of the two models' losses (cross-entropy difference) rates a
-document: below 0, it reads more like the target.
+document: below 0, it reads more like the target.  A document's own words are
+taken out of both models before they rate it, so that being wanted doesn't make
+it look wanted.
 
 Every word and every pair of neighbouring words has counts of its own, under a
 64-bit hash.  They are spread over the cluster in parts, whose number grows with
@@ -28,7 +30,7 @@ from provider_analytics.llm.keys import key_filter, picked
 from provider_analytics.llm.textarrays import BASE, Texts, mixed, slices
 
 TOKENS_AT_ONCE, TEXTS_AT_ONCE = 1 << 20, 30_000
-PART_TOKENS, LEAST_PARTS = 1 << 21, 64
+PART_TOKENS, LEAST_PARTS = 1 << 20, 64
 #: What makes up at least this share of all tokens is common.
 COMMON_SHARE = 1 / 4096
 BACKGROUND, TARGET, SCORED = 1, 2, 4
@@ -130,6 +132,12 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(found, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
+def _own_counts(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """How often each token's key occurs in the token's own text."""
+    _, at, n = np.unique(mixed(keys + mixed(text)), return_inverse=True, return_counts=True)
+    return n[at].astype(np.uint32)
+
+
 def _dealt(words: Broadcast, pairs: Broadcast, parts: int):
     """Tokens by part: each distinct pair with its word and counts, then the scored tokens in the order of their pairs."""
 
@@ -139,6 +147,8 @@ def _dealt(words: Broadcast, pairs: Broadcast, parts: int):
             anywhere = pairs.value.find(tokens.pair)[0] | ((tokens.pair == tokens.word) & words.value.find(tokens.word)[0])
             route[anywhere] = mixed(tokens.rows.view(np.uint64)[tokens.text[anywhere]] + np.flatnonzero(anywhere).astype(np.uint64))
             part = (route % np.uint64(parts)).astype(np.int64)
+            own_counts = [_own_counts(keys, tokens.text) for keys in (tokens.word, tokens.pair)]
+            lengths = np.bincount(tokens.text, minlength=len(tokens.rows)).astype(np.uint32)
             order = np.lexsort((tokens.pair, part))
             cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
             blocks = []
@@ -152,7 +162,8 @@ def _dealt(words: Broadcast, pairs: Broadcast, parts: int):
                 scored = roles & SCORED > 0
                 held, text_at = np.unique(text[scored], return_inverse=True)
                 ends = (text_at * 2 + tokens.last[at][scored]).astype(np.uint16)
-                arrays = [word, word_at.astype(np.uint32), pair[heads], *sums, tokens.rows[held], ends]
+                own = [c[at][scored] for c in own_counts]
+                arrays = [word, word_at.astype(np.uint32), pair[heads], *sums, tokens.rows[held], tokens.roles[held].astype(np.uint8), lengths[held], ends, *own]
                 blocks.append([int(part[at[0]]), *map(_packed, arrays)])
                 if len(blocks) == 64:
                     yield _block_batch(blocks)
@@ -163,7 +174,10 @@ def _dealt(words: Broadcast, pairs: Broadcast, parts: int):
     return deal
 
 
-BLOCK = {"word": np.uint64, "word_at": np.uint32, "pair": np.uint64, "background": np.uint32, "target": np.uint32, "scored": np.uint32, "rows": np.int64, "ends": np.uint16}
+BLOCK = {
+    "word": np.uint64, "word_at": np.uint32, "pair": np.uint64, "background": np.uint32, "target": np.uint32, "scored": np.uint32,
+    "rows": np.int64, "roles": np.uint8, "lengths": np.uint32, "ends": np.uint16, "own_word": np.uint32, "own_pair": np.uint32,
+}
 
 
 def _block_batch(blocks: list[list]) -> pa.RecordBatch:
@@ -186,18 +200,19 @@ def _rated(words: Broadcast, pairs: Broadcast, totals: np.ndarray, vocabulary: i
             known, place = common.find(found)
             counts[:, known] = common.counts[:, place]
             sums.append(counts[:, at])
-        of_word, of_pair = sums
-        of_pair[:, first] = 0
-        # The word's own chance stands in for ``weight`` more pairs; a first word has no other.
-        alone = (of_word + 0.5) / (totals[:, None] + 0.5 * vocabulary)
-        background, target = np.log(of_pair + weight * alone)
-        before_background, before_target = np.log(of_word + weight)
-        # A word's count also divides those of the pairs that it begins.
-        value = np.repeat(background - target, every["scored"])
-        begins = np.repeat(before_target - before_background, every["scored"])
-        value += np.where(every["ends"] & 1, 0.0, begins)
         offsets = np.cumsum([0, *map(len, blocks["rows"])])[:-1]
         text = (every["ends"] >> 1) + np.repeat(offsets, [len(e) for e in blocks["ends"]])
+        pair_at, inside = np.repeat(np.arange(len(word)), every["scored"]), ~every["ends"] & 1
+        value = np.zeros(len(text))
+        for i, (role, sign) in enumerate(((BACKGROUND, 1), (TARGET, -1))):
+            # What the text itself gave to this model.
+            counted = (every["roles"] & role > 0)[text]
+            of_word = sums[0][i][pair_at] - counted * every["own_word"]
+            of_pair = np.where(first[pair_at], 0, sums[1][i][pair_at] - counted * every["own_pair"])
+            # The word's own chance stands in for ``weight`` more pairs; a first word has no other.
+            alone = (of_word + 0.5) / (totals[i] - counted * every["lengths"][text] + 0.5 * vocabulary)
+            # A word's count also divides those of the pairs that it begins.
+            value += sign * (np.log(of_pair + weight * alone) - inside * np.log(of_word + weight))
         n = np.bincount(text, minlength=len(every["rows"]))
         return pa.table({"_row": every["rows"], "difference": np.bincount(text, value, len(every["rows"])), "n": n.astype(np.int64)})
 
@@ -243,13 +258,25 @@ def _differences(rows: DataFrame, weight: float) -> DataFrame:
 def score(documents: DataFrame, models: Models, text_column: str = "text") -> DataFrame:
     """``documents`` with ``n_words`` and ``loss_difference``, the mean over a text's words.
 
-    Empty and null texts have no words and a null difference.  Input columns of
+    For documents that the models haven't counted; :func:`score_corpus` rates
+    those that they have.  Empty and null texts have no words and a null difference.  Input columns of
     those two names are replaced; an empty table stays empty.
     """
     rows = _used(models.documents, F.lit(BACKGROUND), models.text_column).union(_used(models.wanted, F.lit(TARGET), models.text_column))
     return _joined(documents, _differences(rows.union(_used(documents, F.lit(SCORED), text_column)), models.weight), text_column)
 
 
+def score_corpus(documents: DataFrame, wanted: Column, text_column: str = "text", weight: float = WEIGHT) -> DataFrame:
+    """As :func:`score`, by models of ``documents`` themselves and of those that are ``wanted``.
+
+    Each document is rated without its own counts, so whether it is wanted
+    itself makes no difference; copies of it still count.  Equal texts get one
+    rating, the mean of theirs.
+    """
+    roles = F.when(wanted, BACKGROUND | TARGET | SCORED).otherwise(BACKGROUND | SCORED)
+    return _joined(documents, _differences(_used(documents, roles, text_column), weight), text_column)
+
+
 def _joined(documents: DataFrame, differences: DataFrame, text_column: str) -> DataFrame:
     kept = documents.select(*[c for c in documents.columns if c.lower() not in ("n_words", "loss_difference")])
     n_words = F.coalesce(F.regexp_count(F.col(text_column), F.lit(tables.WORD)), F.lit(0)).cast("long")

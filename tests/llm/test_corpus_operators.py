@@ -233,6 +233,26 @@ def test_every_word_and_pair_has_its_own_counts(spark):
         assert r.loss_difference == pytest.approx(loss(words[r.doc_id], *models[0]) - loss(words[r.doc_id], *models[1]), abs=1e-6)
 
 
+def test_own_words_do_not_count(spark):
+    texts = [prose(60, i) if i else " ".join(["again", "and"] * 20) for i in range(40)]
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    scores = lambda wanted: {r.doc_id: r.loss_difference for r in language_model.score_corpus(rows, wanted).collect()}
+    without, found = scores(F.col("doc_id").isin(2, 5, 6)), scores(F.col("doc_id").isin(0, 2, 5, 6))
+    assert found[0] == pytest.approx(without[0], abs=1e-9) and found[1] != without[1]
+    words = [t.split() for t in texts]
+    vocabulary = len({w for t in words for w in t}) + 1
+
+    def loss(i: int, model: list[int]) -> float:
+        others = [words[j] for j in model if j != i]
+        single, double = Counter(w for t in others for w in t), Counter(p for t in others for p in zip(t, t[1:]))
+        alone = [(single[w] + 0.5) / (single.total() + 0.5 * vocabulary) for w in words[i]]
+        after = [(double[a, b] + 20 * p) / (single[a] + 20) for a, b, p in zip(words[i], words[i][1:], alone[1:])]
+        return -np.log([alone[0], *after]).mean()
+
+    for i in range(40):
+        assert found[i] == pytest.approx(loss(i, [0, 2, 5, 6]) - loss(i, list(range(40))), abs=1e-6)
+
+
 def test_mix_meets_its_targets(documents, empty):
     per_document, mix = mixing.mix_sources(documents, block_words=16)
     rows = per_document.collect()

@@ -295,9 +295,10 @@ def drop_repeated_strings(documents: DataFrame, length: int = 400, id_column: st
 
 
 def repeated_string_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its bytes, those removed as repeated strings, in how many spans, and the SHA-256 of the rest."""
+    """Per document: its bytes, those removed as repeated strings, in how many spans, the SHA-256 of the rest, and whether it has any."""
     cleaned = drop_repeated_strings(tables.read(spark, folder, "documents").select("doc_id", "text"))
     total = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return cleaned.select(
-        "doc_id", total.alias("n_bytes"), (total - F.octet_length("kept")).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id", total.alias("n_bytes"), (total - F.octet_length("kept")).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("removed") > 0).alias("has_repeats"),
     )

@@ -225,7 +225,8 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return manifest.select("file").repartition("file").mapInArrow(load, RECORDS)
+    # A given number of parts stays as it is: Spark would merge so short a list into one.
+    return manifest.select("file").repartition(max(1, manifest.count()), "file").mapInArrow(load, RECORDS)
 
 
 def page_archive_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,22 +55,30 @@ def read_csv_strings(
     An empty quoted field is null unless ``empty_as_null`` is off.
     """
     header = read_header(spark, path)
+    reader = spark.read.option("multiLine", "true" if multi_line else "false")
+    df = _renamed(_text_columns(reader, header, empty_as_null).csv(path), header, rename, empty_as_null)
+    return df if columns is None else df.select(*columns)
+
+
+def stream_csv_strings(
+    spark: SparkSession, path: str, header_path: str, rename: Mapping[str, str], max_files_per_trigger: int
+) -> DataFrame:
+    """:func:`read_csv_strings` over the CSV files arriving under ``path``, all with the header of ``header_path``."""
+    header = read_header(spark, header_path)
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _renamed(_text_columns(reader, header, empty_as_null=True).csv(path), header, rename, empty_as_null=True)
+
+
+def _text_columns(reader, header: list[str], empty_as_null: bool):
+    """A batch or stream reader of headered CSV with the given columns as text."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
-    df = (
-        spark.read.options(**READ_OPTIONS)
-        .option("multiLine", "true" if multi_line else "false")
-        # What an unquoted empty field is read as; a quoted one is ''.
-        .option("nullValue", "" if empty_as_null else "\0")
-        .schema(schema)
-        .csv(path)
-    )
-    if empty_as_null:
-        df = df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in header])
-    if rename:
-        df = df.select(*[F.col(f"`{c}`").alias(rename.get(c, c)) for c in header])
-    if columns is not None:
-        df = df.select(*columns)
-    return df
+    # What an unquoted empty field is read as; a quoted one is ''.
+    return reader.options(**READ_OPTIONS).option("nullValue", "" if empty_as_null else "\0").schema(schema)
+
+
+def _renamed(df: DataFrame, header: list[str], rename: Mapping[str, str] | None, empty_as_null: bool) -> DataFrame:
+    value = lambda c: F.nullif(F.col(f"`{c}`"), F.lit("")) if empty_as_null else F.col(f"`{c}`")
+    return df.select(*[value(c).alias((rename or {}).get(c, c)) for c in header])
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -23,27 +23,28 @@ from provider_analytics.schema import (
 from provider_analytics.sources.csv import read_csv_strings
 
 
-def _is_csv(path: str) -> bool:
+def is_csv(path: str) -> bool:
+    """True for a CSV file or a folder of them, by its name."""
     return path.rstrip("/").lower().endswith(".csv")
 
 
 def read_providers(spark: SparkSession, path: str) -> DataFrame:
     """The registry as stored: Parquet, or the registry CSV with raw headers."""
-    if _is_csv(path):
+    if is_csv(path):
         return read_csv_strings(spark, path, rename=RAW_HEADERS)
     return spark.read.parquet(path)
 
 
 def read_taxonomy(spark: SparkSession, path: str) -> DataFrame:
     """The taxonomy code list as stored (definitions may hold line breaks)."""
-    if _is_csv(path):
+    if is_csv(path):
         return read_csv_strings(spark, path, multi_line=True, rename=RAW_TAXONOMY_HEADERS)
     return spark.read.parquet(path)
 
 
 def read_deactivations(spark: SparkSession, path: str) -> DataFrame:
     """The deactivation report as stored."""
-    if _is_csv(path):
+    if is_csv(path):
         return read_csv_strings(spark, path, rename=RAW_DEACTIVATION_HEADERS)
     return spark.read.parquet(path)
 

@@ -31,9 +31,10 @@ from pyspark.sql.streaming import StreamingQuery
 from provider_analytics.operators import classifications as cls
 from provider_analytics.operators import cohorts, lifecycle
 from provider_analytics.plans.headcount_queries import cohort_events
-from provider_analytics.schema import REPORT_STATES, TAXONOMY_SLOTS, WINDOW_END, WINDOW_START
+from provider_analytics.schema import RAW_HEADERS, REPORT_STATES, TAXONOMY_SLOTS, WINDOW_END, WINDOW_START
 from provider_analytics.sinks.files import latest_snapshot, remove_own, write_snapshot
-from provider_analytics.sources.registry import load_providers, quarantined_rows
+from provider_analytics.sources.csv import stream_csv_strings
+from provider_analytics.sources.registry import is_csv, load_providers, quarantined_rows
 
 
 def stream_source(path: str) -> str:
@@ -52,14 +53,17 @@ def stream_source(path: str) -> str:
 def registry_stream(
     spark: SparkSession, source: str, schema_path: str | None = None, max_files_per_trigger: int = 1000
 ) -> DataFrame:
-    """Registry rows of the Parquet files arriving under ``source``.
+    """Registry rows of the Parquet or CSV files arriving under ``source``.
 
     The schema comes from ``schema_path`` (default ``source``), a registry
-    file or folder read for its footers only.  ``max_files_per_trigger`` caps
+    file or folder read for its footers or header only.  If its name ends in
+    ``.csv``, the arriving files are the registry's headered CSV.  ``max_files_per_trigger`` caps
     how many new files one micro-batch takes, so a large backlog is worked
     off in batches of bounded size rather than all at once or one file at a
     time.
     """
+    if is_csv(schema_path or source):
+        return stream_csv_strings(spark, stream_source(source), schema_path or source, RAW_HEADERS, max_files_per_trigger)
     schema = spark.read.parquet(schema_path or source).schema
     return (
         spark.readStream.schema(schema)

@@ -10,7 +10,9 @@ from fixtures import EDGE_ROWS, EDGE_TAXONOMY, providers_frame, taxonomy_frame
 from provider_analytics.operators import classifications as cls
 from provider_analytics.operators import cohorts, lifecycle
 from provider_analytics.plans.headcount_queries import cohort_events
-from provider_analytics.schema import TAXONOMY_SLOTS
+from provider_analytics.plans import classification_queries, headcount_queries, stream_queries
+from provider_analytics.schema import RAW_HEADERS, TAXONOMY_SLOTS
+from provider_analytics.sources.csv import write_csv
 from provider_analytics.sources.registry import load_providers, load_taxonomy
 from provider_analytics.streaming import registry_streams as rs
 
@@ -114,3 +116,19 @@ def test_stream_source_paths(tmp_path):
     assert rs.stream_source(f"{folder}/*") == f"{folder}/*"
     assert rs.stream_source(str(table)) == f"{tmp_path}/providers.parque[t]"
     assert rs.stream_source("hdfs://namenode/landing/") == "hdfs://namenode/landing"
+
+
+def test_streams_read_a_folder_of_csv_only(spark, workdir):
+    headers = {name: raw for raw, name in RAW_HEADERS.items()}
+    # A malformed date outside the headcount cohort, and an empty field, which is no value.
+    rows = providers_frame(spark, [*EDGE_ROWS, *EXTRA_ROWS, ("14", "", "7 Q ST", "", {1: "20A", 2: ""}, "03/02/2017", "", None)])
+    write_csv(rows.select(*[rows[c].alias(headers[c]) for c in rows.columns]).repartition(3), f"{workdir}/providers.csv")
+    write_csv(taxonomy_frame(spark, EDGE_TAXONOMY), f"{workdir}/taxonomy.csv")
+    typed = stream_queries.registry_stream_ingest(spark, workdir)
+    assert row_multiset(typed.collect()) == row_multiset(load_providers(rows.replace("", None)).select(*typed.columns).collect())
+    for streamed, batch in (
+        (stream_queries.streaming_daily_physician_headcount, headcount_queries.daily_physician_headcount),
+        (stream_queries.streaming_classification_counts, classification_queries.classification_counts),
+    ):
+        expected = batch(spark, workdir)
+        assert row_multiset(streamed(spark, workdir).select(*expected.columns).collect()) == row_multiset(expected.collect())

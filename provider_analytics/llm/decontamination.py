@@ -1,8 +1,9 @@
 """Finds training documents that hold benchmark items, also edited or paraphrased.
 
-Short word sequences of the items are the seeds.  Passages of documents that hold
-a seed are cut out and aligned word by word (Smith-Waterman) with every item that
-they share a seed with, however common that seed is.
+Short word sequences of the items are the seeds, also with one word skipped.
+Passages of documents that hold a seed are cut out and aligned word by word
+(Smith-Waterman) with every item that they share enough seeds with: longer items
+take more, so a common phrase alone leads to no alignment.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provider_analytics.llm import tables
-from provider_analytics.llm.textarrays import Texts, shingles, slices
+from provider_analytics.llm.textarrays import BASE, Texts, mixed, slices
 
 FILTER_BITS = 24
 MATCH, MISMATCH, GAP = 2.0, -1.0, 1.0
+#: A passage must share one seed for each so many words of an item.  One like enough to count shares more than twice as many.
+WORDS_PER_SEED = 5
 
 
 def _hashed(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -31,16 +34,33 @@ def _list(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
 
 
+def _seeds(words: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of ``n`` words that follow each other in one text, one more between them at most, and the number of their first word."""
+    found, at = [], []
+    for skipped in range(1, n + 1):
+        taken = [i for i in range(n + 1) if i != skipped]
+        first = np.flatnonzero(text[taken[-1] :] == text[: max(0, len(text) - taken[-1])])
+        total = np.zeros(len(first), dtype=np.uint64)
+        for i in taken:
+            total = total * BASE + words[first + i]
+        found.append(mixed(total))
+        at.append(first)
+    found, at = np.concatenate(found), np.concatenate(at)
+    order = np.argsort(at, kind="stable")
+    return found[order], at[order]
+
+
 def _items(seed_words: int):
     def items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, texts in slices(batch.column(1)):
+            for first, end, texts in slices(batch.column(2)):
                 words, text = _hashed(texts)
-                seeds, at = shingles(words, text, seed_words)
+                seeds, at = _seeds(words, text, seed_words)
                 rows = np.arange(end - first + 1)
+                columns = [batch.column(i).slice(first, end - first) for i in (0, 1)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, end - first), _list(words.view(np.int64), np.searchsorted(text, rows)), _list(seeds.view(np.int64), np.searchsorted(text[at], rows))],
-                    ["item", "words", "seeds"],
+                    [*columns, _list(words.view(np.int64), np.searchsorted(text, rows)), _list(seeds.view(np.int64), np.searchsorted(text[at], rows))],
+                    ["key", "item", "words", "seeds"],
                 )
 
     return items
@@ -54,7 +74,7 @@ def _passages(known, seed_words: int, reach: int):
         for batch in batches:
             for first, _, texts in slices(batch.column(2)):
                 words, text = _hashed(texts)
-                seeds, at = shingles(words, text, seed_words)
+                seeds, at = _seeds(words, text, seed_words)
                 hit = np.flatnonzero(bits[(seeds >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
                 seeds, at = seeds[hit], at[hit]
                 if not len(at):
@@ -63,7 +83,7 @@ def _passages(known, seed_words: int, reach: int):
                 heads, tails = np.flatnonzero(new), np.append(np.flatnonzero(new)[1:], len(at)) - 1
                 owner = text[at[heads]]
                 begin = np.maximum(at[heads] - reach, np.searchsorted(text, owner))
-                stop = np.minimum(at[tails] + seed_words + reach, np.searchsorted(text, owner, side="right"))
+                stop = np.minimum(at[tails] + seed_words + 1 + reach, np.searchsorted(text, owner, side="right"))
                 long = stop - begin
                 inside = np.repeat(begin - np.concatenate([[0], np.cumsum(long)[:-1]]), long) + np.arange(long.sum())
                 rows = pa.array(owner + first)
@@ -132,13 +152,13 @@ def benchmark_matches(
     """
     spark = documents.sparkSession
     kind = benchmark.schema[item_column].dataType.simpleString()
+    keyed = benchmark.select(F.xxhash64(item_column, item_text_column).alias("key"), F.col(item_column).alias("item"), F.col(item_text_column).alias("text"))
     items = tables.written(
-        benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).alias("text")).mapInArrow(
-            _items(seed_words), f"item {kind}, words array<long>, seeds array<long>"
-        ).where(F.size("seeds") > 0),
+        keyed.dropDuplicates(["key"]).mapInArrow(_items(seed_words), f"key long, item {kind}, words array<long>, seeds array<long>").where(F.size("seeds") > 0),
         "benchmark-items",
     )
-    seeds = items.select("item", F.explode(F.array_distinct("seeds")).alias("seed"))
+    needed = F.greatest(F.lit(1), F.floor(F.size("words") / WORDS_PER_SEED))
+    seeds = items.select("key", needed.alias("needed"), F.explode(F.array_distinct("seeds")).alias("seed"))
     # A fixed number of bits tells most other word sequences from seeds; the join below is exact.
     bits = np.zeros(1 << FILTER_BITS, dtype=bool)
     bits[seeds.select(F.shiftrightunsigned("seed", 64 - FILTER_BITS).cast("int").alias("bit")).distinct().toArrow().column(0).to_numpy()] = True
@@ -153,9 +173,10 @@ def benchmark_matches(
         "benchmark-passages",
     )
     held = passages.select("_id", "_row", "start", F.explode(F.array_distinct("seeds")).alias("seed"))
-    pairs = held.join(seeds, "seed").select("_id", "_row", "start", "item").distinct()
+    met = held.join(seeds, "seed").groupBy("_id", "_row", "start", "key").agg(F.count(F.lit(1)).alias("n"), F.first("needed").alias("needed"))
+    pairs = met.where("n >= needed").select("_id", "_row", "start", "key")
     same = tables.same_row(pairs, passages) & (pairs["start"] == passages["start"])
-    joined = pairs.join(passages, same).select(pairs["_id"], pairs["_row"], "item", "passage").join(items.select("item", "words"), "item")
+    joined = pairs.join(passages, same).select(pairs["_id"], pairs["_row"], "key", "passage").join(items.select("key", "item", "words"), "key")
     return (
         joined.select("_id", "_row", "item", "words", "passage")
         .mapInArrow(_align(min_similarity), f"_id {id_type}, _row long, item {kind}, similarity double")

@@ -141,7 +141,9 @@ def test_archives_return_every_record(spark, workdir):
     rows = [(1, "http://a/ b", page), (2, None, page), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", ""), (None, "u", page)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     manifest = warc.write_archives(pages, f"{workdir}/a", "page_id", "url", "html", roll_bytes=600)
-    found = warc.read_archives(manifest, f"{workdir}/a").collect()
+    read = warc.read_archives(manifest, f"{workdir}/a")
+    assert manifest.count() > 2 and read.select(F.spark_partition_id()).distinct().count() > 1
+    found = read.collect()
     text = {r.id: bytes(r.payload).decode() for r in found if r.payload is not None}
     assert {(r.id, text[r.refers_to or r.id], r.refers_to) for r in found} == {
         (None if i is None else str(i), html or "", "2" if html == page and i != 2 else None) for i, _, html in rows
@@ -288,3 +290,19 @@ def test_edited_items_are_found_however_common(spark):
     texts = [item, *[prose(20, 960 + i) + " " + edited(item, 4) for i in range(20)], prose(60, 990)]
     found = decontamination.benchmark_matches(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), benchmark)
     assert sorted(r.doc_id for r in found.collect()) == list(range(21))
+
+
+def test_leaks_equal_alignment_of_all_pairs(spark):
+    # Made-up items, one without an id, in documents with every nth word changed or dropped, and common phrases.
+    items = [(i if i else None, prose(8 + 3 * i, 1200 + i)) for i in range(8)]
+    dropped = lambda text, every: " ".join(w for i, w in enumerate(text.split()) if i % every)
+    texts = [f"{prose(30, 7 * i + n)} {edit(item, n)} {prose(30, 7 * i - n)}" for i, (_, item) in enumerate(items) for n in (2, 3, 4, 7) for edit in (edited, dropped)]
+    texts += [" ".join(item.split()[:4]) + " " + prose(40, 1300 + i) for i, (_, item) in enumerate(items)]
+    words = {w: i for i, w in enumerate({w for t in [*texts, *[t for _, t in items]] for w in t.split()})}
+    numbers = lambda text: np.array([words[w] for w in text.split()])
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in items if decontamination.alignment(numbers(item), numbers(text)) >= 0.5}
+    found = decontamination.benchmark_matches(
+        spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+    assert len(expected) > 40 and any(i is None for _, i in expected)

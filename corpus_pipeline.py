@@ -5,22 +5,31 @@ Each stage takes the documents that the one before it kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provider_analytics.llm import decontamination, jaccard_join, line_dedup, mixing, tables, toxicity
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Id and text, and all other columns in one, where their names clash with none that a stage adds."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("_others"))
+
+
+def _unpacked(packed: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, some of them ``changed``."""
+    return packed.select(*[changed.get(c, F.col("text") if c == "text" else F.col("_others")[c]).alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that count as toxic, as learnt from the labelled ones."""
     field = toxicity.fit(toxicity.labelled_sample(docs, tables.read(spark, sf_dir, "labels"), "toxic"))
-    return toxicity.score_texts(docs, field).where(F.col("toxicity") < toxicity.TOXIC_FROM).select(*docs.columns)
+    return _unpacked(toxicity.score_texts(_packed(docs), field).where(F.col("toxicity") < toxicity.TOXIC_FROM), docs)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops lines that ten documents or more share.  A document that has nothing else stays, empty."""
-    cleaned = line_dedup.drop_common_lines(docs)
-    return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    return _unpacked(line_dedup.drop_common_lines(_packed(docs)), docs, n_chars=F.char_length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provider_analytics.llm import tables
+from provider_analytics.llm.keys import key_filter, picked
 from provider_analytics.llm.textarrays import BASE, Texts, mixed, slices
 
 FILTER_BITS = 24
@@ -189,9 +190,13 @@ def benchmark_matches(
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``documents`` without those that hold a benchmark item; other rows and all columns stay as they are."""
     matches = benchmark_matches(documents, benchmark, id_column=id_column, text_column=text_column)
-    matches = matches.select(F.col(id_column).alias("_id"), "_row").distinct()
-    rows = documents.select(F.col(id_column).alias("_id"), tables.row_hash(F.col(text_column)).alias("_row"), F.struct("*").alias("_document"))
-    return rows.join(matches, tables.same_row(rows, matches), "left_anti").select("_document.*")
+    matches = tables.written(matches.select(F.xxhash64(id_column, "_row").alias("_key"), F.col(id_column).alias("_id"), "_row").distinct(), "contaminated")
+    row = tables.row_hash(F.col(text_column))
+    rows = documents.select(F.xxhash64(id_column, row).alias("_key"), F.col(id_column).alias("_id"), row.alias("_row"), F.struct("*").alias("_document"))
+    # Most documents aren't even likely matches and stay where they are.
+    wanted = key_filter(matches.select("_key"))
+    likely, others = [rows.mapInArrow(picked(wanted, others), rows.schema) for others in (False, True)]
+    return likely.join(matches, tables.same_row(likely, matches), "left_anti").union(others).select("_document.*")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,8 @@ from provider_analytics.llm.shingle_sets import set_keys, shingle_sets, signatur
 from provider_analytics.llm.textarrays import slices
 
 COUNTER_BITS, SKETCH_BITS = 20, 2048
+# A second sketch of fixed size, small enough to stay with a set wherever it goes.
+DIGEST = [f"digest_{i}" for i in range(8)]
 ROWS_PER_BUCKET = 4000
 # Signatures that a task holds before it passes them on.
 HELD = 1 << 18
@@ -152,7 +154,11 @@ def _contents(wanted) -> Callable[[Batches], Batches]:
                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(values))
                     for ends, values in ((ends // 64, words), (np.cumsum(sizes), found.view(np.int64)))
                 ]
-                yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(sizes), *lists], ["set", "size", "sketch", "shingles"])
+                bits = 64 * len(DIGEST)
+                at = np.repeat(np.arange(len(sizes)) * bits, sizes) + (found % np.uint64(bits)).astype(np.int64)
+                digests = np.packbits((np.bincount(at, minlength=len(sizes) * bits) & 1).astype(np.uint8)).view(np.int64).reshape(-1, len(DIGEST))
+                columns = [pa.array(keys[keep].view(np.int64)), pa.array(sizes), *lists, *[pa.array(np.ascontiguousarray(d)) for d in digests.T]]
+                yield pa.RecordBatch.from_arrays(columns, ["set", "size", "sketch", "shingles", *DIGEST])
 
     return contents
 
@@ -170,6 +176,12 @@ def _differing_bins() -> Column:
     return F.when(F.size(a) == F.size(b), count(a, b)).otherwise(count(folded(a), folded(b)))
 
 
+def _may_be_linked(differing: Column, quarters: Column) -> Column:
+    """Whether sets that differ in at least so many shingles can have a similarity of ``quarters`` / 4."""
+    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    return (smaller * 4 >= larger * quarters) & (differing * (4 + quarters) <= (smaller + larger) * (4 - quarters))
+
+
 def _linked(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets with a similarity of ``quarters`` / 4 or more.
 
@@ -211,7 +223,7 @@ def similar_sets(texts: DataFrame) -> DataFrame:
         "shared-signatures",
     )
     contents = tables.written(
-        texts.mapInArrow(_contents(key_filter(groups.select("set"))), "set long, size long, sketch array<long>, shingles array<long>"),
+        texts.mapInArrow(_contents(key_filter(groups.select("set"))), "set long, size long, sketch array<long>, shingles array<long>, " + ", ".join(f"{d} long" for d in DIGEST)),
         "shared-sets",
     )
     links, placed, trial = None, groups.withColumn("component", F.col("set")), 0
@@ -246,13 +258,20 @@ def _remaining(left: DataFrame, links: DataFrame | None, contents: DataFrame) ->
     members = left.join(follows, "set", "left").withColumn("head", F.coalesce("head", "set")).join(wide, "head", "left").withColumn("wide", F.coalesce("wide", F.lit(0)))
     members = tables.written(members.select("signature", "set", "component", "head", "wide"), "represented")
 
-    def side(name: str, *columns: str) -> DataFrame:
+    # Each group reaches a distance of 1/4 from its representative.
+    quarters = 3 - F.col("wide_a") - F.col("wide_b")
+    digests = contents.select(F.col("set").alias("head"), "size", *DIGEST).dropDuplicates(["head"])
+    differing = sum(F.bit_count(F.col(f"{d}_a").bitwiseXOR(F.col(f"{d}_b"))) for d in DIGEST)
+
+    def side(name: str, *columns: str, members: DataFrame = members) -> DataFrame:
         return members.select("signature", *[F.col(c).alias(f"{c}_{name}") for c in columns]).distinct()
 
     unlike = F.col("component_a") != F.col("component_b")
-    met = side("a", "head", "component", "wide").join(side("b", "head", "component", "wide"), "signature").where(unlike & (F.col("head_a") < F.col("head_b")))
-    # Each group reaches a distance of 1/4 from its representative.
-    near = _linked(met.select(F.col("head_a").alias("a"), F.col("head_b").alias("b"), (3 - F.col("wide_a") - F.col("wide_b")).alias("quarters")).distinct(), contents)
+    # Pairs that the digests rule out are never made, however many sets share a signature.
+    known = tables.written(members.select("signature", "head", "component", "wide").distinct().join(digests, "head"), "digests")
+    a, b = [side(name, "head", "component", "wide", "size", *DIGEST, members=known) for name in "ab"]
+    met = a.join(b, "signature").where(unlike & (F.col("head_a") < F.col("head_b")) & _may_be_linked(differing, quarters))
+    near = _linked(met.select(F.col("head_a").alias("a"), F.col("head_b").alias("b"), quarters.alias("quarters")).distinct(), contents)
     pairs = side("a", "set", "head", "component").join(near.toDF("head_a", "head_b"), "head_a").join(side("b", "set", "head", "component"), ["signature", "head_b"])
     return links.union(_linked(pairs.where(unlike).select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), F.lit(3).alias("quarters")).distinct(), contents))
 

@@ -260,20 +260,24 @@ def _remaining(left: DataFrame, links: DataFrame | None, contents: DataFrame) ->
 
     # Each group reaches a distance of 1/4 from its representative.
     quarters = 3 - F.col("wide_a") - F.col("wide_b")
-    digests = contents.select(F.col("set").alias("head"), "size", *DIGEST).dropDuplicates(["head"])
+    digests = contents.select("set", "size", *DIGEST).dropDuplicates(["set"])
     differing = sum(F.bit_count(F.col(f"{d}_a").bitwiseXOR(F.col(f"{d}_b"))) for d in DIGEST)
 
-    def side(name: str, *columns: str, members: DataFrame = members) -> DataFrame:
-        return members.select("signature", *[F.col(c).alias(f"{c}_{name}") for c in columns]).distinct()
+    def sides(of: str, *others: str) -> list[DataFrame]:
+        """Both sides of a join of the members' ``of`` sets, with their digests."""
+        columns = [of, *others, "size", *DIGEST]
+        known = members.select("signature", of, *others).distinct().join(digests.withColumnRenamed("set", of), of)
+        known = tables.written(known.select("signature", *columns), "digests")
+        return [known.select("signature", *[F.col(c).alias(f"{c}_{name}") for c in columns]) for name in "ab"]
 
     unlike = F.col("component_a") != F.col("component_b")
     # Pairs that the digests rule out are never made, however many sets share a signature.
-    known = tables.written(members.select("signature", "head", "component", "wide").distinct().join(digests, "head"), "digests")
-    a, b = [side(name, "head", "component", "wide", "size", *DIGEST, members=known) for name in "ab"]
+    a, b = sides("head", "component", "wide")
     met = a.join(b, "signature").where(unlike & (F.col("head_a") < F.col("head_b")) & _may_be_linked(differing, quarters))
     near = _linked(met.select(F.col("head_a").alias("a"), F.col("head_b").alias("b"), quarters.alias("quarters")).distinct(), contents)
-    pairs = side("a", "set", "head", "component").join(near.toDF("head_a", "head_b"), "head_a").join(side("b", "set", "head", "component"), ["signature", "head_b"])
-    return links.union(_linked(pairs.where(unlike).select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), F.lit(3).alias("quarters")).distinct(), contents))
+    a, b = sides("set", "head", "component")
+    pairs = a.join(near.toDF("head_a", "head_b"), "head_a").join(b, ["signature", "head_b"]).where(unlike & _may_be_linked(differing, F.lit(3)))
+    return links.union(_linked(pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), F.lit(3).alias("quarters")).distinct(), contents))
 
 
 def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -276,7 +276,11 @@ def _remaining(left: DataFrame, links: DataFrame | None, contents: DataFrame) ->
     met = a.join(b, "signature").where(unlike & (F.col("head_a") < F.col("head_b")) & _may_be_linked(differing, quarters))
     near = _linked(met.select(F.col("head_a").alias("a"), F.col("head_b").alias("b"), quarters.alias("quarters")).distinct(), contents)
     a, b = sides("set", "head", "component")
-    pairs = a.join(near.toDF("head_a", "head_b"), "head_a").join(b, ["signature", "head_b"]).where(unlike & _may_be_linked(differing, F.lit(3)))
+    # A member must be near the other group's representative before it meets that group's members.
+    others = digests.select(F.col("set").alias("head_b"), *[F.col(c).alias(f"{c}_b") for c in ("size", *DIGEST)])
+    heads = near.toDF("head_a", "head_b").join(others, "head_b").join(wide.toDF("head_b", "wide_b"), "head_b", "left")
+    reached = a.join(heads, "head_a").where(_may_be_linked(differing, 3 - F.coalesce("wide_b", F.lit(0)))).select(*a.columns, "head_b")
+    pairs = reached.join(b, ["signature", "head_b"]).where(unlike & _may_be_linked(differing, F.lit(3)))
     return links.union(_linked(pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), F.lit(3).alias("quarters")).distinct(), contents))
 
 

@@ -49,6 +49,13 @@ def _listed(on_unknown: str) -> Column:
     return F.lit(True) if on_unknown == "error" else F.col("_known").isNotNull()
 
 
+def with_classification(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``rows`` with the ``classification`` of their ``code``, null where that is null; an unlisted code fails the job."""
+    unlisted = F.col("code").isNotNull() & F.col("_known").isNull()
+    classification = F.when(unlisted, _unknown_code(F.col("code"))).otherwise(F.col("classification"))
+    return rows.join(_known_lookup(lookup), "code", "left").select(*rows.columns, classification.alias("classification"))
+
+
 def read_codes(stop_at_gap: bool = True) -> Column:
     """The codes a row yields: up to the first empty slot, or every filled slot."""
     return codes_until_gap() if stop_at_gap else filled_codes()

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from provider_analytics.functions.dates import parse_mdy
+from provider_analytics.operators.registry import latest_records
+from provider_analytics.schema import LIFECYCLE_DATES
 
 
 def _report(deactivations: DataFrame) -> DataFrame:
@@ -62,3 +64,29 @@ def deactivation_date_mismatches(deactivations: DataFrame, providers: DataFrame)
         .filter(~F.col("report_date").eqNullSafe(F.col("registry_date")))
         .select("npi", "report_date", "registry_date", (F.col("_a") * F.col("_b")).alias("pairs"))
     )
+
+
+def reconciled_records(providers: DataFrame, deactivations: DataFrame) -> DataFrame:
+    """Each provider's current record with its lifecycle dates typed and corrected by the report.
+
+    The latest valid date that the report has for a number replaces an earlier
+    or missing ``deactivation_date``, and then a ``reactivation_date`` before it
+    becomes null; ``corrected`` tells where that happened.  Applying the report
+    again changes no date.  Rows without a number are left out.
+    """
+    reported = _report(deactivations).groupBy("npi").agg(F.max("report_date").alias("_reported"))
+    dated = latest_records(providers.where("npi is not null")).withColumns({c: parse_mdy(c) for c in LIFECYCLE_DATES})
+    deactivated, reactivated, day = F.col("deactivation_date"), F.col("reactivation_date"), F.col("_reported")
+    corrected = day.isNotNull() & (deactivated.isNull() | (day > deactivated))
+    return dated.join(reported, "npi", "left").withColumns({
+        "corrected": corrected,
+        "deactivation_date": F.when(corrected, day).otherwise(deactivated),
+        "reactivation_date": F.when(~(corrected & F.coalesce(reactivated < day, F.lit(False))), reactivated),
+    }).drop("_reported")
+
+
+def inapplicable_lines(providers: DataFrame, deactivations: DataFrame) -> DataFrame:
+    """Report lines as stored that can't be applied, with the ``reason``: ``unknown_npi`` or ``invalid_date``."""
+    known = providers.select("npi").distinct().withColumn("_known", F.lit(True))
+    reason = F.when(F.col("_known").isNull(), "unknown_npi").when(parse_mdy("deactivation_date").isNull(), "invalid_date")
+    return deactivations.join(known, "npi", "left").withColumn("reason", reason).drop("_known").where("reason is not null")

@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from provider_analytics.functions.addresses import cleaned_field
 from provider_analytics.functions.dates import parse_mdy
 from provider_analytics.functions.states import state_code
 from provider_analytics.functions.taxonomy import has_code_prefix_flag
 from provider_analytics.operators.registry import latest_records
-from provider_analytics.schema import PHYSICIAN_PREFIX
+from provider_analytics.schema import ADDRESS_COLUMNS, PHYSICIAN_PREFIX
 
 
 def undated_versions(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -48,8 +49,10 @@ def history_as_of(history: DataFrame, day: dt.date) -> DataFrame:
     return history.where((F.col("valid_from") <= F.lit(day)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(day))))
 
 
-def _inactive(side: str) -> Column:
-    return parse_mdy(F.col(f"{side}.deactivation_date")).isNotNull() & parse_mdy(F.col(f"{side}.reactivation_date")).isNull()
+def _inactive(side: str | None = None) -> Column:
+    """True for a record, or the one in the struct ``side``, with a valid deactivation date and no valid reactivation date."""
+    date = lambda c: parse_mdy(f"{side}.{c}" if side else c)
+    return date("deactivation_date").isNotNull() & date("reactivation_date").isNull()
 
 
 def _current_records(earlier: DataFrame, later: DataFrame, how: str) -> DataFrame:
@@ -95,3 +98,48 @@ def physician_state_moves(earlier: DataFrame, later: DataFrame) -> DataFrame:
     was = kept(earlier).select("npi", state_code(F.col("state")).alias("from_state"))
     now = kept(later).select("npi", state_code(F.col("state")).alias("to_state"))
     return was.join(now, "npi").where("from_state != to_state").groupBy("from_state", "to_state").agg(F.count(F.lit(1)).alias("physicians"))
+
+
+def practice_growth(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Sites that physicians joined or departed from one extract to the next.
+
+    A site is a practice address without differences in spelling, as ``site_``
+    fields.  ``before`` and ``after`` count the provider numbers there whose
+    current record holds a physician code and isn't deactivated; ``joined`` are
+    those there in the later extract only, ``departed`` in the earlier one only.
+    Records without any address are at no site.
+
+    Each provider has one record per extract, so one join on the number pairs
+    them, and a large site costs one row per task in the count that follows.
+    """
+    site = [f"site_{c}" for c in ADDRESS_COLUMNS]
+
+    def places(extract: DataFrame, name: str) -> DataFrame:
+        kept = latest_records(extract.where("npi is not null")).where(has_code_prefix_flag(PHYSICIAN_PREFIX) & ~_inactive())
+        cleaned = kept.select("npi", *[cleaned_field(c).alias(s) for c, s in zip(ADDRESS_COLUMNS, site)])
+        return cleaned.where(F.coalesce(*site).isNotNull()).select("npi", F.struct(*site).alias(name))
+
+    was, now, stayed = F.col("was"), F.col("now"), F.col("was").eqNullSafe(F.col("now"))
+    presence = lambda place, before, after: F.struct(place.alias("site"), before.cast("long").alias("before"), after.cast("long").alias("after"))
+    at = F.array(presence(was, F.lit(1), stayed), F.when(~stayed, presence(now, F.lit(0), F.lit(1))))
+    counts = (
+        places(earlier, "was").join(places(later, "now"), "npi", "full")
+        .select(F.explode(at).alias("at"))
+        .where("at.site is not null")
+        .groupBy(*[F.col(f"at.site.{s}").alias(s) for s in site])
+        .agg(
+            F.sum("at.before").alias("before"),
+            F.sum("at.after").alias("after"),
+            F.count_if(F.col("at.before") == 0).alias("joined"),
+            F.count_if(F.col("at.after") == 0).alias("departed"),
+        )
+        .where("joined > 0 or departed > 0")
+    )
+    change = (
+        F.when(F.col("before") == 0, "opened")
+        .when(F.col("after") == 0, "closed")
+        .when(F.col("after") > F.col("before"), "grew")
+        .when(F.col("after") < F.col("before"), "shrank")
+        .otherwise("same_size")
+    )
+    return counts.withColumn("change", change)

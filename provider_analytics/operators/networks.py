@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from provider_analytics.operators.registry import row_fingerprint
 from provider_analytics.schema import ADDRESS_COLUMNS
-from provider_analytics.session import scratch_path
-
-
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, so that each round starts from stored rows."""
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from provider_analytics.session import stored
 
 
 def _with_least(links: DataFrame) -> DataFrame:
@@ -39,11 +32,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     component apart, and after a number of rounds that grows with the logarithm
     of the longest chain every node is linked to its component's least one only.
     """
-    pairs, before = _stored(_distinct_links(links.select(F.greatest("a", "b"), F.least("a", "b"))), "component-links"), None
+    pairs, before = stored(_distinct_links(links.select(F.greatest("a", "b"), F.least("a", "b"))), "component-links"), None
     while True:
         larger = _with_least(pairs.union(pairs.select("near", "node"))).where("near > node").select("near", "least")
         known = _with_least(_distinct_links(larger))
-        pairs = _stored(_distinct_links(known.select("near", "least").union(known.select("node", "least"))), "component-links")
+        pairs = stored(_distinct_links(known.select("near", "least").union(known.select("node", "least"))), "component-links")
         now = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "near"))).first()
         if now == before:
             return pairs.select("node", F.col("near").alias("component"))

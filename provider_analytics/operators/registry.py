@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from provider_analytics.functions.dates import parse_mdy
 
 
-def active_providers_as_of(providers: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per state, rows active on ``as_of``; malformed dates count as missing.
+def is_active_on(as_of: dt.date) -> Column:
+    """True for a row that is active on ``as_of``; never null, and malformed dates count as missing.
 
     A row is active when enumerated on or before the day and not deactivated
     on or before it without a reactivation on or before it.
@@ -21,8 +21,13 @@ def active_providers_as_of(providers: DataFrame, as_of: dt.date) -> DataFrame:
     enumerated = F.coalesce(parse_mdy("enumeration_date") <= day, F.lit(False))
     react = parse_mdy("reactivation_date")
     deactivated = F.coalesce(parse_mdy("deactivation_date") <= day, F.lit(False)) & (react.isNull() | (react > day))
+    return enumerated & ~deactivated
+
+
+def active_providers_as_of(providers: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per state, rows active on ``as_of`` (:func:`is_active_on`)."""
     return (
-        providers.filter(enumerated & ~deactivated)
+        providers.filter(is_active_on(as_of))
         .groupBy("state")
         .agg(F.count(F.lit(1)).alias("active"))
     )

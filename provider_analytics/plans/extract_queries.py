@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from provider_analytics.functions.states import state_code
 from provider_analytics.operators import cohorts, extracts, registry, validation
 from provider_analytics.plans import tables
+from provider_analytics.plans.report import compared_figures
 from provider_analytics.schema import EXTRACT_DATE
 from provider_analytics.session import output_path
 from provider_analytics.sinks.files import write_snapshot
@@ -74,3 +75,13 @@ def state_value_normalization(spark: SparkSession, tables_dir: str) -> DataFrame
 def physician_retention(spark: SparkSession, tables_dir: str, as_of: dt.date = EXTRACT_DATE) -> DataFrame:
     """Per enumeration year of physicians, the share still active on each anniversary."""
     return registry.retention(cohorts.physicians(tables.providers(spark, tables_dir)), as_of)
+
+
+def practice_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Practice sites that opened, closed, grew or shrank between the two extracts."""
+    return extracts.practice_growth(*_extracts(spark, tables_dir))
+
+
+def report_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report's figures on both extracts side by side."""
+    return compared_figures(*_extracts(spark, tables_dir), tables.taxonomy(spark, tables_dir))

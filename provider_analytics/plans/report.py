@@ -24,7 +24,7 @@ from provider_analytics.plans.classification_queries import top_classification_p
 from provider_analytics.plans.cohort_queries import most_psychologists
 from provider_analytics.plans.headcount_queries import cohort_events, daily_headcount_series, daily_physician_headcount
 from provider_analytics.plans.practice_queries import practice_size_distribution, practices_with_3_physicians
-from provider_analytics.schema import ADDRESS_COLUMNS, REPORT_STATES, TAXONOMY_SLOTS, WINDOW_END, WINDOW_START
+from provider_analytics.schema import ADDRESS_COLUMNS, REPORT_STATES, SIZE_BUCKETS, TAXONOMY_SLOTS, WINDOW_END, WINDOW_START
 from provider_analytics.session import output_path, scratch_path
 from provider_analytics.sinks import files
 from provider_analytics.sinks import reports as rep
@@ -62,6 +62,32 @@ def report_frames(
     }
 
 
+def report_figures(providers: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """The answers but for the daily series, one figure a row: report, state, item, figure.
+
+    ``item`` is the classification or the size bucket that a figure counts.
+    """
+    frames = report_frames(providers, taxonomy)
+    none = F.lit(None).cast("string")
+    figures = lambda report, answer, state, item, n: answer.select(F.lit(report).alias("report"), state.alias("state"), item.alias("item"), n.alias("figure"))
+    buckets = F.array(*[F.struct(F.lit(b).alias("item"), F.col(b).alias("n")) for b, *_ in SIZE_BUCKETS])
+    sizes = frames[rep.SIZE_DISTRIBUTION].select("state", F.inline(buckets))
+    state, item, n = F.col("state"), F.col("item"), F.col("n")
+    return reduce(DataFrame.union, [
+        figures("most_psychologists", frames[rep.MOST_PSYCHOLOGISTS], state, none, n),
+        figures("practices_with_3_physicians", frames[rep.PRACTICES_WITH_3], none, none, n),
+        figures("top_classification_per_state", frames[rep.TOP_CLASSIFICATIONS], state, F.col("classification"), n),
+        figures("practice_size_distribution", sizes, state, item, n),
+    ])
+
+
+def compared_figures(earlier: DataFrame, later: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """:func:`report_figures` of two extracts side by side as ``before`` and ``after``, null where an extract lacks the figure."""
+    sides = [report_figures(df, taxonomy).withColumn("side", F.lit(name)) for name, df in (("before", earlier), ("after", later))]
+    side = lambda name: F.max(F.when(F.col("side") == name, F.col("figure"))).alias(name)
+    return sides[0].union(sides[1]).groupBy("report", "state", "item").agg(side("before"), side("after"))
+
+
 def write_reports(
     spark: SparkSession,
     providers: DataFrame,

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a registry job wants on a large cluster.  Adaptive execution sizes
 # shuffle partitions from the data and splits skewed join partitions at run
@@ -61,6 +61,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder under the checkpoint root, so that what follows starts from stored rows."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_path(spark: SparkSession, label: str) -> str:
     """A fixed folder path under the checkpoint root, where each run adds a new snapshot."""
     return f"{checkpoint_root(spark)}/{label}"

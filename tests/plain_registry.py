@@ -166,3 +166,106 @@ def networks(rows):
         smallest[network] = min(smallest.get(network, r["npi"]), r["npi"])
         members[network].add(address(r))
     return {(*a, smallest[network], len(found)) for network, found in members.items() for a in found}
+
+
+def practice_growth(earlier, later, earlier_columns, columns):
+    places = []
+    for rows, order in ((earlier, earlier_columns), (later, columns)):
+        at = defaultdict(set)
+        for npi, r in current(rows, order).items():
+            gone = day(r["deactivation_date"]) is not None and day(r["reactivation_date"]) is None
+            if is_physician(r) and not gone and any(site(address(r))):
+                at[site(address(r))].add(npi)
+        places.append(at)
+    found = set()
+    for key in {*places[0], *places[1]}:
+        was, now = places[0][key], places[1][key]
+        if was != now:
+            change = "opened" if not was else "closed" if not now else "grew" if len(now) > len(was) else "shrank" if len(now) < len(was) else "same_size"
+            found.add((*key, len(was), len(now), len(now - was), len(was - now), change))
+    return found
+
+
+def active(row, on):
+    enumerated, deactivated, reactivated = [day(row[c]) for c in LIFECYCLE_DATES]
+    back = reactivated is not None and reactivated <= on
+    return enumerated is not None and enumerated <= on and (deactivated is None or deactivated > on or back)
+
+
+def directory(rows, columns, taxonomy, on):
+    known = defaultdict(list)
+    for t in taxonomy:
+        known[t["code"]].append(tuple((v is not None, (v or "").encode(), v) for v in (t["classification"], t["specialization"])))
+    found = set()
+    for npi, r in current(rows, columns).items():
+        if is_physician(r) and active(r, on):
+            slots = [i for i in range(1, 16) if r[f"taxonomy_code_{i}"]]
+            slot = next((i for i in slots if r[f"primary_taxonomy_switch_{i}"] == "Y"), slots[0])
+            code = r[f"taxonomy_code_{slot}"]
+            classification, specialization = [v[-1] for v in max(known[code])]
+            names = [r[c] for c in ("organization_name", "last_name", "first_name", "credential")]
+            found.add((npi, *names, code, classification, specialization, *address(r), r["practice_phone"]))
+    return found
+
+
+def reconciled(rows, columns, lines):
+    reported = defaultdict(lambda: dt.date.min)
+    for line in lines:
+        reported[line["npi"]] = max(reported[line["npi"]], day(line["deactivation_date"]) or dt.date.min)
+    found = set()
+    for npi, r in current(rows, columns).items():
+        enumerated, deactivated, reactivated = [day(r[c]) for c in LIFECYCLE_DATES]
+        corrected = reported[npi] > (deactivated or dt.date.min)
+        if corrected:
+            deactivated = reported[npi]
+            reactivated = reactivated if reactivated and reactivated >= deactivated else None
+        found.add((npi, r["state"], enumerated, deactivated, reactivated, corrected))
+    return found
+
+
+def shared_licences(rows, columns):
+    holders = defaultdict(dict)
+    for npi, r in current(rows, columns).items():
+        name = tuple("".join(c.upper() if c.isascii() else c for c in r[n] or "").strip(" ") for n in ("last_name", "first_name"))
+        for i in (1, 2, 3):
+            number = re.sub("[^A-Za-z0-9]", "", r[f"license_number_{i}"] or "").upper()
+            if number and state_code(r[f"license_state_{i}"]):
+                holders[state_code(r[f"license_state_{i}"]), number][npi] = name
+    return {(*key, tuple(sorted(held)), len(set(held.values())) == 1 and all(min(held.values()))) for key, held in holders.items() if len(held) > 1}
+
+
+def classification_of(taxonomy):
+    found = {}
+    for t in taxonomy:
+        found[t["code"]] = max(found.get(t["code"]) or "", t["classification"] or "", key=str.encode) or None
+    return found
+
+
+def specialty_gaps(rows, columns, taxonomy, on):
+    classes = classification_of(taxonomy)
+    listed = {c for code, c in classes.items() if (code or "").startswith("20") and c}
+    counts = Counter()
+    for r in current(rows, columns).values():
+        if active(r, on) and (r["country_code"] or "US") == "US" and re.fullmatch("[0-9]{5}(-?[0-9]{4})?", r["postal_code"] or ""):
+            held = {classes[c] for c in codes(r) if c.startswith("20")}
+            for c in listed:
+                counts[r["postal_code"][:3], c] += c in held
+    return {(*key, n) for key, n in counts.items()}
+
+
+def specialty_pairs(rows, taxonomy):
+    classes = classification_of(taxonomy)
+    practices = defaultdict(lambda: defaultdict(set))
+    for r in filter(is_physician, rows):
+        held = practices[address(r)][r["npi"]]
+        for slot in TAXONOMY_SLOTS:
+            if not r[slot]:
+                break
+            held.add(classes[r[slot]])
+    practices = [held for key, held in practices.items() if any(v is not None for v in key) and len(held) > 1]
+    single, pairs = Counter(), Counter()
+    for held in practices:
+        found = {c for some in held.values() for c in some if c}
+        single.update(found)
+        pairs.update({(a, b) for x in held for y in held if x != y for a in held[x] if a for b in held[y] if b and a.encode() < b.encode()})
+    return {(a, b, n, single[a], single[b], n * len(practices) / (single[a] * single[b])) for (a, b), n in pairs.items()}

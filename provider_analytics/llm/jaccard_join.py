@@ -28,6 +28,8 @@ ROWS_PER_BUCKET = 4000
 HELD = 1 << 18
 # Share of single comparisons that must find a link for another round of them.
 WORTHWHILE = 0.05
+#: So many of a set's smallest signatures tell most of its pairs that they met before.
+FIRST = 8
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -265,22 +267,31 @@ def _remaining(left: DataFrame, links: DataFrame | None, contents: DataFrame) ->
 
     def sides(of: str, *others: str) -> list[DataFrame]:
         """Both sides of a join of the members' ``of`` sets, with their digests."""
-        columns = [of, *others, "size", *DIGEST]
-        known = members.select("signature", of, *others).distinct().join(digests.withColumnRenamed("set", of), of)
+        columns = [of, *others, "size", *DIGEST, "first"]
+        rank = F.row_number().over(Window.partitionBy(of).orderBy("signature"))
+        first = members.select(of, "signature").distinct().withColumn("rank", rank).where(F.col("rank") <= FIRST).groupBy(of).agg(F.collect_list("signature").alias("first"))
+        known = members.select("signature", of, *others).distinct().join(digests.withColumnRenamed("set", of), of).join(first, of)
         known = tables.written(known.select("signature", *columns), "digests")
         return [known.select("signature", *[F.col(c).alias(f"{c}_{name}") for c in columns]) for name in "ab"]
 
     unlike = F.col("component_a") != F.col("component_b")
+    # A pair with many signatures in common is needed once.  It is always made at the smallest of them.
+    anew = ~F.coalesce(F.array_min(F.array_intersect("first_a", "first_b")) < F.col("signature"), F.lit(False))
     # Pairs that the digests rule out are never made, however many sets share a signature.
     a, b = sides("head", "component", "wide")
-    met = a.join(b, "signature").where(unlike & (F.col("head_a") < F.col("head_b")) & _may_be_linked(differing, quarters))
+    met = a.join(b, "signature").where(unlike & (F.col("head_a") < F.col("head_b")) & _may_be_linked(differing, quarters) & anew)
     near = _linked(met.select(F.col("head_a").alias("a"), F.col("head_b").alias("b"), quarters.alias("quarters")).distinct(), contents)
+    near = near.toDF("head_a", "head_b").join(wide.toDF("head_a", "wide_a"), "head_a", "left").join(wide.toDF("head_b", "wide_b"), "head_b", "left")
+    near = tables.written(near.select("head_a", "head_b", "wide_a", "wide_b"), "near-groups")
+    # Two sets that stand for themselves only are linked already.
+    alone = F.coalesce("wide_a", "wide_b").isNull()
+    links = links.union(near.where(alone).select("head_a", "head_b"))
     a, b = sides("set", "head", "component")
     # A member must be near the other group's representative before it meets that group's members.
     others = digests.select(F.col("set").alias("head_b"), *[F.col(c).alias(f"{c}_b") for c in ("size", *DIGEST)])
-    heads = near.toDF("head_a", "head_b").join(others, "head_b").join(wide.toDF("head_b", "wide_b"), "head_b", "left")
+    heads = near.where(~alone).drop("wide_a").join(others, "head_b")
     reached = a.join(heads, "head_a").where(_may_be_linked(differing, 3 - F.coalesce("wide_b", F.lit(0)))).select(*a.columns, "head_b")
-    pairs = reached.join(b, ["signature", "head_b"]).where(unlike & _may_be_linked(differing, F.lit(3)))
+    pairs = reached.join(b, ["signature", "head_b"]).where(unlike & _may_be_linked(differing, F.lit(3)) & anew)
     return links.union(_linked(pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), F.lit(3).alias("quarters")).distinct(), contents))
 
 

@@ -147,7 +147,8 @@ def near_words(counts: DataFrame) -> DataFrame:
     """
     listed = counts.select("word", "n").mapInArrow(_index(gram_dictionary(counts)), "key long, word string, n long, longer boolean")
     a, b = listed.alias("a"), listed.alias("b")
-    met = a.join(b, F.expr("a.key = b.key and a.word < b.word and not (a.longer and b.longer)"))
+    # Both sides far outgrow the stored words, by whose size Spark would choose to broadcast one.
+    met = a.join(b.hint("merge"), F.expr("a.key = b.key and a.word < b.word and not (a.longer and b.longer)"))
     pairs = met.where(F.levenshtein("a.word", "b.word", 1) == 1)
     each = F.array(
         F.struct(F.col("a.word").alias("word"), F.col("b.word").alias("near"), F.col("b.n").alias("near_n")),
@@ -165,7 +166,7 @@ def _with_roots(forms: DataFrame) -> DataFrame:
     roots, moved = tables.written(forms.select("word", F.col("form").alias("root")), "spelling-roots"), True
     while moved:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        stepped = tables.written(roots.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root"), "further"), "spelling-roots")
+        stepped = tables.written(roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"), "further"), "spelling-roots")
         moved = not stepped.where("further is not null").isEmpty()
         roots = stepped.select("word", "root")
     return roots
@@ -188,10 +189,10 @@ def spelling_forms(words: DataFrame, min_length: int = 5, min_count: int = 3, ti
     near = best.select("word", "n_near", "best.near", (-F.col("best.less")).alias("near_n"))
     is_form = F.col("near_n") >= times * F.col("n")
     found = tables.written(
-        counts.join(near, "word", "left").select(
+        counts.join(near.hint("merge"), "word", "left").select(
             "word", F.when(is_form, F.col("near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(is_form, F.col("near_n")).alias("form_n")
         ),
         "spelling-forms",
     )
     roots = _with_roots(found.where("form is not null"))
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

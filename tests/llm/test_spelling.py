@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from provider_analytics.llm import spelling
+from provider_analytics.llm import spelling, tables
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -74,3 +74,11 @@ def test_words_are_runs_of_letters(spark):
 
 def test_empty_table(spark):
     assert spelling.spelling_forms(spark.createDataFrame([], "word string")).collect() == []
+
+
+def test_lists_of_grams_are_not_broadcast(spark, capsys):
+    counts = tables.written(spark.createDataFrame([("spelling", 9), ("speling", 3)], "word string, n long"), "test-words")
+    near = spelling.near_words(counts)
+    near.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {tuple(r) for r in near.collect()} == {("spelling", "speling", 3), ("speling", "spelling", 9)}

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from provider_analytics.functions.dates import parse_mdy
+from provider_analytics.functions.rows import packed, unpacked
 
 
 def is_active_on(as_of: dt.date) -> Column:
@@ -71,6 +72,22 @@ def repeated_npis(providers: DataFrame) -> DataFrame:
     )
 
 
+def _latest(providers: DataFrame, *values: Column) -> DataFrame:
+    """``npi``, ``values`` and, as ``_row``, the other columns packed, of each number's row that :func:`latest_records` picks.
+
+    A row travels and is sorted as one text, not as its 70 columns, most of
+    which are empty.
+    """
+    row = packed([c for c in providers.columns if c != "npi"])
+    w = Window.partitionBy("npi").orderBy(F.col("_updated").desc_nulls_last(), "_row")
+    return (
+        providers.select("npi", parse_mdy("last_update_date").alias("_updated"), row.alias("_row"), *values)
+        .withColumn("_rank", F.row_number().over(w))
+        .filter(F.col("_rank") == 1)
+        .drop("_updated", "_rank")
+    )
+
+
 def latest_records(providers: DataFrame) -> DataFrame:
     """One row per npi: the row with the latest ``last_update_date``.
 
@@ -78,18 +95,17 @@ def latest_records(providers: DataFrame) -> DataFrame:
     smallest over all columns in table order (binary order, nulls last), so
     exact repeats collapse and reruns pick the same row.  The ranking is
     ``row_number() = 1``, planned with a per-partition limit before its
-    shuffle, so a number with very many rows sends one row per task.
+    shuffle, so a number with very many rows sends one row per task.  All
+    columns are text.
     """
-    columns = providers.columns
-    updated = parse_mdy("last_update_date")
-    order = [F.col("_updated").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in columns]]
-    w = Window.partitionBy("npi").orderBy(*order)
-    return (
-        providers.withColumn("_updated", updated)
-        .withColumn("_rank", F.row_number().over(w))
-        .filter(F.col("_rank") == 1)
-        .select(*columns)
-    )
+    at = {c: i for i, c in enumerate(c for c in providers.columns if c != "npi")}
+    records = _latest(providers).select("npi", unpacked(F.col("_row")).alias("_values"))
+    return records.select(*["npi" if c == "npi" else F.col("_values")[at[c]].alias(c) for c in providers.columns])
+
+
+def latest_values(providers: DataFrame, *values: Column) -> DataFrame:
+    """``npi`` and ``values``, named expressions over a row, of the :func:`latest_records`."""
+    return _latest(providers, *values).drop("_row")
 
 
 def retention(providers: DataFrame, as_of: dt.date) -> DataFrame:

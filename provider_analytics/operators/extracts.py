@@ -11,7 +11,7 @@ from provider_analytics.functions.addresses import cleaned_field
 from provider_analytics.functions.dates import parse_mdy
 from provider_analytics.functions.states import state_code
 from provider_analytics.functions.taxonomy import has_code_prefix_flag
-from provider_analytics.operators.registry import latest_records
+from provider_analytics.operators.registry import latest_records, latest_values
 from provider_analytics.schema import ADDRESS_COLUMNS, PHYSICIAN_PREFIX
 
 
@@ -115,9 +115,9 @@ def practice_growth(earlier: DataFrame, later: DataFrame) -> DataFrame:
     site = [f"site_{c}" for c in ADDRESS_COLUMNS]
 
     def places(extract: DataFrame, name: str) -> DataFrame:
-        kept = latest_records(extract.where("npi is not null")).where(has_code_prefix_flag(PHYSICIAN_PREFIX) & ~_inactive())
-        cleaned = kept.select("npi", *[cleaned_field(c).alias(s) for c, s in zip(ADDRESS_COLUMNS, site)])
-        return cleaned.where(F.coalesce(*site).isNotNull()).select("npi", F.struct(*site).alias(name))
+        place = F.when(has_code_prefix_flag(PHYSICIAN_PREFIX) & ~_inactive(), F.struct(*[cleaned_field(c).alias(s) for c, s in zip(ADDRESS_COLUMNS, site)]))
+        located = F.coalesce(*[F.col(name)[s] for s in site]).isNotNull()
+        return latest_values(extract.where("npi is not null"), place.alias(name)).where(located)
 
     was, now, stayed = F.col("was"), F.col("now"), F.col("was").eqNullSafe(F.col("now"))
     presence = lambda place, before, after: F.struct(place.alias("site"), before.cast("long").alias("before"), after.cast("long").alias("after"))

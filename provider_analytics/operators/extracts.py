@@ -94,10 +94,9 @@ def physician_state_moves(earlier: DataFrame, later: DataFrame) -> DataFrame:
     Counts provider numbers whose current records in both extracts hold a
     physician code and name two different states; a respelled state is no move.
     """
-    kept = lambda df: latest_records(df.where("npi is not null")).where(has_code_prefix_flag(PHYSICIAN_PREFIX))
-    was = kept(earlier).select("npi", state_code(F.col("state")).alias("from_state"))
-    now = kept(later).select("npi", state_code(F.col("state")).alias("to_state"))
-    return was.join(now, "npi").where("from_state != to_state").groupBy("from_state", "to_state").agg(F.count(F.lit(1)).alias("physicians"))
+    state = F.when(has_code_prefix_flag(PHYSICIAN_PREFIX), state_code(F.col("state")))
+    side = lambda df, name: latest_values(df.where("npi is not null"), state.alias(name)).where(F.col(name).isNotNull())
+    return side(earlier, "from_state").join(side(later, "to_state"), "npi").where("from_state != to_state").groupBy("from_state", "to_state").agg(F.count(F.lit(1)).alias("physicians"))
 
 
 def practice_growth(earlier: DataFrame, later: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def latest_snapshot(spark: SparkSession, folder: str, prefix: str = "run", marke
     raise FileNotFoundError(f"no complete snapshot under {folder}")
 
 
-def write_snapshot(df: DataFrame, folder: str, label: str | None = None, partition_by: tuple[str, ...] = ()) -> str:
+def write_snapshot(df: DataFrame, folder: str, label: str | None = None) -> str:
     """Writes ``df`` as a new Parquet snapshot under ``folder``; returns its path.
 
     A failed write removes its own partial snapshot, so earlier snapshots, and
@@ -100,7 +100,26 @@ def write_snapshot(df: DataFrame, folder: str, label: str | None = None, partiti
     if exists(spark, path):
         raise FileExistsError(path)
     try:
-        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        df.write.mode("errorifexists").parquet(path)
+    except Exception:
+        remove_own(spark, path)
+        raise
+    return path
+
+
+def write_parts(parts: dict[str, DataFrame], folder: str) -> str:
+    """Writes each frame under its name (``column=value``) in one new snapshot under ``folder``; returns its path.
+
+    Each is written as it comes.  Spark's ``partitionBy`` would first sort the
+    rows of a task, which holds them all in memory.  The snapshot is marked
+    complete when all parts are written, and a failure removes it.
+    """
+    spark = next(iter(parts.values())).sparkSession
+    path = f"{folder}/{run_label()}"
+    try:
+        for name, df in parts.items():
+            df.write.mode("errorifexists").parquet(f"{path}/{name}")
+        touch(spark, f"{path}/_SUCCESS")
     except Exception:
         remove_own(spark, path)
         raise

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import plain_registry as plain
@@ -65,6 +66,14 @@ def test_validation(spark, stored):
     assert sorted((r.npi or "", r.broken_rules) for r in quarantine) == sorted((r["npi"] or "", b) for r, b in zip(providers, broken) if b)
 
 
+def test_validation_writes_without_a_sort(spark, stored, monkeypatch):
+    def sorts(*_):
+        raise AssertionError("partitionBy sorts all rows of a task")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", sorts)
+    assert extract_queries.registry_validation(spark, stored[0]).count() == len(validation.RULES)
+
+
 def test_state_values(spark, stored):
     folder, _, _, providers, _ = stored
     values = [r["state"] for r in providers]

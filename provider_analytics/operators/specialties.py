@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from provider_analytics.functions.taxonomy import codes_until_gap, filled_codes
 from provider_analytics.operators.classifications import counts_from_combinations, with_classification
-from provider_analytics.operators.registry import is_active_on, latest_records
+from provider_analytics.operators.registry import is_active_on, latest_values
 from provider_analytics.schema import ADDRESS_COLUMNS, PHYSICIAN_PREFIX
 from provider_analytics.session import stored
 
@@ -25,11 +25,12 @@ def specialty_gaps(providers: DataFrame, lookup: DataFrame, as_of: dt.date) -> D
     ``lookup`` lacks fails the job.
     """
     domestic = F.coalesce("country_code", F.lit("")).isin("", "US") & F.col("postal_code").rlike(POSTAL_CODE)
-    current = latest_records(providers.where("npi is not null")).where(is_active_on(as_of) & domestic)
     codes = F.array_sort(F.array_distinct(F.filter(filled_codes(), lambda c: c.startswith(PHYSICIAN_PREFIX))))
+    area = F.when(is_active_on(as_of) & domestic, F.substring("postal_code", 1, 3)).alias("state")
+    current = latest_values(providers.where("npi is not null"), area, codes.alias("codes")).where("state is not null")
     # Few distinct code lists stand for all records of an area.
     held = stored(
-        current.groupBy(F.substring("postal_code", 1, 3).alias("state"), codes.alias("codes")).agg(F.count(F.lit(1)).alias("rows")), "area-codes"
+        current.groupBy("state", "codes").agg(F.count(F.lit(1)).alias("rows")), "area-codes"
     )
     counts = counts_from_combinations(held, lookup).where("classification is not null")
     listed = lookup.where(F.col("code").startswith(PHYSICIAN_PREFIX)).agg(F.collect_set("classification"))

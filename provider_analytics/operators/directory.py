@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from provider_analytics.functions.states import LOWER, UPPER, state_code
 from provider_analytics.functions.taxonomy import has_code_prefix_flag, slot_is_empty
-from provider_analytics.operators.registry import is_active_on, latest_records
+from provider_analytics.operators.registry import is_active_on, latest_records, latest_values
 from provider_analytics.schema import ADDRESS_COLUMNS, PHYSICIAN_PREFIX, SLOT_COUNT
 
 NAME_COLUMNS = ["organization_name", "last_name", "first_name", "credential"]
@@ -60,9 +60,10 @@ def shared_licences(providers: DataFrame) -> DataFrame:
         )
         for i in LICENCE_SLOTS
     ])
-    held = latest_records(providers.where("npi is not null")).select("npi", both_names.alias("name"), F.inline(F.array_distinct(licences)))
+    usable = F.filter(F.array_distinct(licences), lambda x: x["license_state"].isNotNull() & (x["license_number"] != ""))
+    current = latest_values(providers.where("npi is not null"), both_names.alias("name"), usable.alias("licences"))
     return (
-        held.where("license_state is not null and license_number != ''")
+        current.select("npi", "name", F.inline("licences"))
         .groupBy("license_state", "license_number")
         .agg(
             F.array_sort(F.collect_set("npi")).alias("npis"),

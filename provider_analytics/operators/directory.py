@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from provider_analytics.functions.states import LOWER, UPPER, state_code
 from provider_analytics.functions.taxonomy import has_code_prefix_flag, slot_is_empty
-from provider_analytics.operators.registry import is_active_on, latest_records, latest_values
+from provider_analytics.operators.registry import is_active_on, latest_values
 from provider_analytics.schema import ADDRESS_COLUMNS, PHYSICIAN_PREFIX, SLOT_COUNT
 
 NAME_COLUMNS = ["organization_name", "last_name", "first_name", "credential"]
@@ -31,8 +31,11 @@ def provider_directory(providers: DataFrame, taxonomy: DataFrame, as_of: dt.date
     then the greatest specialization.  A main specialty that the list lacks
     fails the job.  Rows without a number are left out.
     """
-    current = latest_records(providers.where("npi is not null")).where(has_code_prefix_flag(PHYSICIAN_PREFIX) & is_active_on(as_of))
-    entries = current.select("npi", *NAME_COLUMNS, main_code().alias("code"), *ADDRESS_COLUMNS, "practice_phone")
+    listed_here = has_code_prefix_flag(PHYSICIAN_PREFIX) & is_active_on(as_of)
+    copied = [F.col(c) for c in (*NAME_COLUMNS, *ADDRESS_COLUMNS, "practice_phone")]
+    # Only entries need their values; other records take part in the ranking without them.
+    entry = F.when(listed_here, F.struct(main_code().alias("code"), *copied)).alias("entry")
+    entries = latest_values(providers.where("npi is not null"), entry).where("entry is not null").select("npi", "entry.*")
     listed = taxonomy.groupBy("code").agg(F.max(F.struct("classification", "specialization")).alias("_listed"))
     unlisted = F.raise_error(F.concat(F.lit("main specialty not in the code list: '"), F.col("code"), F.lit("'")))
     known = lambda c: F.when(F.col("_listed").isNull(), unlisted).otherwise(F.col(f"_listed.{c}")).alias(c)

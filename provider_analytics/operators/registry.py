@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from provider_analytics.functions.dates import parse_mdy
 from provider_analytics.functions.rows import packed, unpacked
 
+#: Rows that one task ranks, about; they take some 70 MB.
+PART_ROWS = 125_000
+#: A number is frequent from this many rows on, and so that at most ``MOST_FREQUENT`` numbers are.
+FREQUENT_ROWS, MOST_FREQUENT = 1000, 10_000
+
 
 def is_active_on(as_of: dt.date) -> Column:
     """True for a row that is active on ``as_of``; never null, and malformed dates count as missing.
@@ -72,20 +77,30 @@ def repeated_npis(providers: DataFrame) -> DataFrame:
     )
 
 
+def _first(rows: DataFrame) -> DataFrame:
+    """Of each number's rows, as ``_updated`` and ``_row`` tell, the one that :func:`latest_records` picks."""
+    w = Window.partitionBy("npi").orderBy(F.col("_updated").desc_nulls_last(), "_row")
+    return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+
+
 def _latest(providers: DataFrame, *values: Column) -> DataFrame:
     """``npi``, ``values`` and, as ``_row``, the other columns packed, of each number's row that :func:`latest_records` picks.
 
     A row travels and is sorted as one text, not as its 70 columns, most of
-    which are empty.
+    which are empty.  Rows are sorted only after they have moved, in parts that
+    fit in memory however large the registry is.  Numbers with very many rows
+    are reduced to one row each before that.
     """
+    n_rows = providers.count()
     row = packed([c for c in providers.columns if c != "npi"])
-    w = Window.partitionBy("npi").orderBy(F.col("_updated").desc_nulls_last(), "_row")
-    return (
-        providers.select("npi", parse_mdy("last_update_date").alias("_updated"), row.alias("_row"), *values)
-        .withColumn("_rank", F.row_number().over(w))
-        .filter(F.col("_rank") == 1)
-        .drop("_updated", "_rank")
-    )
+    rows = providers.select("npi", parse_mdy("last_update_date").alias("_updated"), row.alias("_row"), *values)
+    counts = providers.groupBy(F.col("npi").alias("_npi")).agg(F.count(F.lit(1)).alias("_n"))
+    frequent = F.broadcast(counts.where(F.col("_n") >= max(FREQUENT_ROWS, n_rows // MOST_FREQUENT)).select("_npi"))
+    same = F.col("npi").eqNullSafe(F.col("_npi"))
+    reduced = rows.join(frequent, same, "left_anti").union(_first(rows.join(frequent, same, "left_semi")))
+    parts = n_rows // PART_ROWS
+    enough = parts <= int(providers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _first(reduced.repartition("npi") if enough else reduced.repartition(parts, "npi")).drop("_updated")
 
 
 def latest_records(providers: DataFrame) -> DataFrame:
@@ -93,10 +108,8 @@ def latest_records(providers: DataFrame) -> DataFrame:
 
     A missing or malformed update date sorts lowest; ties go to the row that is
     smallest over all columns in table order (binary order, nulls last), so
-    exact repeats collapse and reruns pick the same row.  The ranking is
-    ``row_number() = 1``, planned with a per-partition limit before its
-    shuffle, so a number with very many rows sends one row per task.  All
-    columns are text.
+    exact repeats collapse and reruns pick the same row.  A number with very many
+    rows sends one row per task.  All columns are text.
     """
     at = {c: i for i, c in enumerate(c for c in providers.columns if c != "npi")}
     records = _latest(providers).select("npi", unpacked(F.col("_row")).alias("_values"))

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from provider_analytics.functions.rows import packed, unpacked
 from provider_analytics.operators import registry
+from provider_analytics.operators.deactivations import reconciled_records
 from provider_analytics.operators.registry import latest_records
+from provider_analytics.schema import LIFECYCLE_DATES
 
 VALUES = [None, "", "\x00", "\x01", "\x02", "\x01\x02", "\x01\x01\x00\x02", "a", "a\x00", "a\x01", "ab", "é", "\U0010ffff"]
 
@@ -45,3 +47,12 @@ def test_frequent_numbers_have_one_current_record(spark):
     for npi, updated, city in map(tuple, rows.collect()):
         expected[npi] = min(expected.get(npi, (0, "")), (-int(updated.split("/")[1]), city))
     assert sorted(map(str, latest_records(rows).select("npi", "city").collect())) == sorted(f"Row(npi={n!r}, city={c!r})" for n, (_, c) in expected.items())
+
+
+def test_reconciled_records_stay_in_the_parts_that_ranked_them(spark, monkeypatch):
+    monkeypatch.setattr(registry, "PART_ROWS", 10, raising=False)
+    dates = {c: F.lit("1/2/2017").alias(c) for c in ("last_update_date", *LIFECYCLE_DATES)}
+    providers = spark.range(300).select(F.col("id").cast("string").alias("npi"), *dates.values())
+    reconciled = reconciled_records(providers, spark.range(150).selectExpr("string(id) npi", "'1/3/2017' deactivation_date"))
+    assert reconciled.select(F.spark_partition_id()).distinct().count() > 8
+    assert reconciled.where("corrected").count() == 150

@@ -8,10 +8,11 @@ taken out of both models before they rate it, so that being wanted doesn't make
 it look wanted.
 
 Every word and every pair of neighbouring words has counts of its own, under a
-64-bit hash.  They are spread over the cluster in parts, whose number grows with
-the corpus.  A word's pairs go to the part that its hash names, where they are
-counted and looked up.  Common words' pairs are dealt out one by one, and tokens
-of common pairs to any part, so no part gets much more than the others.
+56-bit hash.  Texts are taken in groups of a few MiB.  A group asks once for
+each key that it holds, at the part that the key's hash names, so even the
+commonest key is asked for only once per group.  The counts come back in the
+order of the keys, and the group's texts are rated together.  A larger corpus
+has more groups and more parts, not larger ones.
 """
 
 from __future__ import annotations
@@ -21,200 +22,167 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provider_analytics.llm import tables
 from provider_analytics.llm.keys import key_filter, picked
-from provider_analytics.llm.textarrays import BASE, Texts, mixed, slices
+from provider_analytics.llm.textarrays import BASE, mixed, slices
 
-TOKENS_AT_ONCE, TEXTS_AT_ONCE = 1 << 20, 30_000
-PART_TOKENS, LEAST_PARTS = 1 << 20, 64
-#: What makes up at least this share of all tokens is common.
-COMMON_SHARE = 1 / 4096
+GROUP_BYTES, PART_BYTES, LEAST_PARTS = 3 << 20, 1 << 23, 64
+#: What a text takes up in its group besides its bytes.
+ROW_BYTES = 64
 BACKGROUND, TARGET, SCORED = 1, 2, 4
 WEIGHT = 20.0
-COUNTS = "key long, n long, background long, target long"
+#: Keys are hashes of 56 bits and a last byte: 1 for words, 0 for pairs.
+HASH, WORD = ~np.uint64(255), np.uint64(1)
+Batches = Iterator[pa.RecordBatch]
 
 
-@dataclass
-class Tokens:
-    """Words of some texts: hashes of the word and of its pair with the word before, whether it ends its text, and the text's number.
-
-    A text's first word has no pair; its own hash stands there.  ``rows`` and
-    ``roles`` have each text's hash and what it is used for.
-    """
-
-    word: np.ndarray
-    pair: np.ndarray
-    last: np.ndarray
-    text: np.ndarray
-    rows: np.ndarray
-    roles: np.ndarray
-
-
-def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    starts, ends, text = texts.words()
-    word = texts.hashes().of(starts, ends)
-    edge = np.ones(len(text) + 1, dtype=bool)
-    edge[1:-1] = text[1:] != text[:-1]
-    return word, np.where(edge[:-1], word, mixed(np.roll(word, 1) * BASE + word)), edge[1:], text
+def _grouped(batches: Batches) -> Batches:
+    """Gives each row the number of its group and its place among the task's rows."""
+    group, place, size = TaskContext.get().partitionId() << 32, 0, 0
+    for batch in batches:
+        sizes = size + np.cumsum(pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy(zero_copy_only=False).astype(np.int64) + ROW_BYTES)
+        numbers = [pa.array(group + sizes // GROUP_BYTES), pa.array(np.arange(place, place + batch.num_rows))]
+        place, size = place + batch.num_rows, sizes[-1] if len(sizes) else size
+        yield pa.RecordBatch.from_arrays([*numbers, *batch.columns], ["group", "place", *batch.schema.names])
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
-    """The tokens of rows (text, its hash, its roles), many texts at once."""
-    held, n_texts, n_tokens = [], 0, 0
+def _groups(batches: Batches) -> Iterator[pa.Table]:
+    """The stored rows of each group; a group that two tasks read comes in two pieces."""
+    held = []
     for batch in batches:
-        rows, roles = batch.column(1).to_numpy(), batch.column(2).to_numpy()
-        for first, end, texts in slices(batch.column(0)):
-            word, pair, last, text = _tokens(texts)
-            held.append((word, pair, last, text + n_texts, rows[first:end], roles[first:end]))
-            n_texts, n_tokens = n_texts + end - first, n_tokens + len(word)
-            if n_tokens >= TOKENS_AT_ONCE or n_texts >= TEXTS_AT_ONCE:
-                yield Tokens(*map(np.concatenate, zip(*held)))
-                held, n_texts, n_tokens = [], 0, 0
+        group = batch.column(0).to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(group)]
+        for begin, end in zip(cuts, cuts[1:]):
+            if held and begin < end and held[0].column(0)[0] != batch.column(0)[begin]:
+                yield pa.Table.from_batches(held)
+                held = []
+            if begin < end:
+                held.append(batch.slice(begin, end - begin))
     if held:
-        yield Tokens(*map(np.concatenate, zip(*held)))
-
-
-class Counts:
-    """Background and target counts of a few keys."""
-
-    def __init__(self, found: pa.Table):
-        keys = found["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        self.keys = keys[order]
-        self.counts = np.stack([found[c].to_numpy()[order] for c in ("background", "target")]).astype(np.float64)
+        yield pa.Table.from_batches(held)
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of ``keys`` are here, and the place of each of those."""
-        if not len(self.keys):
-            return np.zeros(len(keys), dtype=bool), np.zeros(0, np.int64)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        known = self.keys[at] == keys
-        return known, at[known]
 
+def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
+    """Per word: its key, that of its pair with the word before, whether it ends its text, and the text's number.
 
-def _counted(rows: DataFrame, keys: Callable[[Tokens], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Counts of the keys that ``keys`` takes from tokens, with their texts' numbers."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _gathered(batches):
-            key, text = keys(tokens)
-            found, at = np.unique(key, return_inverse=True)
-            roles = tokens.roles[text]
-            sums = [np.bincount(at, used, len(found)).astype(np.int64) for used in (np.ones(len(at)), roles & BACKGROUND > 0, roles & TARGET > 0)]
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *map(pa.array, sums)], ["key", "n", "background", "target"])
-
-    return rows.mapInArrow(count, COUNTS).groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n", "background", "target")])
-
-
-def _common_pairs(words: Broadcast) -> Callable[[Tokens], tuple[np.ndarray, np.ndarray]]:
-    """Pairs of two common words; no other pair can be common."""
-
-    def keys(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        common = words.value.find(tokens.word)[0]
-        both = common & np.roll(common, 1) & (tokens.pair != tokens.word)
-        return tokens.pair[both], tokens.text[both]
-
-    return keys
+    A text's first word has no pair; its own key stands there.
+    """
+    found = []
+    for begin, _, part in slices(texts.combine_chunks()):
+        starts, ends, text = part.words()
+        word = part.hashes().of(starts, ends)
+        edge = np.ones(len(text) + 1, dtype=bool)
+        edge[1:-1] = text[1:] != text[:-1]
+        pair, word = mixed(np.roll(word, 1) * BASE + word) & HASH, word & HASH | WORD
+        found.append((word, np.where(edge[:-1], word, pair), edge[1:], text + begin))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Compressed numbers: all lowest bytes first, then all second ones and so on, after the size."""
-    data = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    """Compressed rows of two numbers: all lowest bytes first, then all second ones and so on, after the size."""
+    data = np.ascontiguousarray(values.astype(np.uint64, copy=False)).view(np.uint8).T
     return data.nbytes.to_bytes(8, "little") + pa.compress(data.tobytes(), "zstd", asbytes=True)
 
 
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
+def _unpacked(data: bytes) -> np.ndarray:
     found = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(found, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(found, np.uint8).reshape(16, -1).T).view(np.uint64)
+
+
+def _asked(parts: int) -> Callable[[Batches], Batches]:
+    """Each group's keys and what it adds to their counts, by part."""
+    edges = np.array([(i << 64) // parts for i in range(1, parts)], dtype=np.uint64)
+
+    def ask(batches: Batches) -> Batches:
+        for rows in _groups(batches):
+            word, pair, _, text = _tokens(rows["text"])
+            roles = rows["roles"].to_numpy()[text]
+            keys, at = np.unique(np.concatenate([word, pair]), return_inverse=True)
+            roles = np.concatenate([roles, np.where(pair == word, 0, roles)])
+            background, target = (np.bincount(at, roles & role > 0, len(keys)).astype(np.uint64) for role in (BACKGROUND, TARGET))
+            blocks = np.split(np.stack([keys, background | target << np.uint64(32)], axis=1), np.searchsorted(keys, edges))
+            asked = [(part, _packed(block)) for part, block in enumerate(blocks) if len(block)]
+            if asked:
+                part, block = zip(*asked)
+                group, place = (np.full(len(part), rows[c][0].as_py()) for c in ("group", "place"))
+                yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array(group), pa.array(place), pa.array(block, pa.binary())], ["part", "group", "place", "block"])
+
+    return ask
+
+
+def _answered(part: pa.Table) -> pa.Table:
+    """Adds up a part's counts and gives each group those of its keys; the first row also has the words' totals."""
+    part = part.sort_by([("group", "ascending"), ("place", "ascending")])
+    blocks = [_unpacked(block.as_py()) for block in part["block"]]
+    ends = np.cumsum([len(block) for block in blocks])
+    keys, counts = (np.concatenate([block[:, i] for block in blocks]) for i in (0, 1))
+    del blocks
+    keys, at = np.unique(keys, return_inverse=True)
+    sums = np.stack([np.bincount(at, c, len(keys)) for c in (counts & np.uint64(0xFFFFFFFF), counts >> np.uint64(32))], axis=1).astype(np.uint64)
+    words = sums[keys & WORD == WORD]
+    totals = np.zeros((part.num_rows, 3), dtype=np.int64)
+    totals[0] = [*words.sum(axis=0), np.count_nonzero(words[:, 0])]
+    found = [_packed(sums[own]) for own in np.split(at, ends[:-1])]
+    columns = [part[c] for c in ("part", "group", "place")]
+    return pa.table([*columns, pa.array(found, pa.binary()), *map(pa.array, totals.T.copy())], names=["part", "group", "place", "counts", "background", "target", "vocabulary"])
+
+
+def _moved(batches: Batches) -> Batches:
+    """Each group's rows as one compressed value."""
+    for rows in _groups(batches):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_table(rows.combine_chunks())
+        yield pa.RecordBatch.from_arrays([pa.array([rows["group"][0].as_py()]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["group", "rows"])
 
 
 def _own_counts(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
     """How often each token's key occurs in the token's own text."""
     _, at, n = np.unique(mixed(keys + mixed(text)), return_inverse=True, return_counts=True)
-    return n[at].astype(np.uint32)
-
-
-def _dealt(words: Broadcast, pairs: Broadcast, parts: int):
-    """Tokens by part: each distinct pair with its word and counts, then the scored tokens in the order of their pairs."""
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _gathered(batches):
-            route = np.where(words.value.find(tokens.word)[0], tokens.pair, tokens.word)
-            anywhere = pairs.value.find(tokens.pair)[0] | ((tokens.pair == tokens.word) & words.value.find(tokens.word)[0])
-            route[anywhere] = mixed(tokens.rows.view(np.uint64)[tokens.text[anywhere]] + np.flatnonzero(anywhere).astype(np.uint64))
-            part = (route % np.uint64(parts)).astype(np.int64)
-            own_counts = [_own_counts(keys, tokens.text) for keys in (tokens.word, tokens.pair)]
-            lengths = np.bincount(tokens.text, minlength=len(tokens.rows)).astype(np.uint32)
-            order = np.lexsort((tokens.pair, part))
-            cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
-            blocks = []
-            for begin, end in zip(cuts, np.append(cuts[1:], len(order))):
-                at = order[begin:end]
-                pair, text = tokens.pair[at], tokens.text[at]
-                heads = np.flatnonzero(np.concatenate([[True], pair[1:] != pair[:-1]]))
-                word, word_at = np.unique(tokens.word[at[heads]], return_inverse=True)
-                roles = tokens.roles[text]
-                sums = [np.add.reduceat(roles & role > 0, heads, dtype=np.uint32) for role in (BACKGROUND, TARGET, SCORED)]
-                scored = roles & SCORED > 0
-                held, text_at = np.unique(text[scored], return_inverse=True)
-                ends = (text_at * 2 + tokens.last[at][scored]).astype(np.uint16)
-                own = [c[at][scored] for c in own_counts]
-                arrays = [word, word_at.astype(np.uint32), pair[heads], *sums, tokens.rows[held], tokens.roles[held].astype(np.uint8), lengths[held], ends, *own]
-                blocks.append([int(part[at[0]]), *map(_packed, arrays)])
-                if len(blocks) == 64:
-                    yield _block_batch(blocks)
-                    blocks = []
-            if blocks:
-                yield _block_batch(blocks)
-
-    return deal
-
-
-BLOCK = {
-    "word": np.uint64, "word_at": np.uint32, "pair": np.uint64, "background": np.uint32, "target": np.uint32, "scored": np.uint32,
-    "rows": np.int64, "roles": np.uint8, "lengths": np.uint32, "ends": np.uint16, "own_word": np.uint32, "own_pair": np.uint32,
-}
-
-
-def _block_batch(blocks: list[list]) -> pa.RecordBatch:
-    part, *columns = zip(*blocks)
-    return pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), *[pa.array(c, pa.binary()) for c in columns]], ["part", *BLOCK])
-
-
-def _rated(words: Broadcast, pairs: Broadcast, totals: np.ndarray, vocabulary: int, weight: float):
-    """Counts a part's words and pairs, and adds up what its tokens give each text."""
-
-    def rate(part: pa.Table) -> pa.Table:
-        blocks = {name: [_unpacked(b.as_py(), kind) for b in part[name]] for name, kind in BLOCK.items()}
-        every = {name: np.concatenate(arrays) for name, arrays in blocks.items()}
-        word = np.concatenate([w[at] for w, at in zip(blocks["word"], blocks["word_at"])])
-        first = every["pair"] == word
-        sums = []
-        for keys, common in ((word, words.value), (every["pair"], pairs.value)):
-            found, at = np.unique(keys, return_inverse=True)
-            counts = np.stack([np.bincount(at, every[c], len(found)) for c in ("background", "target")])
-            known, place = common.find(found)
-            counts[:, known] = common.counts[:, place]
-            sums.append(counts[:, at])
-        offsets = np.cumsum([0, *map(len, blocks["rows"])])[:-1]
-        text = (every["ends"] >> 1) + np.repeat(offsets, [len(e) for e in blocks["ends"]])
-        pair_at, inside = np.repeat(np.arange(len(word)), every["scored"]), ~every["ends"] & 1
+    return n[at]
+
+
+def _rated(totals: np.ndarray, vocabulary: int, weight: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Rates a group's texts by the counts of their words and pairs."""
+
+    def rate_texts(rows: pa.Table, counts: np.ndarray) -> pa.Table:
+        word, pair, last, text = _tokens(rows["text"])
+        at = np.unique(np.concatenate([word, pair]), return_inverse=True)[1]
+        roles, lengths = rows["roles"].to_numpy(), np.bincount(text, minlength=len(rows))
+        scored = (roles & SCORED > 0)[text]
+        word_at, pair_at = at[: len(word)][scored], at[len(word) :][scored]
+        word, pair, last, text = (values[scored] for values in (word, pair, last, text))
+        own_word, own_pair = _own_counts(word, text), _own_counts(pair, text)
         value = np.zeros(len(text))
         for i, (role, sign) in enumerate(((BACKGROUND, 1), (TARGET, -1))):
             # What the text itself gave to this model.
-            counted = (every["roles"] & role > 0)[text]
-            of_word = sums[0][i][pair_at] - counted * every["own_word"]
-            of_pair = np.where(first[pair_at], 0, sums[1][i][pair_at] - counted * every["own_pair"])
+            counted = (roles & role > 0)[text]
+            of_word = counts[word_at, i].astype(np.int64) - counted * own_word
+            of_pair = np.where(pair == word, 0, counts[pair_at, i].astype(np.int64) - counted * own_pair)
             # The word's own chance stands in for ``weight`` more pairs; a first word has no other.
-            alone = (of_word + 0.5) / (totals[i] - counted * every["lengths"][text] + 0.5 * vocabulary)
+            alone = (of_word + 0.5) / (totals[i] - counted * lengths[text] + 0.5 * vocabulary)
             # A word's count also divides those of the pairs that it begins.
-            value += sign * (np.log(of_pair + weight * alone) - inside * np.log(of_word + weight))
-        n = np.bincount(text, minlength=len(every["rows"]))
-        return pa.table({"_row": every["rows"], "difference": np.bincount(text, value, len(every["rows"])), "n": n.astype(np.int64)})
+            value += sign * (np.log(of_pair + weight * alone) - ~last * np.log(of_word + weight))
+        sums, n = np.bincount(text, value, len(rows)).astype(float), np.bincount(text, minlength=len(rows))
+        return pa.table({"_row": rows["_row"], "difference": sums, "n": n}).filter(pa.array(n > 0))
+
+    def rate(moved: pa.Table, answers: pa.Table) -> pa.Table:
+        rated = [pa.table({"_row": pa.array([], pa.int64()), "difference": pa.array([], pa.float64()), "n": pa.array([], pa.int64())})]
+        if moved.num_rows and answers.num_rows:
+            rows = pa.concat_tables([pa.ipc.open_stream(value.as_py()).read_all() for value in moved["rows"]]).sort_by("place")
+            answers = answers.sort_by([("place", "ascending"), ("part", "ascending")])
+            # Rows that asked together are those up to the next place that asked.
+            places, begins = np.unique(answers["place"].to_numpy(), return_index=True)
+            edges = [*np.searchsorted(rows["place"].to_numpy(), places), len(rows)]
+            for i, (begin, end) in enumerate(zip(begins, [*begins[1:], answers.num_rows])):
+                counts = np.concatenate([_unpacked(c.as_py()) for c in answers["counts"].slice(begin, end - begin)])
+                rated.append(rate_texts(rows.slice(edges[i], edges[i + 1] - edges[i]), counts))
+        return pa.concat_tables(rated)
 
     return rate
 
@@ -240,17 +208,16 @@ def _used(df: DataFrame, roles: Column, text_column: str = "text") -> DataFrame:
 
 def _differences(rows: DataFrame, weight: float) -> DataFrame:
     """``loss_difference`` per text with any words, by the text's hash (``_row``); ``rows`` are texts and their roles."""
-    context = rows.sparkSession.sparkContext
-    counted = tables.written(_counted(rows, lambda tokens: (tokens.word, tokens.text)), "word-counts")
-    n, background, target, vocabulary = counted.agg(F.sum("n"), F.sum("background"), F.sum("target"), F.count_if(F.col("background") > 0)).first()
-    parts = max(LEAST_PARTS, (n or 0) // PART_TOKENS)
-    common = F.col("n") >= (n or 0) * min(COMMON_SHARE, 1 / parts)
-    words = context.broadcast(Counts(counted.where(common).toArrow()))
-    pairs = context.broadcast(Counts(_counted(rows, _common_pairs(words)).where(common).toArrow()))
+    texts = tables.written(rows.mapInArrow(_grouped, "group long, place long, text string, _row long, roles int"), "grouped-texts")
+    parts = max(LEAST_PARTS, texts.select("group").distinct().count() * GROUP_BYTES // PART_BYTES)
+    asked = texts.mapInArrow(_asked(parts), "part long, group long, place long, block binary")
+    answers = "part long, group long, place long, counts binary, background long, target long, vocabulary long"
+    answers = tables.written(asked.groupBy("part").applyInArrow(_answered, answers), "word-counts")
+    *totals, vocabulary = (n or 0 for n in answers.agg(F.sum("background"), F.sum("target"), F.sum("vocabulary")).first())
     # Both models share the words of the background, and one more for unknown words.
-    rate = _rated(words, pairs, np.array([background or 0, target or 0], dtype=float), vocabulary + 1, weight)
-    blocks = rows.mapInArrow(_dealt(words, pairs, parts), "part long, " + ", ".join(f"{name} binary" for name in BLOCK))
-    sums = blocks.groupBy("part").applyInArrow(rate, "_row long, difference double, n long")
+    rate = _rated(np.array(totals, dtype=float), vocabulary + 1, weight)
+    moved = texts.mapInArrow(_moved, "group long, rows binary").groupBy("group")
+    sums = moved.cogroup(answers.select("group", "place", "part", "counts").groupBy("group")).applyInArrow(rate, "_row long, difference double, n long")
     # A repeated text adds as much to both sums each time, so its mean stays.
     return sums.groupBy("_row").agg((F.sum("difference") / F.sum("n")).alias("loss_difference"))
 
@@ -292,7 +259,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     wanted = key_filter(good.select(F.xxhash64("doc_id")))
     # Only texts of likely targets move; each text is read once for all its roles.
     likely = keyed.mapInArrow(picked(wanted), keyed.schema).join(good.withColumn("good", F.lit(True)), "doc_id", "left")
-    likely = tables.written(_used(likely, F.when(F.col("good"), BACKGROUND | TARGET | SCORED).otherwise(BACKGROUND | SCORED)), "likely-targets")
+    likely = _used(likely, F.when(F.col("good"), BACKGROUND | TARGET | SCORED).otherwise(BACKGROUND | SCORED))
     others = keyed.mapInArrow(picked(wanted, others=True), keyed.schema)
     differences = _differences(likely.union(_used(others, F.lit(BACKGROUND | SCORED))), WEIGHT)
     return _joined(texts, differences, "text").select("doc_id", "n_words", "loss_difference")

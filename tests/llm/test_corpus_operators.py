@@ -11,6 +11,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -255,6 +257,26 @@ def test_own_words_do_not_count(spark):
         assert found[i] == pytest.approx(loss(i, [0, 2, 5, 6]) - loss(i, list(range(40))), abs=1e-6)
 
 
+def test_texts_ask_once_for_each_word_and_pair():
+    texts = [prose(300, i % 15) for i in range(40)]
+    roles = [language_model.BACKGROUND | language_model.SCORED | language_model.TARGET * (i % 3 == 0) for i in range(40)]
+    rows = pa.record_batch([[7] * 40, list(range(40)), texts, list(range(40)), pa.array(roles, pa.int32())], ["group", "place", "text", "_row", "roles"])
+
+    def rated(pieces: list[pa.RecordBatch], parts: int) -> tuple[int, dict[int, float]]:
+        # Each piece of the group is read by a task of its own.
+        asked = pa.Table.from_batches([block for piece in pieces for block in language_model._asked(parts)(iter([piece]))])
+        answers = pa.concat_tables([language_model._answered(asked.filter(pc.equal(asked["part"], part))) for part in asked["part"].unique()])
+        totals = [pc.sum(answers[c]).as_py() for c in ("background", "target", "vocabulary")]
+        found = language_model._rated(np.array(totals[:2], float), totals[2] + 1, 20.0)(pa.Table.from_batches(list(language_model._moved(iter([rows])))), answers)
+        n_keys = sum(len(language_model._unpacked(block.as_py())) for block in asked["block"])
+        return n_keys, dict(zip(found["_row"].to_pylist(), found["difference"].to_pylist()))
+
+    words = [t.split() for t in texts]
+    n_keys, whole = rated([rows], 5)
+    assert n_keys == len({w for t in words for w in t}) + len({p for t in words for p in zip(t, t[1:])})
+    assert len(whole) == 40 and whole == pytest.approx(rated([rows.slice(0, 11), rows.slice(11)], 64)[1])
+
+
 def test_mix_meets_its_targets(documents, empty):
     per_document, mix = mixing.mix_sources(documents, block_words=16)
     rows = per_document.collect()

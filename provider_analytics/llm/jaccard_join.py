@@ -18,7 +18,7 @@ from provider_analytics.llm import tables
 from provider_analytics.llm.components import components
 from provider_analytics.llm.keys import key_filter, passes, picked
 from provider_analytics.llm.shingle_sets import set_keys, shingle_sets, signatures
-from provider_analytics.llm.textarrays import slices
+from provider_analytics.llm.textarrays import mixed, slices
 
 COUNTER_BITS, SKETCH_BITS = 20, 2048
 # A second sketch of fixed size, small enough to stay with a set wherever it goes.
@@ -62,30 +62,27 @@ def _fresh(keys: np.ndarray, seen: np.ndarray) -> np.ndarray:
 
 
 def _signed(common, buckets: int) -> Callable[[Batches], Batches]:
-    """Signatures of a task's sets, packed by bucket.
+    """Signatures of a task's sets, packed by bucket: sets, how many signatures each has there, and those.
 
-    Signatures that two sets of the task share need no further question and go
-    on as ``known``.  Of each signature, one set asks whether others have it, so
-    however many sets share a signature, few of them meet in its bucket.
+    Of a signature, 32 bits go along besides what its bucket tells.  Where two
+    agree by accident, their sets are compared once more than needed.
     """
 
     def sign(batches: Batches) -> Batches:
         weight, seen, parts = common.value, np.zeros(0, np.uint64), []
 
         def packed() -> pa.RecordBatch:
-            pairs = np.concatenate(parts)
-            pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
-            head = np.concatenate([[True], pairs[1:, 0] != pairs[:-1, 0]])
-            shared = ~head | np.append(~head[1:], False)
-            bucket = (pairs[:, 0] % np.uint64(buckets)).astype(np.int64)
+            names, keys = np.concatenate(parts).T
+            bucket = (names % np.uint64(buckets)).astype(np.int64)
+            order = np.lexsort((keys, bucket))
+            names, keys, bucket = (names[order] >> np.uint64(32)).astype(np.uint32), keys[order], bucket[order]
             rows = []
-            for chosen, place in ((head, 0), (shared, 1)):
-                mine, of = pairs[chosen], bucket[chosen]
-                order = np.argsort(of, kind="stable")
-                for part in np.split(order, np.flatnonzero(np.diff(of[order])) + 1):
-                    if len(part):
-                        rows.append((int(of[part[0]]), *[mine[part].tobytes() if i == place else b"" for i in (0, 1)]))
-            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))], ["bucket", "asked", "known"])
+            for part in np.split(np.arange(len(keys)), np.flatnonzero(np.diff(bucket)) + 1):
+                heads = np.flatnonzero(np.append(True, np.diff(keys[part]) != 0))
+                n = np.diff(np.append(heads, len(part))).astype(np.uint32)
+                rows.append((int(bucket[part[0]]), keys[part[heads]].tobytes(), n.tobytes(), names[part].tobytes()))
+            types = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], ["bucket", "sets", "n", "signatures"])
 
         for batch in batches:
             for *_, texts in slices(batch.column(0)):
@@ -107,29 +104,39 @@ def _signed(common, buckets: int) -> Callable[[Batches], Batches]:
 
 
 def _met(batches: Batches) -> Batches:
-    """Of a bucket's signatures, those that two sets or more have, with their sets."""
-    bucket, asked = None, []
+    """The groups of sets that have a signature in common, bucket by bucket.
 
-    def rows(pairs: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(pairs[:, i].view(np.int64)) for i in (0, 1)], ["signature", "set"])
-
-    def shared() -> pa.RecordBatch:
-        pairs = np.frombuffer(b"".join(asked), np.uint64).reshape(-1, 2)
-        pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
-        same = pairs[1:, 0] == pairs[:-1, 0]
-        return rows(np.ascontiguousarray(pairs[np.append(same, False) | np.append(False, same)[: len(pairs)]]))
+    Most groups share many signatures, and each would say the same.  A group is
+    therefore named by a hash of its sets, so that all buckets name it alike;
+    ``n`` counts its signatures here.  Copies of one set are no group.
+    """
+    bucket, held = None, []
+
+    def groups() -> pa.RecordBatch:
+        sets, n, signatures = (np.frombuffer(b"".join(x), t) for x, t in zip(zip(*held), (np.uint64, np.uint32, np.uint32)))
+        sets = np.repeat(sets, n)
+        order = np.lexsort((sets, signatures))
+        sets, signatures = sets[order], signatures[order]
+        fresh = np.append(True, (sets[1:] != sets[:-1]) | (signatures[1:] != signatures[:-1]))
+        sets, signatures = sets[fresh], signatures[fresh]
+        heads = np.flatnonzero(np.append(True, signatures[1:] != signatures[:-1]))
+        sizes = np.diff(np.append(heads, len(sets)))
+        names = mixed(np.add.reduceat(mixed(sets), heads) + sizes.astype(np.uint64))
+        heads, sizes, names = heads[sizes > 1], sizes[sizes > 1], names[sizes > 1]
+        names, first, n = np.unique(names, return_index=True, return_counts=True)
+        heads, sizes = heads[first], sizes[first]
+        at = np.repeat(heads - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (np.repeat(names, sizes).view(np.int64), sets[at].view(np.int64), np.repeat(n, sizes))], ["signature", "set", "n"])
 
     for batch in batches:
-        for i in range(batch.num_rows):
-            if known := batch.column(2)[i].as_py():
-                yield rows(np.frombuffer(known, np.uint64).reshape(-1, 2))
-            if bucket != (now := batch.column(0)[i].as_py()):
-                if asked:
-                    yield shared()
-                bucket, asked = now, []
-            asked.append(batch.column(1)[i].as_py())
-    if asked:
-        yield shared()
+        for now, *packed in zip(*(column.to_pylist() for column in batch.columns)):
+            if bucket != now:
+                if held:
+                    yield groups()
+                bucket, held = now, []
+            held.append(packed)
+    if held:
+        yield groups()
 
 
 def _contents(wanted) -> Callable[[Batches], Batches]:
@@ -200,9 +207,10 @@ def _linked(pairs: DataFrame, contents: DataFrame) -> DataFrame:
 
     smaller, larger, both = F.least("size_a", "size_b"), F.greatest("size_a", "size_b"), F.col("size_a") + F.col("size_b")
     quarters = F.col("quarters")
-    sized = joined(pairs, contents.select("set", "size"), "size").where(smaller * 4 >= larger * quarters).select("a", "b", "quarters", both.alias("both"))
     possible = tables.written(
-        joined(sized, contents.select("set", "sketch"), "sketch").where(_differing_bins() * (4 + quarters) <= F.col("both") * (4 - quarters)).select("a", "b", "quarters", "both"),
+        joined(pairs, contents.select("set", "size", "sketch"), "size", "sketch")
+        .where((smaller * 4 >= larger * quarters) & (_differing_bins() * (4 + quarters) <= both * (4 - quarters)))
+        .select("a", "b", "quarters", both.alias("both")),
         "pairs-possible",
     )
     whole = contents.select("set", "shingles")
@@ -219,9 +227,9 @@ def similar_sets(texts: DataFrame) -> DataFrame:
     weight[high.column(0).to_numpy()] = high.column(1).to_numpy()
     buckets = max(16, texts.count() // ROWS_PER_BUCKET)
     groups = tables.written(
-        texts.mapInArrow(_signed(spark.sparkContext.broadcast(weight), buckets), "bucket long, asked binary, known binary")
+        texts.mapInArrow(_signed(spark.sparkContext.broadcast(weight), buckets), "bucket long, sets binary, n binary, signatures binary")
         .repartition("bucket").sortWithinPartitions("bucket")
-        .mapInArrow(_met, "signature long, set long"),
+        .mapInArrow(_met, "signature long, set long, n long").groupBy("signature", "set").agg(F.sum("n").alias("n")),
         "shared-signatures",
     )
     contents = tables.written(
@@ -231,17 +239,17 @@ def similar_sets(texts: DataFrame) -> DataFrame:
     links, placed, trial = None, groups.withColumn("component", F.col("set")), 0
     while True:
         ends = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        left = tables.written(placed.join(ends.where("low != high"), "signature").select("signature", "set", "component"), "open-signatures")
+        left = tables.written(placed.join(ends.where("low != high"), "signature").select("signature", "set", "component", "n"), "open-signatures")
         # Each set against one of those it shares signatures with, the one with most: cheap, and it connects groups of copies.
         hubs = left.groupBy("signature").agg(F.min_by(F.struct("set", "component"), F.xxhash64("set", F.lit(trial))).alias("hub"))
-        met = left.join(hubs, "signature").where("component != hub.component").groupBy("set", "hub.set").count().toDF("b", "a", "n")
+        met = left.join(hubs, "signature").where("component != hub.component").groupBy("set", "hub.set").agg(F.sum("n")).toDF("b", "a", "n")
         tried = tables.written(met.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).withColumn("quarters", F.lit(3)), "links-tried")
         found = tables.written(_linked(tried, contents), "links-found")
         if found.count() <= WORTHWHILE * tried.count():
             break
         links, trial = found if links is None else links.union(found), trial + 1
         known = components(links)
-        placed = groups.join(known, groups["set"] == known["node"], "left").select("signature", "set", F.coalesce("component", "set").alias("component"))
+        placed = groups.join(known, groups["set"] == known["node"], "left").select("signature", "set", "n", F.coalesce("component", "set").alias("component"))
     return components(_remaining(left, links, contents))
 
 
@@ -265,20 +273,18 @@ def _remaining(left: DataFrame, links: DataFrame | None, contents: DataFrame) ->
     digests = contents.select("set", "size", *DIGEST).dropDuplicates(["set"])
     differing = sum(F.bit_count(F.col(f"{d}_a").bitwiseXOR(F.col(f"{d}_b"))) for d in DIGEST)
 
-    def sides(of: str, *others: str) -> list[DataFrame]:
-        """Both sides of a join of the members' ``of`` sets, with their digests."""
-        columns = [of, *others, "size", *DIGEST, "first"]
-        rank = F.row_number().over(Window.partitionBy(of).orderBy("signature"))
-        first = members.select(of, "signature").distinct().withColumn("rank", rank).where(F.col("rank") <= FIRST).groupBy(of).agg(F.collect_list("signature").alias("first"))
-        known = members.select("signature", of, *others).distinct().join(digests.withColumnRenamed("set", of), of).join(first, of)
-        known = tables.written(known.select("signature", *columns), "digests")
-        return [known.select("signature", *[F.col(c).alias(f"{c}_{name}") for c in columns]) for name in "ab"]
+    def sides(known: DataFrame) -> list[DataFrame]:
+        """Both sides of a join of ``known``."""
+        return [known.select(*[F.col(c).alias(c if c == "signature" else f"{c}_{name}") for c in known.columns]) for name in "ab"]
 
     unlike = F.col("component_a") != F.col("component_b")
+    heads = members.select("signature", "head", "component", "wide").distinct()
+    rank = F.row_number().over(Window.partitionBy("head").orderBy("signature"))
+    first = heads.withColumn("rank", rank).where(F.col("rank") <= FIRST).groupBy("head").agg(F.collect_list("signature").alias("first"))
+    a, b = sides(tables.written(heads.join(digests.withColumnRenamed("set", "head"), "head").join(first, "head"), "digests"))
     # A pair with many signatures in common is needed once.  It is always made at the smallest of them.
     anew = ~F.coalesce(F.array_min(F.array_intersect("first_a", "first_b")) < F.col("signature"), F.lit(False))
     # Pairs that the digests rule out are never made, however many sets share a signature.
-    a, b = sides("head", "component", "wide")
     met = a.join(b, "signature").where(unlike & (F.col("head_a") < F.col("head_b")) & _may_be_linked(differing, quarters) & anew)
     near = _linked(met.select(F.col("head_a").alias("a"), F.col("head_b").alias("b"), quarters.alias("quarters")).distinct(), contents)
     near = near.toDF("head_a", "head_b").join(wide.toDF("head_a", "wide_a"), "head_a", "left").join(wide.toDF("head_b", "wide_b"), "head_b", "left")
@@ -286,13 +292,12 @@ def _remaining(left: DataFrame, links: DataFrame | None, contents: DataFrame) ->
     # Two sets that stand for themselves only are linked already.
     alone = F.coalesce("wide_a", "wide_b").isNull()
     links = links.union(near.where(alone).select("head_a", "head_b"))
-    a, b = sides("set", "head", "component")
-    # A member must be near the other group's representative before it meets that group's members.
+    # A member must be near the other group's representative before it meets that group's members, each of them once.
+    a, b = sides(tables.written(members.select("set", "head", "component").distinct().join(digests, "set"), "members"))
     others = digests.select(F.col("set").alias("head_b"), *[F.col(c).alias(f"{c}_b") for c in ("size", *DIGEST)])
-    heads = near.where(~alone).drop("wide_a").join(others, "head_b")
-    reached = a.join(heads, "head_a").where(_may_be_linked(differing, 3 - F.coalesce("wide_b", F.lit(0)))).select(*a.columns, "head_b")
-    pairs = reached.join(b, ["signature", "head_b"]).where(unlike & _may_be_linked(differing, F.lit(3)) & anew)
-    return links.union(_linked(pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), F.lit(3).alias("quarters")).distinct(), contents))
+    reached = a.join(near.where(~alone).drop("wide_a").join(others, "head_b"), "head_a").where(_may_be_linked(differing, 3 - F.coalesce("wide_b", F.lit(0)))).select(*a.columns, "head_b")
+    pairs = reached.join(b, "head_b").where(unlike & _may_be_linked(differing, F.lit(3)))
+    return links.union(_linked(pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), F.lit(3).alias("quarters")), contents))
 
 
 def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -9,6 +9,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -120,6 +121,17 @@ def test_similar_sets_share_a_signature():
                 assert set(names[owner == 0]) & set(names[owner == 1]), (size, added)
 
 
+def test_sets_that_share_many_signatures_are_one_group():
+    # Made-up texts: two near copies in tasks of their own, one of them twice, and an unlike one.
+    one, other = prose(300, 7), prose(300, 8)
+    sign = jaccard_join._signed(SimpleNamespace(value=np.zeros(1 << jaccard_join.COUNTER_BITS, np.int64)), 4)
+    packed = [row for text in (one, one, edited(one, 150), other) for row in sign([pa.record_batch([pa.array([text])], ["text"])])]
+    table = pa.Table.from_batches(packed).sort_by("bucket")
+    found = pa.Table.from_batches(jaccard_join._met(table.to_batches(max_chunksize=3))).to_pylist()
+    assert len({r["signature"] for r in found}) == 1 and len({r["set"] for r in found}) == 2
+    assert len(found) <= 2 * 4 and sum(r["n"] for r in found) > 2 * 50
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101), (101, 101)], "a long, b long")
     assert {(r.node, r.component) for r in components(links).collect()} == {(i, 1) for i in range(1, 41)} | {(100, 100), (101, 100)}
